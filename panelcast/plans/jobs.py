@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.operators import cohorts as ch
 from panelcast.operators import forecasts as fc
 from panelcast.operators import panel as pn
+from panelcast.operators import reshape as rs
 from panelcast.operators import timeline as tl
 from panelcast.plans import persistence as ps
 from panelcast.sources import tables as src
@@ -113,3 +115,65 @@ def common_population(spark: SparkSession, data_dir: str, base: str = "global",
 
 def model_comparison_common(spark: SparkSession, data_dir: str, models=None) -> DataFrame:
     return fc.model_comparison_common(load_clean_log(spark, data_dir), models)
+
+
+# --- layouts ------------------------------------------------------------------------
+
+def recent_seasons_pivot(spark: SparkSession, data_dir: str, target_season: int = 2017) -> DataFrame:
+    return rs.recent_seasons_pivot(load_panel(spark, data_dir), target_season)
+
+
+def three_lags_and_label(spark: SparkSession, data_dir: str, target_season: int = 2017) -> DataFrame:
+    return rs.three_lags_and_label(load_panel(spark, data_dir), target_season)
+
+
+def age_trajectories(spark: SparkSession, data_dir: str, before_season: int | None = None) -> DataFrame:
+    return rs.age_trajectories(load_panel(spark, data_dir), before_season)
+
+
+def tenure_trajectories(spark: SparkSession, data_dir: str,
+                        before_season: int | None = None) -> DataFrame:
+    return rs.tenure_trajectories(load_panel(spark, data_dir), before_season)
+
+
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rs.feature_matrix(load_panel(spark, data_dir))
+
+
+def column_extrema(spark: SparkSession, data_dir: str, before_season: int | None = None) -> DataFrame:
+    return rs.column_extrema(load_panel(spark, data_dir), before_season)
+
+
+def min_max_scaled_features(spark: SparkSession, data_dir: str,
+                            fit_before: int | None = None) -> DataFrame:
+    return rs.min_max_scaled_features(load_panel(spark, data_dir), fit_before)
+
+
+# --- cohorts ------------------------------------------------------------------------
+
+def window_cohorts(spark: SparkSession, data_dir: str, target_season: int = 2015,
+                   length: int = 4) -> DataFrame:
+    return ch.window_cohorts(load_panel(spark, data_dir), target_season, length)
+
+
+def tenure_prefix_cohorts(spark: SparkSession, data_dir: str,
+                          before_season: int | None = None) -> DataFrame:
+    return ch.tenure_prefix_cohorts(load_panel(spark, data_dir), before_season)
+
+
+def cluster_count_rule(spark: SparkSession, data_dir: str, target_season: int = 2015,
+                       length: int = 4, rule: str = "coarse") -> DataFrame:
+    return ch.cluster_count_rule(load_panel(spark, data_dir), target_season, length, rule)
+
+
+def target_window_coverage(spark: SparkSession, data_dir: str,
+                           target_seasons=range(2006, 2020), length: int = 4) -> DataFrame:
+    return ch.target_window_coverage(load_panel(spark, data_dir), target_seasons, length)
+
+
+def value_at_age(spark: SparkSession, data_dir: str, lo: int = 25, hi: int = 28) -> DataFrame:
+    return ch.value_at_age(load_panel(spark, data_dir), lo, hi)
+
+
+def value_at_tenure(spark: SparkSession, data_dir: str, n: int = 7) -> DataFrame:
+    return ch.value_at_tenure(load_panel(spark, data_dir), n)

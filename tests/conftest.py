@@ -96,8 +96,12 @@ def assert_same(spark_df, expected: pd.DataFrame, rel: float = 1e-6):
     a, b = rows_of(got, cols), rows_of(expected, cols)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} duckdb {len(b)}"
     for ra, rb in zip(a, b):
-        for x, y in zip(ra, rb):
-            if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (ra, rb)
-            else:
-                assert x == y, (ra, rb)
+        assert _close(ra, rb, rel), (ra, rb)
+
+
+def _close(x, y, rel) -> bool:
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(u, v, rel) for u, v in zip(x, y))
+    if isinstance(x, (int, float)) and isinstance(y, (int, float)) and not isinstance(x, bool):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-6)
+    return x == y
