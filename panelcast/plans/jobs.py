@@ -7,15 +7,22 @@ holds one Parquet folder per table (``pitching_seasons.parquet`` and so on).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.operators import cohorts as ch
 from panelcast.operators import forecasts as fc
+from panelcast.operators import names as nm
 from panelcast.operators import panel as pn
 from panelcast.operators import reshape as rs
+from panelcast.operators import splits as sp
 from panelcast.operators import timeline as tl
+from panelcast.plans import exports as ex
 from panelcast.plans import persistence as ps
 from panelcast.sources import tables as src
+from panelcast.sources.storage import run_dir, shared_dir
 
 
 def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,3 +184,66 @@ def value_at_age(spark: SparkSession, data_dir: str, lo: int = 25, hi: int = 28)
 
 def value_at_tenure(spark: SparkSession, data_dir: str, n: int = 7) -> DataFrame:
     return ch.value_at_tenure(load_panel(spark, data_dir), n)
+
+
+# --- names and outside projections ---------------------------------------------------
+
+def outcome_by_name(spark: SparkSession, data_dir: str, target_season: int = 2017) -> DataFrame:
+    raw = src.read_pitching_seasons(spark, data_dir)
+    return nm.outcome_by_name(raw, pn.season_panel(raw), target_season)
+
+
+def projection_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nm.projection_ingest(src.read_projections(spark, data_dir))
+
+
+def compare_external(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = src.read_pitching_seasons(spark, data_dir)
+    return nm.compare_external(src.read_projections(spark, data_dir), raw, pn.season_panel(raw))
+
+
+def external_projection_error(spark: SparkSession, data_dir: str,
+                              unique_only: bool = False) -> DataFrame:
+    return nm.external_projection_error(compare_external(spark, data_dir), unique_only)
+
+
+# --- splits ------------------------------------------------------------------------
+
+def random_holdout_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    return sp.random_holdout_split(load_panel(spark, data_dir), seed)
+
+
+def latest_season_split(spark: SparkSession, data_dir: str, group: str | None = None,
+                        out_table: str | None = None) -> DataFrame:
+    """Both splits written to one table partitioned by ``split``, then read back."""
+    table = out_table or run_dir(spark, "latest_season_split")
+    sp.latest_season_split(load_panel(spark, data_dir), group).write.partitionBy("split").parquet(table)
+    return spark.read.parquet(table).select("player_id", "season", "split", "holdout_season")
+
+
+# --- sinks ---------------------------------------------------------------------------
+
+def named_forecast_export(spark: SparkSession, data_dir: str, model: str = "peer_r4_role",
+                          target_season: int = 2015, out_dir: str | None = None) -> DataFrame:
+    """One CSV file of name, id, actual and predicted value; returns the file read back."""
+    out = out_dir or run_dir(spark, "named_forecast_export")
+    ex.write_single_csv(ex.named_forecasts(load_clean_log(spark, data_dir),
+                                           load_panel(spark, data_dir), model, target_season), out)
+    return ex.read_csv(spark, out, ex.NAMED_FORECAST_SCHEMA)
+
+
+def write_forecasts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Store the clean log as a forecast table partitioned by model and season; read it back."""
+    table = table or run_dir(spark, "forecasts")
+    ex.write_forecast_table(ex.rounded_forecasts(load_clean_log(spark, data_dir)), table)
+    return spark.read.parquet(table).select(
+        "model", "target_season", "player_id", "run_id", "actual", "predicted")
+
+
+def append_run_metrics(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Append each run's error figures to the run-metrics table; return the appended rows."""
+    table = table or f"{shared_dir(spark)}/panelcast/run_metrics"
+    batch = uuid.uuid4().hex
+    ex.append_run_metrics(ex.run_metrics(src.read_forecast_log(spark, data_dir)), table, batch)
+    return (spark.read.parquet(table).filter(F.col("batch") == batch)
+            .select(*ex.RUN_METRIC_COLUMNS))

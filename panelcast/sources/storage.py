@@ -8,6 +8,8 @@ executor must see the same files, and a lost executor must not lose them.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,3 +54,67 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str],
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """A stored table is complete when its writer committed (the ``_SUCCESS`` marker)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def input_version(df: DataFrame) -> str:
+    """A fingerprint of the files behind ``df``: paths, sizes and modification times.
+
+    Metadata only (no data is read); any rewrite of an input file changes it.
+    """
+    spark = df.sparkSession
+    parts = []
+    for f in sorted(df.inputFiles()):
+        fs, p = _fs(spark, f)
+        st = fs.getFileStatus(p)
+        parts.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:20]
+
+
+def stored_copy_path(spark: SparkSession, kind: str, params: dict, version: str) -> str:
+    """Folder of the stored copy of job ``kind`` for these parameters and input version."""
+    key = json.dumps({"params": params, "input": version}, sort_keys=True, default=str)
+    return f"{shared_dir(spark)}/panelcast/stored/{kind}/{hashlib.sha256(key.encode()).hexdigest()[:24]}"
+
+
+def complete_attempt(spark: SparkSession, path: str) -> str | None:
+    """The first committed attempt folder under ``path``, or None."""
+    if not path_exists(spark, path):
+        return None
+    fs, p = _fs(spark, path)
+    attempts = sorted(st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory())
+    for a in attempts:
+        if is_complete(spark, a):
+            return a
+    return None
+
+
+def stored_or_compute(spark: SparkSession, path: str, compute, partition_by=()) -> DataFrame:
+    """Read the committed stored copy under ``path``; otherwise compute, store, and read it.
+
+    Each computation writes a new attempt folder; a copy left incomplete by a
+    stop has no ``_SUCCESS`` marker and is never read.  Nothing is deleted.
+    """
+    done = complete_attempt(spark, path)
+    if done is None:
+        done = f"{path}/attempt-{uuid.uuid4().hex}"
+        writer = compute().write
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(done)
+    return spark.read.parquet(done)

@@ -48,9 +48,16 @@ def odd_dir():
     return os.path.join(data_root(), "odd")
 
 
+def _name_key(name: str) -> str:
+    import unicodedata
+    base = "".join(c for c in unicodedata.normalize("NFD", name) if not unicodedata.combining(c))
+    return " ".join(base.lower().split())
+
+
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
+    con.create_function("name_key", _name_key, ["VARCHAR"], "VARCHAR")
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
