@@ -19,6 +19,7 @@ from panelcast.operators import panel as pn
 from panelcast.operators import reshape as rs
 from panelcast.operators import splits as sp
 from panelcast.operators import timeline as tl
+from panelcast.plans import clustering as cl
 from panelcast.plans import exports as ex
 from panelcast.plans import persistence as ps
 from panelcast.sources import tables as src
@@ -247,3 +248,45 @@ def append_run_metrics(spark: SparkSession, data_dir: str, table: str | None = N
     ex.append_run_metrics(ex.run_metrics(src.read_forecast_log(spark, data_dir)), table, batch)
     return (spark.read.parquet(table).filter(F.col("batch") == batch)
             .select(*ex.RUN_METRIC_COLUMNS))
+
+
+# --- clustering ----------------------------------------------------------------------
+
+def cluster_by_value(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 42) -> DataFrame:
+    return cl.cluster_by_value(load_panel(spark, data_dir), k, seed)
+
+
+def cluster_by_features(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 42) -> DataFrame:
+    return cl.cluster_by_features(load_panel(spark, data_dir), k, seed)
+
+
+def cluster_trajectories(spark: SparkSession, data_dir: str, target_season: int = 2015,
+                         length: int = 4, seed: int = 42) -> DataFrame:
+    return cl.cluster_trajectories(load_panel(spark, data_dir), target_season, length, seed)
+
+
+def two_level_clusters(spark: SparkSession, data_dir: str, target_season: int = 2015,
+                       length: int = 4, rule: str = "fine", seed: int = 42) -> DataFrame:
+    return cl.two_level_clusters(load_panel(spark, data_dir), target_season, length, rule, seed)
+
+
+def prefix_clusters(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    return cl.prefix_clusters(load_panel(spark, data_dir), None, seed)
+
+
+def cluster_profiles(spark: SparkSession, data_dir: str, target_season: int = 2015,
+                     length: int = 4, seed: int = 42) -> DataFrame:
+    cohorts = ch.window_cohorts(load_panel(spark, data_dir), target_season, length)
+    return cl.cluster_profiles(cl.coarse_clusters(cohorts, seed))
+
+
+def cluster_history(spark: SparkSession, data_dir: str, first: int = 1, last: int = 7,
+                    seed: int = 42) -> DataFrame:
+    prefix = cl.prefix_clusters(load_panel(spark, data_dir), None, seed)
+    return cl.cluster_history(prefix, first, last)
+
+
+def cluster_transitions(spark: SparkSession, data_dir: str, target_season: int = 2015,
+                        length: int = 4, seed: int = 42) -> DataFrame:
+    clustered = cl.cluster_trajectories(load_panel(spark, data_dir), target_season, length, seed)
+    return cl.cluster_transitions(clustered)
