@@ -1,0 +1,82 @@
+"""Small gradient-boosted regression trees for one peer group held in one task.
+
+Peer groups are fitted side by side, one group per task, by ``applyInPandas``
+(see ``plans.peers``); this module is the per-group fit: squared loss, depth-
+limited trees with exact splits, seeded row sampling.  Groups too large for
+one task are fitted with MLlib's distributed trees instead.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def _best_split(x: np.ndarray, g: np.ndarray, min_leaf: int):
+    """Feature and threshold (split ``x <= thr``) with the largest drop in squared error."""
+    n = len(g)
+    total, base = g.sum(), g.sum() ** 2 / n
+    left_n = np.arange(1, n)
+    right_n = n - left_n
+    best = (1e-12, None, None)
+    for f in range(x.shape[1]):
+        order = np.argsort(x[:, f], kind="mergesort")
+        xs, cs = x[order, f], np.cumsum(g[order])[:-1]
+        gain = cs ** 2 / left_n + (total - cs) ** 2 / right_n - base
+        valid = (xs[:-1] != xs[1:]) & (left_n >= min_leaf) & (right_n >= min_leaf)
+        if not valid.any():
+            continue
+        gain = np.where(valid, gain, -np.inf)
+        j = int(np.argmax(gain))
+        if gain[j] > best[0]:
+            best = (gain[j], f, xs[j])
+    return best[1], best[2]
+
+
+def _grow(x, g, depth, min_leaf):
+    if depth == 0 or len(g) < 2 * min_leaf:
+        return float(g.mean())
+    f, thr = _best_split(x, g, min_leaf)
+    if f is None:
+        return float(g.mean())
+    m = x[:, f] <= thr
+    return (f, thr, _grow(x[m], g[m], depth - 1, min_leaf), _grow(x[~m], g[~m], depth - 1, min_leaf))
+
+
+def _predict_tree(tree, x: np.ndarray) -> np.ndarray:
+    if not isinstance(tree, tuple):
+        return np.full(len(x), tree)
+    f, thr, left, right = tree
+    out = np.empty(len(x))
+    m = x[:, f] <= thr
+    out[m] = _predict_tree(left, x[m])
+    out[~m] = _predict_tree(right, x[~m])
+    return out
+
+
+class BoostedTrees:
+    """Squared-loss boosting: start from the mean, add shrunken depth-limited trees."""
+
+    def __init__(self, rounds: int = 50, depth: int = 3, step: float = 0.1, min_leaf: int = 2,
+                 subsample: float = 0.8, seed: int = 42):
+        self.rounds, self.depth, self.step = rounds, depth, step
+        self.min_leaf, self.subsample, self.seed = min_leaf, subsample, seed
+        self.base, self.trees = 0.0, []
+
+    def fit(self, x: np.ndarray, y: np.ndarray) -> BoostedTrees:
+        rng = np.random.default_rng(self.seed)
+        self.base = float(y.mean())
+        pred = np.full(len(y), self.base)
+        for _ in range(self.rounds):
+            keep = rng.random(len(y)) < self.subsample
+            if keep.sum() < 2 * self.min_leaf:
+                keep[:] = True
+            tree = _grow(x[keep], (y - pred)[keep], self.depth, self.min_leaf)
+            pred += self.step * _predict_tree(tree, x)
+            self.trees.append(tree)
+        return self
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        out = np.full(len(x), self.base)
+        for t in self.trees:
+            out += self.step * _predict_tree(t, x)
+        return out

@@ -78,13 +78,15 @@ def complete_over_windows(values: DataFrame, windows: DataFrame,
 
 
 def window_cohorts(panel: DataFrame, target_seasons: int | Iterable[int] = 2015,
-                   length: int = 4) -> DataFrame:
-    """Cohort of every window needed by the targets of the given seasons.
+                   length: int | Iterable[int] = 4) -> DataFrame:
+    """Cohort of every window needed by the targets of the given seasons and look-back
+    lengths; a window shared by several lengths is built once.
 
     History is cut at each target season: data from season T or later never enters.
     """
     ts = _seasons(target_seasons)
-    windows = distinct_windows(target_windows(panel, ts, [length])).drop("r")
+    lengths = [length] if isinstance(length, int) else list(length)
+    windows = distinct_windows(target_windows(panel, ts, lengths)).drop("r").distinct()
     values = age_values_before(panel, ts)
     return complete_over_windows(values, windows)
 

@@ -21,6 +21,7 @@ from panelcast.operators import splits as sp
 from panelcast.operators import timeline as tl
 from panelcast.plans import clustering as cl
 from panelcast.plans import exports as ex
+from panelcast.plans import peers as pr
 from panelcast.plans import persistence as ps
 from panelcast.sources import tables as src
 from panelcast.sources.storage import run_dir, shared_dir
@@ -290,3 +291,35 @@ def cluster_transitions(spark: SparkSession, data_dir: str, target_season: int =
                         length: int = 4, seed: int = 42) -> DataFrame:
     clustered = cl.cluster_trajectories(load_panel(spark, data_dir), target_season, length, seed)
     return cl.cluster_transitions(clustered)
+
+
+# --- peer forecasts -----------------------------------------------------------------
+
+def _peer_setup(spark: SparkSession, data_dir: str, target_season, length, fine_rule="fine",
+                seed: int = 42) -> pr.PeerSetup:
+    return pr.PeerSetup(load_panel(spark, data_dir), target_season, length, fine_rule, seed)
+
+
+def peer_groups(spark: SparkSession, data_dir: str, target_season: int = 2015,
+                length: int = 4) -> DataFrame:
+    return pr.peer_groups(_peer_setup(spark, data_dir, target_season, length))
+
+
+def peer_training_set(spark: SparkSession, data_dir: str, target_season: int = 2015,
+                      length: int = 4) -> DataFrame:
+    return pr.peer_training_set(_peer_setup(spark, data_dir, target_season, length))
+
+
+def peer_models(spark: SparkSession, data_dir: str, target_season: int = 2015, length: int = 4,
+                match_role: bool = True) -> DataFrame:
+    return pr.peer_models(_peer_setup(spark, data_dir, target_season, length), match_role)
+
+
+def peer_forecast(spark: SparkSession, data_dir: str, target_season: int = 2015, length: int = 4,
+                  match_role: bool = True, learner: str = "boosted") -> DataFrame:
+    return pr.peer_forecast(_peer_setup(spark, data_dir, target_season, length), match_role, learner)
+
+
+def peer_forecast_mean(spark: SparkSession, data_dir: str, target_season: int = 2015,
+                       length: int = 4, match_role: bool = True) -> DataFrame:
+    return pr.peer_forecast_mean(_peer_setup(spark, data_dir, target_season, length), match_role)
