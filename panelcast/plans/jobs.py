@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +22,12 @@ from panelcast.operators import splits as sp
 from panelcast.operators import timeline as tl
 from panelcast.plans import clustering as cl
 from panelcast.plans import exports as ex
+from panelcast.functions.metrics import error_metrics
+from panelcast.plans import models as md
 from panelcast.plans import peers as pr
 from panelcast.plans import persistence as ps
 from panelcast.sources import tables as src
-from panelcast.sources.storage import run_dir, shared_dir
+from panelcast.sources.storage import cut_lineage, run_dir, shared_dir
 
 
 def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,3 +326,53 @@ def peer_forecast(spark: SparkSession, data_dir: str, target_season: int = 2015,
 def peer_forecast_mean(spark: SparkSession, data_dir: str, target_season: int = 2015,
                        length: int = 4, match_role: bool = True) -> DataFrame:
     return pr.peer_forecast_mean(_peer_setup(spark, data_dir, target_season, length), match_role)
+
+
+# --- whole-population learners -------------------------------------------------------
+
+def global_forecast(spark: SparkSession, data_dir: str, target_season: int = 2015,
+                    out_table: str | None = None, metrics_table: str | None = None) -> DataFrame:
+    """Fit the global boosted model for T, store its forecasts in the forecast table
+    (partition ``model='global'``, ``target_season=T``) and append the run's metrics."""
+    _, forecasts = md.global_forecast(load_panel(spark, data_dir), target_season)
+    forecasts = cut_lineage(forecasts)
+    run = f"global_{target_season}_{uuid.uuid4().hex[:8]}"
+    stored = forecasts.select(F.lit("global").alias("model"), "target_season", "player_id",
+                              F.lit(run).alias("run_id"), F.round("actual", 2).alias("actual"),
+                              F.round("predicted", 2).alias("predicted"))
+    ex.write_forecast_table(stored, out_table or f"{shared_dir(spark)}/panelcast/forecasts")
+    metrics = (forecasts.agg(*error_metrics())
+               .select(F.lit(run).alias("run_id"), F.lit("global").alias("model"),
+                       F.lit(target_season).alias("target_season"), "*",
+                       F.current_timestamp().alias("first_written"),
+                       F.current_timestamp().alias("last_written")))
+    ex.append_run_metrics(metrics, metrics_table or f"{shared_dir(spark)}/panelcast/run_metrics", run)
+    return forecasts
+
+
+def fit_boosted_model(spark: SparkSession, data_dir: str, rounds: int = 1000, seed: int = 42,
+                      model_path: str | None = None) -> DataFrame:
+    """Fit the boosted model on all labelled rows, save it, and report training error per round."""
+    rows = cut_lineage(md.labelled_rows(load_panel(spark, data_dir)))
+    model = md.boosted_pipeline(seed, maxIter=rounds).fit(rows)
+    model.write().save(model_path or run_dir(spark, "models/boosted"))
+    return md.training_error_by_round(model, rows)
+
+
+def save_and_score_model(spark: SparkSession, data_dir: str, target_season: int = 2015,
+                         model_path: str | None = None) -> DataFrame:
+    """Fit the global model, store it, load it in a new session and score T's targets."""
+    panel = load_panel(spark, data_dir)
+    model, _ = md.global_forecast(panel, target_season)
+    path = model_path or run_dir(spark, "models/global")
+    model.write().save(path)
+    other = spark.newSession()
+    loaded = PipelineModel.load(path)
+    targets = md.scoring_rows(load_panel(other, data_dir), target_season)
+    return md.score(loaded, targets)
+
+
+def holdout_evaluation(spark: SparkSession, data_dir: str, lo: int = 25, hi: int = 28,
+                       seeds=(0, 1, 2, 3, 4, 42)) -> DataFrame:
+    data = ch.value_at_age(load_panel(spark, data_dir), lo, hi)
+    return md.holdout_evaluation(data, F.col("player_id") % 10 == 0, seeds)
