@@ -37,7 +37,11 @@ def forecast_log_clean(log: DataFrame) -> DataFrame:
     final aggregate of a struct, so a key with many restarts never gathers its
     rows in one place.
     """
-    rows = parsed_log(log)
+    return pick_latest(parsed_log(log))
+
+
+def pick_latest(rows: DataFrame) -> DataFrame:
+    """One row per forecast key from parsed rows (see :func:`forecast_log_clean`)."""
     pick = F.max(F.struct(
         F.col("written_at"), F.col("run_id"), (-F.col("predicted")).alias("neg_predicted"),
         F.col("actual"), F.col("lookback"), F.col("predicted"),

@@ -23,10 +23,12 @@ from panelcast.operators import timeline as tl
 from panelcast.plans import clustering as cl
 from panelcast.plans import exports as ex
 from panelcast.functions.metrics import error_metrics
+from panelcast.plans import maintenance as mt
 from panelcast.plans import models as md
 from panelcast.plans import peers as pr
 from panelcast.plans import persistence as ps
 from panelcast.sources import tables as src
+from panelcast.streaming import incremental as st
 from panelcast.sources.storage import cut_lineage, run_dir, shared_dir
 
 
@@ -376,3 +378,25 @@ def holdout_evaluation(spark: SparkSession, data_dir: str, lo: int = 25, hi: int
                        seeds=(0, 1, 2, 3, 4, 42)) -> DataFrame:
     data = ch.value_at_age(load_panel(spark, data_dir), lo, hi)
     return md.holdout_evaluation(data, F.col("player_id") % 10 == 0, seeds)
+
+
+# --- incremental upkeep ---------------------------------------------------------------
+
+def panel_upsert(spark: SparkSession, data_dir: str, cutoff: str = "2015-01-01 00:00:00",
+                 store: str | None = None) -> DataFrame:
+    return mt.panel_upsert(spark, src.read_pitching_seasons(spark, data_dir),
+                           store or run_dir(spark, "panel_store"), cutoff)
+
+
+def streaming_panel_build(spark: SparkSession, data_dir: str, store: str | None = None,
+                          checkpoint: str | None = None) -> DataFrame:
+    base = run_dir(spark, "panel_stream")
+    return st.streaming_panel_build(spark, src.table_path(data_dir, "pitching_seasons"),
+                                    store or f"{base}/store", checkpoint or f"{base}/checkpoint")
+
+
+def streaming_run_metrics(spark: SparkSession, data_dir: str, store: str | None = None,
+                          checkpoint: str | None = None) -> DataFrame:
+    base = run_dir(spark, "metrics_stream")
+    return st.streaming_run_metrics(spark, src.table_path(data_dir, "forecast_log"),
+                                    store or f"{base}/store", checkpoint or f"{base}/checkpoint")

@@ -67,9 +67,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+MARKER = "_COMMITTED"
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """A stored table is complete when its writer committed (the ``_SUCCESS`` marker)."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    """A stored table is complete when its writer committed: Spark's ``_SUCCESS``
+    marker, or ours for tables updated by partition replacement."""
+    root = path.rstrip("/")
+    return path_exists(spark, f"{root}/_SUCCESS") or path_exists(spark, f"{root}/{MARKER}")
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Record that a table updated in place is in a consistent state."""
+    fs, p = _fs(spark, f"{path.rstrip('/')}/{MARKER}")
+    fs.create(p, True).close()
 
 
 def input_version(df: DataFrame) -> str:
