@@ -400,3 +400,11 @@ def streaming_run_metrics(spark: SparkSession, data_dir: str, store: str | None
     base = run_dir(spark, "metrics_stream")
     return st.streaming_run_metrics(spark, src.table_path(data_dir, "forecast_log"),
                                     store or f"{base}/store", checkpoint or f"{base}/checkpoint")
+
+
+def poly_svr_forecast(spark: SparkSession, data_dir: str, target_season: int = 2015) -> DataFrame:
+    return md.poly_svr_forecast(load_panel(spark, data_dir), target_season)
+
+
+def mlp_forecast(spark: SparkSession, data_dir: str, target_season: int = 2015) -> DataFrame:
+    return md.mlp_forecast(load_panel(spark, data_dir), target_season)
