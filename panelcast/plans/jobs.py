@@ -20,6 +20,7 @@ from panelcast.operators import panel as pn
 from panelcast.operators import reshape as rs
 from panelcast.operators import splits as sp
 from panelcast.operators import timeline as tl
+from panelcast.plans import backtests as bt
 from panelcast.plans import clustering as cl
 from panelcast.plans import exports as ex
 from panelcast.functions.metrics import error_metrics
@@ -408,3 +409,26 @@ def poly_svr_forecast(spark: SparkSession, data_dir: str, target_season: int = 2
 
 def mlp_forecast(spark: SparkSession, data_dir: str, target_season: int = 2015) -> DataFrame:
     return md.mlp_forecast(load_panel(spark, data_dir), target_season)
+
+
+# --- backtests and stored results ------------------------------------------------------
+
+def cached_window_cohorts(spark: SparkSession, data_dir: str, target_season: int = 2015,
+                          length: int = 4) -> DataFrame:
+    return bt.cached_window_cohorts(spark, src.read_pitching_seasons(spark, data_dir),
+                                    target_season, length)
+
+
+def resumable_backtest(spark: SparkSession, data_dir: str, store_root: str | None = None,
+                       seasons=range(2006, 2020), lengths=(2, 3, 4)) -> DataFrame:
+    return bt.resumable_backtest(spark, src.read_pitching_seasons(spark, data_dir), store_root,
+                                 seasons, lengths)
+
+
+def segmented_forecast(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 42) -> DataFrame:
+    return bt.segmented_forecast(load_panel(spark, data_dir), k, seed)
+
+
+def backtest(spark: SparkSession, data_dir: str, seasons=range(2006, 2019), lengths=(2, 3, 4),
+             learner: str = "boosted") -> DataFrame:
+    return bt.backtest(load_panel(spark, data_dir), seasons, lengths, True, learner)
