@@ -107,7 +107,7 @@ def _labels(bc) -> callable:
     return run
 
 
-def _initial_centres(points: DataFrame, ks: DataFrame, seed: int) -> dict:
+def _initial_centres(points: DataFrame, ks: DataFrame, seed: int, max_k: int = MAX_K) -> dict:
     """Up to k distinct trajectories per group, those with the smallest seeded hash."""
     w = Window.partitionBy("_gid").orderBy("_h", "traj")
     # The row_number filter against a literal lets Spark keep only the first
@@ -115,7 +115,7 @@ def _initial_centres(points: DataFrame, ks: DataFrame, seed: int) -> dict:
     first = (points.select("_gid", "traj").distinct()
              .withColumn("_h", F.xxhash64(F.lit(seed), "traj"))
              .withColumn("_rn", F.row_number().over(w))
-             .filter(F.col("_rn") <= MAX_K))
+             .filter(F.col("_rn") <= max_k))
     chosen = first.join(ks, "_gid").filter(F.col("_rn") <= F.col("k"))
     centres: dict = {}
     for r in chosen.select("_gid", "_rn", "traj").collect():
@@ -226,7 +226,7 @@ def _local_runner(k_by_gid: dict, label_order: str, max_iter: int):
 
 def grouped_kmeans(points: DataFrame, ks: DataFrame, group: Sequence[str], seed: int = 42,
                    max_iter: int = 300, label_order: str = "size",
-                   local_max: int = 100_000) -> DataFrame:
+                   local_max: int = 100_000, max_k: int = MAX_K) -> DataFrame:
     """Cluster ``traj`` within each group with that group's ``k``.
 
     ``points``: ``(group..., <ids>, traj array<double>)``, equal lengths within a
@@ -239,7 +239,7 @@ def grouped_kmeans(points: DataFrame, ks: DataFrame, group: Sequence[str], seed:
     g = list(group)
     spark = points.sparkSession
     points = cut_lineage(points)
-    ks = ks.filter(F.col("k") >= 1).select(*g, F.col("k").cast("int").alias("k"))
+    ks = ks.filter(F.col("k") >= 1).select(*g, F.least(F.col("k"), F.lit(max_k)).cast("int").alias("k"))
     sizes = points.groupBy(*g).agg(F.count(F.lit(1)).alias("_size"))
     # Dense group ids over the group table, which is model-sized (one row per group).
     groups = (ks.join(sizes, g).withColumn(
@@ -266,7 +266,7 @@ def grouped_kmeans(points: DataFrame, ks: DataFrame, group: Sequence[str], seed:
     if large:
         dist = _distributed(pts.filter(F.col("_gid").isin(large)),
                             groups.filter(F.col("_gid").isin(large)).select("_gid", "k"),
-                            seed, max_iter, label_order)
+                            seed, max_iter, label_order, max_k)
         parts.append(dist.select(*out_schema.fieldNames()))
     if not parts:
         return spark.createDataFrame([], out_schema)
@@ -277,12 +277,12 @@ def grouped_kmeans(points: DataFrame, ks: DataFrame, group: Sequence[str], seed:
 
 
 def _distributed(pts: DataFrame, kt: DataFrame, seed: int, max_iter: int,
-                 label_order: str) -> DataFrame:
+                 label_order: str, max_k: int = MAX_K) -> DataFrame:
     """The step-by-step loop for groups too large for one task."""
     spark = pts.sparkSession
     pts = cut_lineage(pts)
     width = pts.select(F.max(F.size("traj"))).first()[0] or 0
-    centres = _initial_centres(pts, kt, seed)
+    centres = _initial_centres(pts, kt, seed, max_k)
     active = set(centres)
     summary: dict = {}
     for _ in range(max_iter):

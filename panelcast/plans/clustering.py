@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import FEATURES
-from panelcast.learn.kmeans import grouped_kmeans
+from panelcast.learn.kmeans import cluster_means, grouped_kmeans
+from panelcast.learn.shapes import shape_kmeans
 from panelcast.operators.cohorts import (
     cluster_count,
     tenure_prefix_cohorts,
@@ -121,3 +122,32 @@ def cluster_transitions(clustered: DataFrame) -> DataFrame:
                          F.col("coarse").alias("label_to"))
     return a.join(b, ["lo", "hi", "player_id"]).select("lo", "hi", "player_id", "label_from",
                                                        "label_to")
+
+
+def shape_clusters(panel: DataFrame, target_season: int = 2015, length: int = 4, k: int = 15,
+                   seed: int = 42) -> DataFrame:
+    """Window-cohort trajectories in up to k shape clusters under discrete Fréchet distance,
+    with each cluster's shape-mean representative."""
+    cohorts = window_cohorts(panel, target_season, length)
+    out, _ = shape_kmeans(cohorts, WINDOW, k, seed)
+    return out.select(*WINDOW, "player_id", F.col("label").alias("shape"), "k", "distance",
+                      "representative")
+
+
+def reduced_trajectories(panel: DataFrame, senators: int = 64, times: int = 5, seed: int = 42,
+                         before_season: int | None = None) -> DataFrame:
+    """Each career-prefix cohort summarized by up to ``senators`` weighted representative
+    trajectories (cluster means, weight = members) at up to ``times`` evenly spaced seasons."""
+    cohorts = tenure_prefix_cohorts(panel, before_season)
+    ks = cohorts.groupBy("n").agg(F.least(F.count(F.lit(1)), F.lit(senators)).cast("int").alias("k"))
+    labelled = grouped_kmeans(cohorts, ks, ["n"], seed, max_k=senators)
+    means = cluster_means(labelled, ["n"])
+    # Evenly spaced positions 1..n, at most `times` of them, always keeping the first and last.
+    pos = F.array_distinct(F.transform(
+        F.sequence(F.lit(0), F.least(F.col("n"), F.lit(times)) - 1),
+        lambda i: (F.round(i * (F.col("n") - 1) / F.greatest(F.least(F.col("n"), F.lit(times)) - 1,
+                                                              F.lit(1))) + 1).cast("int")))
+    return means.select(
+        "n", F.col("label").alias("senator"), F.col("members").alias("weight"),
+        pos.alias("times"),
+        F.transform(pos, lambda p: F.element_at("centre", p)).alias("traj"))

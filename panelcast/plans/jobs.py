@@ -432,3 +432,13 @@ def segmented_forecast(spark: SparkSession, data_dir: str, k: int = 3, seed: int
 def backtest(spark: SparkSession, data_dir: str, seasons=range(2006, 2019), lengths=(2, 3, 4),
              learner: str = "boosted") -> DataFrame:
     return bt.backtest(load_panel(spark, data_dir), seasons, lengths, True, learner)
+
+
+def shape_clusters(spark: SparkSession, data_dir: str, target_season: int = 2015, length: int = 4,
+                   k: int = 15) -> DataFrame:
+    return cl.shape_clusters(load_panel(spark, data_dir), target_season, length, k)
+
+
+def reduced_trajectories(spark: SparkSession, data_dir: str, senators: int = 64,
+                         times: int = 5) -> DataFrame:
+    return cl.reduced_trajectories(load_panel(spark, data_dir), senators, times)
