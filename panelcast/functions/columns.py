@@ -126,3 +126,23 @@ def name_key(col: str | Column) -> Column:
     matter.  Apply it to distinct names where possible: it is the only Python step.
     """
     return _name_key_udf(_c(col))
+
+
+def row_fingerprint(df, cols=None) -> Column:
+    """A 128-bit fingerprint of a whole row (two seeded 64-bit hashes).
+
+    Lets a job remove exact repeats while shuffling only the columns it uses:
+    distinct on (fingerprint, used columns) keeps the same rows as distinct on
+    every column, barring a 128-bit collision.  ``-0.0`` is read as ``0.0`` and
+    every NaN as one NaN, as Spark's own row comparison does.
+    """
+    cols = list(cols or df.columns)
+    parts = []
+    for c in cols:
+        t = df.schema[c].dataType
+        if isinstance(t, (T.DoubleType, T.FloatType)):
+            parts.append(F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)))
+        else:
+            parts.append(F.col(c))
+    return F.struct(F.xxhash64(F.lit(1), *parts).alias("h1"),
+                    F.xxhash64(F.lit(2), *parts).alias("h2"))

@@ -27,6 +27,7 @@ from panelcast.functions.columns import (
     innings_digit,
     nan_to_null,
     percent_share,
+    row_fingerprint,
     strip_ws,
 )
 
@@ -37,6 +38,10 @@ PANEL_COLUMNS = (
 
 STINT_KEY = ("player_id", "season", "team")
 
+# Raw columns the panel uses; everything else only takes part in row identity.
+PANEL_INPUTS = ("player_id", "season", "team", "loaded_at", "name", "age", "war", "ip",
+                *[raw for raw, _ in SUMMED_STATS])
+
 
 def normalize_season_rows(raw: DataFrame) -> DataFrame:
     """Type-clean every raw row, one output row per input row (repeats kept)."""
@@ -58,12 +63,16 @@ def _latest_in_stint(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_latest", F.col("loaded_at") == F.max("loaded_at").over(w))
 
 
-def counted_rows(raw: DataFrame) -> DataFrame:
+def counted_rows(raw: DataFrame, keep_all_columns: bool = False) -> DataFrame:
     """Raw rows that count towards the panel: distinct, latest delivery of each stint.
 
-    The result is hash-partitioned by ``player_id``.
+    Repeats are removed on a whole-row fingerprint plus the columns the panel
+    uses, so the shuffle carries those columns only (all of them with
+    ``keep_all_columns``).  The result is hash-partitioned by ``player_id``.
     """
-    distinct = raw.distinct().repartition("player_id")
+    cols = list(raw.columns) if keep_all_columns else list(PANEL_INPUTS)
+    rows = raw.select(*cols, row_fingerprint(raw).alias("_row"))
+    distinct = rows.distinct().drop("_row").repartition("player_id")
     return _latest_in_stint(distinct).filter("_latest").drop("_latest")
 
 
@@ -96,8 +105,11 @@ def season_row_validation(raw: DataFrame) -> DataFrame:
     ``copies`` is how often the raw row occurs.  Rows passing every check do not appear.
     """
     per_player = Window.partitionBy("player_id", "age_if_counted")
+    used = ["player_id", "season", "team", "loaded_at", "age", "war", "ip", "g", "gs"]
     rows = (
-        raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+        raw.select(*used, row_fingerprint(raw).alias("_row"))
+        .groupBy("_row", *used).agg(F.count(F.lit(1)).alias("copies"))
+        .drop("_row")
         .repartition("player_id")
     )
     rows = _latest_in_stint(rows)

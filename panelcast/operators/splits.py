@@ -42,3 +42,12 @@ def latest_season_split(panel: DataFrame, group: str | None = None,
     rows = rows.join(broadcast_if_small(latest, max_groups), "_g")
     split = F.when(F.col("season") == F.col("holdout_season"), "test").otherwise("train")
     return rows.select("player_id", "season", split.alias("split"), "holdout_season")
+
+
+# DuckDB statement of the ungrouped split over a ``panel`` view.
+LATEST_SEASON_SPLIT_SQL = """
+SELECT player_id, season,
+  CASE WHEN season = (SELECT max(season) FROM panel) THEN 'test' ELSE 'train' END AS split,
+  (SELECT max(season) FROM panel) AS holdout_season
+FROM panel
+"""

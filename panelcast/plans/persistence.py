@@ -125,3 +125,15 @@ LEFT JOIN (SELECT DISTINCT player_id FROM panel) k ON k.player_id = r.player_id
 LEFT JOIN panel p ON p.player_id = r.player_id AND p.season = r.target_season - 1
 LEFT JOIN panel c ON c.player_id = r.player_id AND c.season = r.target_season
 """
+
+PERSISTENCE_BACKTEST_SQL = """
+SELECT c.season AS target_season,
+  count(*) FILTER (WHERE ok) AS n,
+  avg(abs(c.value - p.value)) FILTER (WHERE ok) AS mae,
+  avg((c.value - p.value) ** 2) FILTER (WHERE ok) AS mse,
+  count(*) FILTER (WHERE ok AND c.value >= 2) AS n_high,
+  coalesce(avg(abs(c.value - p.value)) FILTER (WHERE ok AND c.value >= 2), -1.0) AS mae_high
+FROM panel p JOIN panel c ON c.player_id = p.player_id AND c.season = p.season + 1,
+LATERAL (SELECT c.value IS NOT NULL AND p.value IS NOT NULL AS ok)
+GROUP BY c.season
+"""
