@@ -48,12 +48,21 @@ def normalize_season_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return pn.normalize_season_rows(src.read_pitching_seasons(spark, data_dir))
 
 
-def season_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_panel(spark, data_dir)
-
-
-def season_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pn.season_row_validation(src.read_pitching_seasons(spark, data_dir))
+def season_panel(spark: SparkSession, data_dir: str, out_table: str | None = None) -> DataFrame:
+    """Build the panel, store it as a table partitioned by season, and read it back."""
+    table = out_table or run_dir(spark, "season_panel")
+    load_panel(spark, data_dir).write.mode("overwrite").partitionBy("season").parquet(table)
+    return spark.read.parquet(table).select(*pn.PANEL_COLUMNS)
+
+
+def season_row_validation(spark: SparkSession, data_dir: str,
+                          quarantine_table: str | None = None) -> DataFrame:
+    """Store the failing raw rows with their reasons in a quarantine table; read it back."""
+    table = quarantine_table or run_dir(spark, "quarantine")
+    rows = pn.season_row_validation(src.read_pitching_seasons(spark, data_dir))
+    rows.write.mode("overwrite").partitionBy("reason").parquet(table)
+    return spark.read.parquet(table).select(
+        "player_id", "season", "team", "loaded_at", "reason", "copies")
 
 
 # --- time line ----------------------------------------------------------------
