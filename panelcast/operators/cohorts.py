@@ -272,3 +272,41 @@ SELECT player_id, list(value ORDER BY tenure) FILTER (WHERE tenure <= {n}) AS tr
   max(value) FILTER (WHERE tenure = {n} + 1) - max(value) FILTER (WHERE tenure = {n}) AS diff
 FROM t WHERE tenure <= {n} + 1 GROUP BY player_id HAVING count(value) = {n} + 1
 """
+
+TARGET_WINDOW_COVERAGE_SQL = """
+WITH ts AS (SELECT CAST(range AS INT) AS t FROM range({first}, {last} + 1)),
+tenure AS (SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY season) AS tenure FROM panel),
+tw AS (
+  SELECT ts.t, p.player_id, p.age - least(p.tenure, {R}) + 1 AS lo, p.age AS hi, c.value AS actual
+  FROM ts JOIN tenure p ON p.season = ts.t - 1
+  JOIN panel c ON c.player_id = p.player_id AND c.season = ts.t
+),
+windows AS (SELECT DISTINCT t, lo, hi FROM tw WHERE hi IS NOT NULL),
+vals AS (
+  SELECT ts.t, player_id, age,
+    CASE WHEN count(*) FILTER (WHERE value IS NULL) = 0 THEN sum(value) END AS v
+  FROM ts JOIN panel ON panel.season < ts.t
+  WHERE age BETWEEN 16 AND 46 GROUP BY ALL
+),
+members AS (
+  SELECT w.t, w.lo, w.hi, v.player_id FROM windows w
+  JOIN vals v ON v.t = w.t AND v.age BETWEEN w.lo AND w.hi
+  GROUP BY ALL HAVING count(v.v) = w.hi - w.lo + 1
+),
+sizes AS (
+  SELECT w.t, w.lo, w.hi, count(m.player_id) AS n FROM windows w
+  LEFT JOIN members m USING (t, lo, hi) GROUP BY ALL
+),
+pw AS (SELECT t, count(*) AS windows, sum(n) AS cohort_rows, min(n) AS min_cohort,
+         max(n) AS max_cohort FROM sizes GROUP BY t),
+pt AS (
+  SELECT tw.t, count(*) AS targets, count(*) FILTER (WHERE tw.actual >= 2) AS targets_high,
+    count(m.player_id) AS complete_targets
+  FROM tw LEFT JOIN members m ON m.t = tw.t AND m.lo = tw.lo AND m.hi = tw.hi
+    AND m.player_id = tw.player_id
+  GROUP BY tw.t
+)
+SELECT pt.t AS target_season, targets, targets_high, coalesce(windows, 0) AS windows,
+  CAST(coalesce(cohort_rows, 0) AS BIGINT) AS cohort_rows, min_cohort, max_cohort, complete_targets
+FROM pt LEFT JOIN pw USING (t)
+"""
