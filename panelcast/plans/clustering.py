@@ -129,7 +129,7 @@ def shape_clusters(panel: DataFrame, target_season: int = 2015, length: int = 4,
     """Window-cohort trajectories in up to k shape clusters under discrete Fréchet distance,
     with each cluster's shape-mean representative."""
     cohorts = window_cohorts(panel, target_season, length)
-    out, _ = shape_kmeans(cohorts, WINDOW, k, seed)
+    out = shape_kmeans(cohorts, WINDOW, k, seed)
     return out.select(*WINDOW, "player_id", F.col("label").alias("shape"), "k", "distance",
                       "representative")
 

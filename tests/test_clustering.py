@@ -91,3 +91,28 @@ def test_lloyd_reaches_a_fixed_point():
     x = np.array([[0.0], [0.1], [5.0], [5.2], [9.0]])
     lab = lloyd(x, np.array([[0.0], [0.1], [5.0]]))
     assert len(set(lab.tolist())) == 3
+
+
+@pytest.mark.parametrize("local_max", [0, 100_000])
+def test_shape_clusters_assign_to_nearest_representative(spark, local_max):
+    from panelcast.learn.shapes import frechet_tables, shape_kmeans
+
+    # Made-up curves: rising, flat and falling shapes with noise, two groups.
+    rng = np.random.default_rng(3)
+    rows = []
+    for g in range(2):
+        for i in range(40):
+            base = [np.linspace(0, 3, 4), np.zeros(4), np.linspace(3, 0, 4)][i % 3]
+            rows.append((g, i, [float(v) for v in base + rng.normal(0, 0.2, 4).round(2)]))
+    pts = spark.createDataFrame(rows, "g int, id int, traj array<double>")
+    out = shape_kmeans(pts, ["g"], k=3, local_max=local_max).toPandas()
+    assert len(out) == len(rows)
+    for _, grp in out.groupby("g"):
+        reps = {lab: np.array(r) for lab, r in zip(grp.label, grp.representative)}
+        c = np.array([reps[j] for j in sorted(reps)])
+        x = np.stack(grp.traj.to_numpy())
+        d = frechet_tables(x, c)[:, :, -1, -1]
+        own = d[np.arange(len(x)), grp.label.to_numpy() - 1]
+        assert np.allclose(own, d.min(axis=1)) and np.allclose(own, grp.distance)
+        sizes = grp.label.value_counts().sort_index().tolist()
+        assert sizes == sorted(sizes, reverse=True)
