@@ -1,76 +1,77 @@
 """Small gradient-boosted regression trees for one peer group held in one task.
 
 Peer groups are fitted side by side, one group per task, by ``applyInPandas``
-(see ``plans.peers``); this module is the per-group fit: squared loss, depth-
-limited trees with exact splits, seeded row sampling.  Groups too large for
-one task are fitted with MLlib's distributed trees instead.
+(see ``plans.peers``); this module is the per-group fit: squared loss,
+depth-limited trees on quantile bins (at most 32 per feature), seeded row
+sampling.  Each node's best split comes from one ``bincount`` over (feature,
+bin), so a fit costs a few passes over the group per tree.  Groups too large
+for one task are fitted with MLlib's distributed trees instead.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
+BINS = 32
 
-def _best_split(x: np.ndarray, g: np.ndarray, min_leaf: int):
-    """Feature and threshold (split ``x <= thr``) with the largest drop in squared error."""
-    n = len(g)
-    total, base = g.sum(), g.sum() ** 2 / n
-    left_n = np.arange(1, n)
-    right_n = n - left_n
-    best = (1e-12, None, None)
-    for f in range(x.shape[1]):
-        order = np.argsort(x[:, f], kind="mergesort")
-        xs, cs = x[order, f], np.cumsum(g[order])[:-1]
-        gain = cs ** 2 / left_n + (total - cs) ** 2 / right_n - base
-        valid = (xs[:-1] != xs[1:]) & (left_n >= min_leaf) & (right_n >= min_leaf)
-        if not valid.any():
-            continue
-        gain = np.where(valid, gain, -np.inf)
-        j = int(np.argmax(gain))
-        if gain[j] > best[0]:
-            best = (gain[j], f, xs[j])
-    return best[1], best[2]
-
-
-def _grow(x, g, depth, min_leaf):
-    if depth == 0 or len(g) < 2 * min_leaf:
-        return float(g.mean())
-    f, thr = _best_split(x, g, min_leaf)
-    if f is None:
-        return float(g.mean())
-    m = x[:, f] <= thr
-    return (f, thr, _grow(x[m], g[m], depth - 1, min_leaf), _grow(x[~m], g[~m], depth - 1, min_leaf))
 
+def _thresholds(x: np.ndarray, bins: int) -> list[np.ndarray]:
+    qs = np.linspace(0, 1, bins + 1)[1:-1]
+    return [np.unique(np.quantile(x[:, f], qs)) for f in range(x.shape[1])]
 
-def _predict_tree(tree, x: np.ndarray) -> np.ndarray:
-    if not isinstance(tree, tuple):
-        return np.full(len(x), tree)
-    f, thr, left, right = tree
-    out = np.empty(len(x))
-    m = x[:, f] <= thr
-    out[m] = _predict_tree(left, x[m])
-    out[~m] = _predict_tree(right, x[~m])
-    return out
+
+def _codes(x: np.ndarray, thr: list[np.ndarray]) -> np.ndarray:
+    """Bin of every value: the number of thresholds at or below it."""
+    return np.stack([np.searchsorted(t, x[:, f], side="right") for f, t in enumerate(thr)], axis=1)
 
 
 class BoostedTrees:
-    """Squared-loss boosting: start from the mean, add shrunken depth-limited trees."""
+    """Squared-loss boosting: start from the mean, add shrunken depth-limited trees.
+
+    A tree node is ``(feature, threshold, left, right)`` with ``x < threshold``
+    going left, or a leaf value.
+    """
 
     def __init__(self, rounds: int = 50, depth: int = 3, step: float = 0.1, min_leaf: int = 2,
-                 subsample: float = 0.8, seed: int = 42):
+                 subsample: float = 0.8, seed: int = 42, bins: int = BINS):
         self.rounds, self.depth, self.step = rounds, depth, step
-        self.min_leaf, self.subsample, self.seed = min_leaf, subsample, seed
+        self.min_leaf, self.subsample, self.seed, self.bins = min_leaf, subsample, seed, bins
         self.base, self.trees = 0.0, []
 
+    def _grow(self, codes, g, idx, depth, width, thr):
+        node_g = g[idx]
+        if depth == 0 or len(idx) < 2 * self.min_leaf:
+            return float(node_g.mean())
+        d = codes.shape[1]
+        flat = (codes[idx] + np.arange(d) * width).ravel()
+        sums = np.bincount(flat, weights=np.repeat(node_g, d), minlength=d * width).reshape(d, width)
+        cnts = np.bincount(flat, minlength=d * width).reshape(d, width)
+        ls, ln = np.cumsum(sums, axis=1)[:, :-1], np.cumsum(cnts, axis=1)[:, :-1]
+        total, n = node_g.sum(), len(idx)
+        rn = n - ln
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = ls ** 2 / ln + (total - ls) ** 2 / rn - total ** 2 / n
+        gain[(ln < self.min_leaf) | (rn < self.min_leaf)] = -np.inf
+        f, b = np.unravel_index(int(np.argmax(gain)), gain.shape)
+        if not np.isfinite(gain[f, b]) or gain[f, b] <= 1e-12:
+            return float(node_g.mean())
+        left = codes[idx, f] <= b
+        return (int(f), float(thr[f][b]),
+                self._grow(codes, g, idx[left], depth - 1, width, thr),
+                self._grow(codes, g, idx[~left], depth - 1, width, thr))
+
     def fit(self, x: np.ndarray, y: np.ndarray) -> BoostedTrees:
         rng = np.random.default_rng(self.seed)
+        thr = _thresholds(x, self.bins)
+        width = max(len(t) for t in thr) + 1
+        codes = _codes(x, thr)
         self.base = float(y.mean())
         pred = np.full(len(y), self.base)
         for _ in range(self.rounds):
-            keep = rng.random(len(y)) < self.subsample
-            if keep.sum() < 2 * self.min_leaf:
-                keep[:] = True
-            tree = _grow(x[keep], (y - pred)[keep], self.depth, self.min_leaf)
+            keep = np.flatnonzero(rng.random(len(y)) < self.subsample)
+            if len(keep) < 2 * self.min_leaf:
+                keep = np.arange(len(y))
+            tree = self._grow(codes, y - pred, keep, self.depth, width, thr)
             pred += self.step * _predict_tree(tree, x)
             self.trees.append(tree)
         return self
@@ -80,3 +81,14 @@ class BoostedTrees:
         for t in self.trees:
             out += self.step * _predict_tree(t, x)
         return out
+
+
+def _predict_tree(tree, x: np.ndarray) -> np.ndarray:
+    if not isinstance(tree, tuple):
+        return np.full(len(x), tree)
+    f, thr, left, right = tree
+    out = np.empty(len(x))
+    m = x[:, f] < thr
+    out[m] = _predict_tree(left, x[m])
+    out[~m] = _predict_tree(right, x[~m])
+    return out

@@ -242,10 +242,14 @@ def grouped_kmeans(points: DataFrame, ks: DataFrame, group: Sequence[str], seed:
     ks = ks.filter(F.col("k") >= 1).select(*g, F.least(F.col("k"), F.lit(max_k)).cast("int").alias("k"))
     sizes = points.groupBy(*g).agg(F.count(F.lit(1)).alias("_size"))
     # Dense group ids over the group table, which is model-sized (one row per group).
-    groups = (ks.join(sizes, g).withColumn(
-        "_gid", (F.row_number().over(Window.orderBy(*g)) - 1).cast("int")))
-    groups = cut_lineage(groups)
-    table = groups.select("_gid", "k", "_size").collect()
+    table = ks.join(sizes, g).orderBy(*g).collect()
+    group_schema = T.StructType([*[ks.schema[c] for c in g],
+                                 T.StructField("k", T.IntegerType()),
+                                 T.StructField("_size", T.LongType()),
+                                 T.StructField("_gid", T.IntegerType())])
+    table = [tuple(r[c] for c in g) + (int(r["k"]), int(r["_size"]), i) for i, r in enumerate(table)]
+    groups = spark.createDataFrame(table, group_schema)
+    table = [{"_gid": t[-1], "k": t[-3], "_size": t[-2]} for t in table]
     k_by_gid = {int(r["_gid"]): int(r["k"]) for r in table}
     small = sorted(int(r["_gid"]) for r in table if r["_size"] <= local_max)
     large = sorted(int(r["_gid"]) for r in table if r["_size"] > local_max)

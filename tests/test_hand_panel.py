@@ -95,3 +95,17 @@ def test_cluster_count_boundaries(spark, rule, cases):
     df = spark.createDataFrame([(n,) for n in cases], "n long")
     got = {r.n: r.k for r in df.select("n", cluster_count(F.col("n"), rule).alias("k")).collect()}
     assert got == cases
+
+
+def test_generic_filters(spark):
+    from panelcast.operators.filters import drop_null_rows, filter_membership, with_split
+
+    # Made-up rows: a NULL, a NaN and repeated keys.
+    df = spark.createDataFrame([(1, 1.0), (2, None), (3, float("nan")), (3, 2.0)], "k int, v double")
+    assert sorted(r.k for r in drop_null_rows(df, "v").collect()) == [1, 3, 3]
+    assert filter_membership(df, "k", []).count() == 0
+    assert sorted(r.k for r in filter_membership(df, "k", [3]).collect()) == [3, 3]
+    keys = spark.createDataFrame([(1,), (2,)], "key int")
+    assert sorted(r.k for r in filter_membership(df, "k", keys).collect()) == [1, 2]
+    parts = with_split(df, {"low": F.col("k") < 2, "mid": F.col("k") < 3}, other="high")
+    assert {r.k: r.split for r in parts.collect()} == {1: "low", 2: "mid", 3: "high"}
