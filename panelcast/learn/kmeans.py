@@ -40,6 +40,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcast.operators.spread import spread_groups
 from panelcast.sources.storage import cut_lineage
 
 MAX_K = 15
@@ -262,6 +263,7 @@ def grouped_kmeans(points: DataFrame, ks: DataFrame, group: Sequence[str], seed:
         local = (pts.filter(F.col("_gid").isin(small))
                  .withColumn("_h", F.xxhash64(F.lit(seed), "traj"))
                  .withColumn("_ord", F.to_json("traj"))
+                 .transform(lambda d: spread_groups(d, ["_gid"]))
                  .groupBy("_gid")
                  .applyInPandas(_local_runner(k_by_gid, label_order, max_iter),
                                 T.StructType([*pts.schema.fields, *out_schema.fields[-2:]]))
