@@ -8,17 +8,22 @@ when statistics are revised and sometimes delivered twice.  The rules:
   latest ``loaded_at`` count (a re-delivery replaces its stint);
 * the counted rows of a ``(player_id, season)`` add up to one panel row.
 
-Plan shape: one shuffle for the exact-duplicate removal (a distinct, whose
-partial aggregate collapses copies before the shuffle, so a row copied a
-million times costs one row per map task), then one shuffle on ``player_id``.
-The stint window and the season aggregate both reuse that partitioning, and so
-do the per-pitcher windows downstream (``operators.timeline``).  A pitcher's
-rows are bounded by seasons x stints, so no task ever holds an unbounded group.
+Plan shape: every step is an aggregate or a join, never a window over raw
+rows, so no task has to hold all rows of one key.  The exact-duplicate removal
+is a distinct, whose partial aggregate collapses copies before the shuffle (a
+row copied a million times costs one row per map task).  Each stint's latest
+delivery is a ``max`` aggregate, also combined map-side, and is applied with a
+semi-join on ``(stint, loaded_at)``: adaptive execution broadcasts the small
+side at run time or splits a hot stint's rows over several tasks.  The season
+aggregate is again combined map-side, so even a pitcher or stint holding a
+large share of all raw rows spreads over every task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import functools
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import (
@@ -57,10 +62,16 @@ def normalize_season_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def _latest_in_stint(rows: DataFrame) -> DataFrame:
-    """Flag rows that carry their stint's latest ``loaded_at``."""
-    w = Window.partitionBy(*STINT_KEY)
-    return rows.withColumn("_latest", F.col("loaded_at") == F.max("loaded_at").over(w))
+def _latest_deliveries(rows: DataFrame) -> DataFrame:
+    """Each stint's latest ``loaded_at``, as ``_latest_<key>`` columns and ``_latest_at``."""
+    return rows.groupBy(*STINT_KEY).agg(F.max("loaded_at").alias("_latest_at")).select(
+        *[F.col(c).alias(f"_latest_{c}") for c in STINT_KEY], "_latest_at")
+
+
+def _stint_matches(latest: DataFrame) -> F.Column:
+    """Join condition of a row and its stint's latest delivery (NULL keys match NULL)."""
+    return functools.reduce(lambda a, b: a & b,
+                            [F.col(c).eqNullSafe(latest[f"_latest_{c}"]) for c in STINT_KEY])
 
 
 def counted_rows(raw: DataFrame, keep_all_columns: bool = False) -> DataFrame:
@@ -71,9 +82,11 @@ def counted_rows(raw: DataFrame, keep_all_columns: bool = False) -> DataFrame:
     ``keep_all_columns``).  The result is hash-partitioned by ``player_id``.
     """
     cols = list(raw.columns) if keep_all_columns else list(PANEL_INPUTS)
-    rows = raw.select(*cols, row_fingerprint(raw).alias("_row"))
-    distinct = rows.distinct().drop("_row").repartition("player_id")
-    return _latest_in_stint(distinct).filter("_latest").drop("_latest")
+    rows = raw.select(*cols, row_fingerprint(raw).alias("_row")).distinct().drop("_row")
+    latest = _latest_deliveries(rows)
+    # A row without a load time is never its stint's latest delivery.
+    on = _stint_matches(latest) & (F.col("loaded_at") == latest["_latest_at"])
+    return rows.join(latest, on, "left_semi")
 
 
 def panel_from_counted(counted: DataFrame) -> DataFrame:
@@ -104,21 +117,25 @@ def season_row_validation(raw: DataFrame) -> DataFrame:
 
     ``copies`` is how often the raw row occurs.  Rows passing every check do not appear.
     """
-    per_player = Window.partitionBy("player_id", "age_if_counted")
     used = ["player_id", "season", "team", "loaded_at", "age", "war", "ip", "g", "gs"]
     rows = (
         raw.select(*used, row_fingerprint(raw).alias("_row"))
         .groupBy("_row", *used).agg(F.count(F.lit(1)).alias("copies"))
         .drop("_row")
-        .repartition("player_id")
     )
-    rows = _latest_in_stint(rows)
+    latest = _latest_deliveries(rows)
+    rows = (rows.join(latest, _stint_matches(latest), "left")
+            .withColumn("_latest", F.col("loaded_at") == F.col("_latest_at")))
     rows = rows.withColumn("age_if_counted", F.when(F.col("_latest"), F.col("age")))
-    rows = rows.withColumn(
-        "_age_repeat",
-        F.col("age_if_counted").isNotNull()
-        & (F.min("season").over(per_player) != F.max("season").over(per_player)),
-    )
+    # One counted age in two or more seasons of the same pitcher.
+    ages = (rows.filter(F.col("age_if_counted").isNotNull())
+            .groupBy("player_id", "age_if_counted")
+            .agg((F.min("season") != F.max("season")).alias("_age_repeat"))
+            .select(F.col("player_id").alias("_age_player"),
+                    F.col("age_if_counted").alias("_age"), "_age_repeat"))
+    rows = rows.join(ages, F.col("player_id").eqNullSafe(ages["_age_player"])
+                     & (F.col("age_if_counted") == ages["_age"]), "left")
+    rows = rows.withColumn("_age_repeat", F.coalesce(F.col("_age_repeat"), F.lit(False)))
     digit = innings_digit("ip")
     checks = [
         ("war_missing", F.col("war").isNull() | F.isnan("war")),
