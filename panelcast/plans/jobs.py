@@ -34,8 +34,17 @@ from panelcast.sources.storage import cut_lineage, run_dir, shared_dir
 
 
 def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The season panel built from the raw stint rows of ``data_dir``."""
-    return pn.season_panel(src.read_pitching_seasons(spark, data_dir))
+    """The season panel built from the raw stint rows of ``data_dir``, stored once.
+
+    Most jobs read the panel in several branches (targets, cohorts, labels).
+    Building it once, writing it to a fresh folder under the shared folder and
+    reading that back means the raw rows are scanned and shuffled once per job,
+    not once per branch; the stored copy also gives true sizes to the plans
+    built on it, and a lost executor re-reads it instead of rebuilding it.
+    """
+    table = run_dir(spark, "panel")
+    pn.season_panel(src.read_pitching_seasons(spark, data_dir)).write.parquet(table)
+    return spark.read.parquet(table).select(*pn.PANEL_COLUMNS)
 
 
 def load_clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +60,8 @@ def normalize_season_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_panel(spark: SparkSession, data_dir: str, out_table: str | None = None) -> DataFrame:
     """Build the panel, store it as a table partitioned by season, and read it back."""
     table = out_table or run_dir(spark, "season_panel")
-    load_panel(spark, data_dir).write.mode("overwrite").partitionBy("season").parquet(table)
+    (pn.season_panel(src.read_pitching_seasons(spark, data_dir))
+     .write.mode("overwrite").partitionBy("season").parquet(table))
     return spark.read.parquet(table).select(*pn.PANEL_COLUMNS)
 
 
