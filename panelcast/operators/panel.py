@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import (
@@ -68,7 +68,7 @@ def _latest_deliveries(rows: DataFrame) -> DataFrame:
         *[F.col(c).alias(f"_latest_{c}") for c in STINT_KEY], "_latest_at")
 
 
-def _stint_matches(latest: DataFrame) -> F.Column:
+def _stint_matches(latest: DataFrame) -> Column:
     """Join condition of a row and its stint's latest delivery (NULL keys match NULL)."""
     return functools.reduce(lambda a, b: a & b,
                             [F.col(c).eqNullSafe(latest[f"_latest_{c}"]) for c in STINT_KEY])
@@ -79,7 +79,7 @@ def counted_rows(raw: DataFrame, keep_all_columns: bool = False) -> DataFrame:
 
     Repeats are removed on a whole-row fingerprint plus the columns the panel
     uses, so the shuffle carries those columns only (all of them with
-    ``keep_all_columns``).  The result is hash-partitioned by ``player_id``.
+    ``keep_all_columns``).
     """
     cols = list(raw.columns) if keep_all_columns else list(PANEL_INPUTS)
     rows = raw.select(*cols, row_fingerprint(raw).alias("_row")).distinct().drop("_row")

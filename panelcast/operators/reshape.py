@@ -2,8 +2,9 @@
 columns, feature vectors, feature extremes and min-max scaling.
 
 All per-pitcher layouts are one ``groupBy("player_id")`` with conditional
-aggregates.  The panel is already hash-partitioned by ``player_id``, so they add
-no shuffle, and a group is one career (bounded by the number of seasons).
+aggregates over the panel, one row per pitcher and season: the shuffle carries
+panel rows, not raw rows, and a group is one career (bounded by the number of
+seasons).
 """
 
 from __future__ import annotations

@@ -1,9 +1,9 @@
 """Per-pitcher time-line columns of the season panel: labels, ratios, tenure, role.
 
-The panel holds one row per ``(player_id, season)`` and is hash-partitioned by
-``player_id`` (see ``operators.panel``), so the per-pitcher windows below add
-no shuffle.  A window partition holds one pitcher's career, at most one row
-per season, which bounds it by the number of seasons.
+The panel holds one row per ``(player_id, season)``.  The per-pitcher windows
+below shuffle it once by ``player_id`` (panel rows, not raw rows), and windows
+on the same key share that shuffle.  A window partition holds one pitcher's
+career, at most one row per season, which bounds it by the number of seasons.
 
 "Next season" always means ``season + 1``: a row two seasons later never
 serves, so a gap year leaves the label NULL.
