@@ -169,3 +169,36 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     for i in range(k):
         out = out * _R + hashes[i:n - k + 1 + i]
     return mix(out)
+
+
+class Remembered:
+    """Rows of numbers by 64-bit hash, in sorted arrays, computed once per worker.
+
+    Beyond ``limit`` entries it starts anew; that costs time and changes no result.
+    """
+
+    def __init__(self, width: int, limit: int = 1_500_000) -> None:
+        self.width, self.limit = width, limit
+        self.keys, self.rows = np.zeros(0, np.uint64), np.zeros((0, width))
+
+    def get(self, keys: np.ndarray, compute) -> np.ndarray:
+        """Rows for sorted distinct ``keys``; ``compute(new)`` gives those of the flagged ones."""
+        if len(self.keys) + len(keys) > self.limit:
+            self.__init__(self.width, self.limit)
+        at = np.searchsorted(self.keys, keys)
+        new = np.ones(len(keys), bool)
+        inside = at < len(self.keys)
+        new[inside] = self.keys[at[inside]] != keys[inside]
+        if new.any():
+            rows = compute(new)
+            where = at[new]
+            self.keys = np.insert(self.keys, where, keys[new])
+            self.rows = np.insert(self.rows, where, rows, axis=0)
+            at = np.searchsorted(self.keys, keys)
+        return self.rows[at]
+
+
+def word_strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[str]:
+    """The words at the given byte spans."""
+    raw = memoryview(data)
+    return [str(raw[a:b], "utf-8", "replace") for a, b in zip(starts.tolist(), ends.tolist())]
