@@ -13,6 +13,8 @@ each set lists only those.  The join rests on two relations:
 
 Equal sets are one node throughout.  Sets are known by 64-bit hashes, and candidates are
 compared exactly on shingles made again from the texts, so the sets are never shuffled.
+Before that, the counts of each set's elements in 64 bins rule most candidates out: two
+sets differ at least by as much as their counts do.
 
 Defined results: null and empty texts have an empty set and link with nothing; fewer words
 than a shingle are one shingle; repeated rows have equal sets; rows without a doc_id take
@@ -34,7 +36,7 @@ from panelcast.sources.storage import cut_lineage
 
 #: How many frequent shingles are moved back in the order; this changes speed, never results.
 FREQUENT = 200_000
-SMALL, BLOCK = 6, 256
+SMALL, BLOCK, BINS = 6, 256, 64
 _I, _U = np.int64, np.uint64
 ENTRY = pa.schema([("element", pa.int64()), ("a", pa.int64()), ("b", pa.int64()), ("size", pa.int32()), ("place", pa.int32())])
 ENTRY_DDL = "element long, a long, b long, size int, place int"
@@ -52,6 +54,11 @@ def set_name(s: np.ndarray) -> int:
     return int(mix(whole + _U(len(s)))[0].view(_I)) if len(s) else 0
 
 
+def bins(s: np.ndarray) -> np.ndarray:
+    """How many elements of a set fall in each of 64 bins, as far as 16 bits count."""
+    return np.minimum(np.bincount((s >> _U(20) & _U(BINS - 1)).astype(_I), minlength=BINS), 32767).astype(np.int16)
+
+
 class Ratio:
     """A similarity threshold as a fraction, so that comparisons are exact."""
 
@@ -81,9 +88,11 @@ def summaries(docs: DataFrame, size: int) -> DataFrame:
                 pa.concat_arrays([batch.column("doc_id").cast(pa.int64()), pa.nulls(k, pa.int64())]),
                 pa.concat_arrays([pa.array([set_name(s) for s in sets], pa.int64()), pa.array(keys[often].view(_I))]),
                 pa.array(np.concatenate([[len(s) for s in sets], seen[often]]).astype(_I)),
-                pa.array(np.arange(n + k) >= n)], names=["doc_id", "name", "n", "is_shingle"])
+                pa.array(np.arange(n + k) >= n),
+                pa.array([bins(s) for s in sets] + [None] * k, pa.list_(pa.int16()))],
+                names=["doc_id", "name", "n", "is_shingle", "bins"])
 
-    return docs.mapInArrow(summarise, "doc_id long, name long, n long, is_shingle boolean")
+    return docs.mapInArrow(summarise, "doc_id long, name long, n long, is_shingle boolean, bins array<short>")
 
 
 def first_elements(docs: DataFrame, size: int, ratio: Ratio, late: np.ndarray, rank: np.ndarray) -> DataFrame:
@@ -184,7 +193,7 @@ def compare_rest(ratio: Ratio):
         if c is None:
             return
         order = np.lexsort((c["a"], c["size"], c["element"]))
-        e, a, b, n, p, g, d = (c[k][order] for k in ("element", "a", "b", "size", "place", "group", "apart"))
+        e, a, b, n, p, g, lo, hi = (c[k][order] for k in ("element", "a", "b", "size", "place", "group", "lo", "hi"))
         n, p = n.astype(_I), p.astype(_I)
         starts = np.flatnonzero(np.append(True, e[1:] != e[:-1]))
         for s, t in zip(starts, np.append(starts[1:], len(e))):
@@ -202,7 +211,8 @@ def compare_rest(ratio: Ratio):
                     need = ratio.common(x, y)
                     open_ = (np.minimum(x - p[I][:, None], y - p[J][None, :]) >= need) & (g[I][:, None] != g[J][None, :])
                     # Sets differ at least by as much as their distances to one leader do.
-                    open_ &= (b[I][:, None] != b[J][None, :]) | (np.abs(d[I][:, None] - d[J][None, :]) <= x + y - 2 * need)
+                    differ = np.maximum(lo[I][:, None] - hi[J][None, :], lo[J][None, :] - hi[I][:, None])
+                    open_ &= (b[I][:, None] != b[J][None, :]) | (differ <= x + y - 2 * need)
                     u, v = np.nonzero(open_)
                     if len(u):
                         u, v = a[I][u], a[J][v]
@@ -251,33 +261,43 @@ def overlap_groups(docs: DataFrame, size: int = 5, over: int = 80, under: int =
     late, rank = late[order], np.argsort(np.argsort(-order))  # rarer ones first
 
     members = summary.where("not is_shingle")
-    sets = cut_lineage(members.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("id")).where("id is not null"))
+    sets = cut_lineage(members.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("bins").alias("bins"))
+                       .where("id is not null"))
     lists = cut_lineage(first_elements(docs, size, ratio, late, rank).repartition(parts, "element")
                         .mapInArrow(compare_lists(ratio), ENTRY_DDL))
 
     def as_documents(pairs: DataFrame) -> DataFrame:
+        """One document for each set of a pair, the least number of elements in which the
+        sets differ, and whether they may still link."""
         named = pairs.distinct()
         for c in ("a", "b"):
-            named = named.join(sets.select(F.col("name").alias("of"), F.col("id").alias(f"{c}_id")), F.col(c) == F.col("of")).drop("of")
-        return named.select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
+            named = named.join(sets.select(F.col("name").alias("of"), *(F.col(x).alias(f"{c}_{x}") for x in ("id", "n", "bins"))),
+                               F.col(c) == F.col("of")).drop("of")
+        differ = F.aggregate(F.zip_with("a_bins", "b_bins", lambda x, y: F.abs(x.cast("int") - y.cast("int"))), F.lit(0), lambda s, x: s + x)
+        named = named.select(F.col("a_id").alias("a"), F.col("b_id").alias("b"), (F.col("a_n") + F.col("b_n")).alias("n"), differ.alias("least"))
+        return named.select("a", "b", "least", F.expr(f"least * {over + under} <= n * {under - over}").alias("may"))
 
     texts = docs.where("doc_id is not null")
-    led = cut_lineage(common_sizes(as_documents(lists.where("a != b").select("a", "b")), texts, size, ratio))
+    candidates = cut_lineage(as_documents(lists.where("a != b").select("a", "b")))
+    led = cut_lineage(common_sizes(candidates.where("may").select("a", "b"), texts, size, ratio))
     groups = components(led.where("linked"))
 
     long = lists.where("element is not null")
     if not long.isEmpty():
         named = cut_lineage(sets.join(groups, F.col("id") == F.col("node"), "left")
                             .select("name", "id", F.coalesce("component", "id").alias("group")))
-        far = led.select("a", "b", "apart").distinct()
+        far = (candidates.select("a", "b", "least").unionAll(led.select("a", "b", "apart"))
+               .groupBy(F.col("a").alias("x"), F.col("b").alias("y")).agg(F.max("least").alias("lo"))
+               .join(led.select("a", "b", F.col("apart").alias("hi")).distinct(), (F.col("a") == F.col("x")) & (F.col("b") == F.col("y")), "left").drop("a", "b"))
         lead = named.select(F.col("name").alias("lead"), F.col("id").alias("lead_id"))
+        own = F.col("a") == F.col("b")
         apart = (long.select("a", "b").distinct().join(named, F.col("a") == F.col("name")).join(lead, F.col("b") == F.col("lead"))
-                 .join(far.select(F.col("a").alias("x"), F.col("b").alias("y"), "apart"),
-                       (F.col("id") == F.col("x")) & (F.col("lead_id") == F.col("y")), "left")
-                 .select(F.col("a").alias("m"), F.col("b").alias("l"), "group", F.coalesce("apart", F.lit(0)).alias("apart")))
+                 .join(far, (F.col("id") == F.col("x")) & (F.col("lead_id") == F.col("y")), "left")
+                 .select(F.col("a").alias("m"), F.col("b").alias("l"), "group", F.coalesce("lo", F.lit(0)).alias("lo"),
+                         F.when(own, 0).otherwise(F.coalesce("hi", F.lit(1 << 40))).alias("hi")))
         rest = (long.join(cut_lineage(apart), (F.col("a") == F.col("m")) & (F.col("b") == F.col("l"))).drop("m", "l")
                 .repartition(parts, "element").mapInArrow(compare_rest(ratio), "a long, b long"))
-        more = common_sizes(as_documents(rest), texts, size, ratio)
+        more = common_sizes(cut_lineage(as_documents(rest).where("may").select("a", "b")), texts, size, ratio)
         groups = components(cut_lineage(led.unionAll(more).where("linked")))
 
     named = cut_lineage(sets.join(groups, F.col("id") == F.col("node"), "left")
