@@ -168,44 +168,69 @@ def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE, most: int =
     return sample.groupBy("lang").applyInPandas(_fit_language, MODEL).orderBy("lang").collect()
 
 
-def identify(docs: DataFrame, models: list, strict: float = 8.0) -> DataFrame:
-    """``doc_id, lang_pred, score, bits, rejected`` for each row of ``docs`` (doc_id, text).
+def _judge(models: list, strict: float):
+    """A function from a batch with a text column to its languages, scores, bits and rejections.
 
-    ``score`` is the share of the best language among all, from the differences in
-    cross-entropy over at most 50 characters; ``strict`` is how many calibrated standard
-    deviations above its language's usual cross-entropy a text may lie.
+    ``strict`` is how many calibrated standard deviations above its language's usual
+    cross-entropy a text may lie.
     """
     fitted = [(r["hashes"], r["own"], r["rest"], r["floor"]) for r in models]
     names = np.array([r["lang"] for r in models], object)
     usual, spread, noise = (np.array([r[k] for r in models], float) for k in ("usual", "spread", "noise"))
     key = uuid.uuid4().hex
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        if not len(names):
+            n = batch.num_rows
+            return np.full(n, UNKNOWN, object), np.zeros(n), np.zeros(n), np.ones(n, bool)
         own, known = _worker_models(key, fitted)
+        data, offsets = utf8(batch.column("text"))
+        hashes, starts, ends = word_spans(data, offsets)
+        keys, first, where = np.unique(hashes, return_index=True, return_inverse=True)
+        rows = known.get(keys, lambda new: score_words(own, word_strings(data, starts[first[new]], ends[first[new]])))
+        total = np.zeros((len(hashes) + 1, len(own) + 2))
+        np.cumsum(rows[where], axis=0, out=total[1:])
+        sums = np.diff(total[np.searchsorted(starts, offsets)], axis=0)
+        size, read = np.maximum(sums[:, -2], 1), sums[:, -1] > 0
+        rate = sums[:, :-2] / size[:, None]
+        best = np.argmin(rate, axis=1)
+        least = rate[np.arange(len(rate)), best]
+        share = 1 / np.exp2((least[:, None] - rate) * np.minimum(size, 50)[:, None]).sum(axis=1)
+        far = least > usual[best] + strict * np.sqrt(spread[best] ** 2 + noise[best] ** 2 / size)
+        return np.where(read, names[best], UNKNOWN), np.where(read, share, 0.0), np.where(read, least, 0.0), ~read | far
+
+    return judge
+
+
+def identify(docs: DataFrame, models: list, strict: float = 8.0) -> DataFrame:
+    """``doc_id, lang_pred, score, bits, rejected`` for each row of ``docs`` (doc_id, text).
+
+    ``score`` is the share of the best language among all, from the differences in
+    cross-entropy over at most 50 characters; ``bits`` is the cross-entropy itself.
+    """
+    judge = _judge(models, strict)
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
-            data, offsets = utf8(batch.column("text"))
-            hashes, starts, ends = word_spans(data, offsets)
-            keys, first, where = np.unique(hashes, return_index=True, return_inverse=True)
-            rows = known.get(keys, lambda new: score_words(own, word_strings(data, starts[first[new]], ends[first[new]])))
-            total = np.zeros((len(hashes) + 1, len(own) + 2))
-            np.cumsum(rows[where], axis=0, out=total[1:])
-            sums = np.diff(total[np.searchsorted(starts, offsets)], axis=0)
-            size, letters = sums[:, -2], sums[:, -1]
-            rate = sums[:, :-2] / np.maximum(size, 1)[:, None]
-            read = (letters > 0) & (len(own) > 0)
-            best = np.argmin(rate, axis=1) if len(own) else np.zeros(len(rate), int)
-            least = rate[np.arange(len(rate)), best] if len(own) else np.zeros(len(rate))
-            share = 1 / np.maximum(np.exp2(-(rate - least[:, None]) * np.minimum(size, 50)[:, None]).sum(axis=1), 1) if len(own) else least
-            far = least > usual[best] + strict * np.sqrt(spread[best] ** 2 + noise[best] ** 2 / np.maximum(size, 1)) if len(own) else ~read
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.where(read, names[best], UNKNOWN) if len(own) else [UNKNOWN] * len(rate), pa.string()),
-                 pa.array(np.where(read, share, 0.0)), pa.array(np.where(read, least, 0.0)), pa.array(~read | far)],
-                names=["doc_id", "lang_pred", "score", "bits", "rejected"])
+            lang, score, bits, rejected = judge(batch)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lang, pa.string()), pa.array(score), pa.array(bits), pa.array(rejected)],
+                                             names=["doc_id", "lang_pred", "score", "bits", "rejected"])
 
     return (docs.selectExpr("cast(doc_id as long) doc_id", "coalesce(text, '') text")
             .mapInArrow(predict, "doc_id long, lang_pred string, score double, bits double, rejected boolean"))
 
 
+def recognised(docs: DataFrame, models: list, strict: float = 8.0) -> DataFrame:
+    """``docs``, all columns, without the texts that no language's model recognises."""
+    judge = _judge(models, strict)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
+            yield batch.filter(pa.array(~judge(batch)[3]))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 _loaded: dict[str, tuple[list[CharacterModel], Remembered]] = {}
 
 

@@ -306,6 +306,15 @@ def overlap_groups(docs: DataFrame, size: int = 5, over: int = 80, under: int =
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
 
 
+def one_of_each_group(docs: DataFrame, size: int = 5, over: int = 80, under: int = 100) -> DataFrame:
+    """``docs``, all columns, with only the smallest doc_id of each linked group.
+
+    Rows without a doc_id stay; rows that share a doc_id count as one document.
+    """
+    others = overlap_groups(docs, size, over, under).where("doc_id != component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti")
+
+
 def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents grouped by three-word shingles at a similarity of 90 in 100."""
     return overlap_groups(spark.read.parquet(f"{data_dir}/documents.parquet"), 3, 90, 100)
