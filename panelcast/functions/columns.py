@@ -64,15 +64,16 @@ def box_score_innings(col: str | Column) -> Column:
     read through a decimal so that ``19.2`` is not taken as ``19.1999…``.
     """
     d = _c(col).cast("decimal(20,4)")
-    whole = F.floor(d)
-    digit = F.floor(d * 10) - whole * 10
-    return (whole + digit / F.lit(3.0)).cast("double")
+    size = F.abs(d)
+    whole = F.floor(size)
+    digit = F.floor(size * 10) - whole * 10
+    return (F.signum(d) * (whole + digit / F.lit(3.0))).cast("double")
 
 
 def innings_digit(col: str | Column) -> Column:
     """First decimal digit of a box-score innings figure."""
     d = _c(col).cast("decimal(20,4)")
-    return (F.floor(d * 10) - F.floor(d) * 10).cast("int")
+    return (F.floor(F.abs(d) * 10) - F.floor(F.abs(d)) * 10).cast("int")
 
 
 def percent_share(col: str | Column) -> Column:
@@ -144,5 +145,7 @@ def row_fingerprint(df, cols=None) -> Column:
             parts.append(F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)))
         else:
             parts.append(F.col(c))
+    # A hash skips NULLs, so their places are hashed as well.
+    parts.append(F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in cols]))
     return F.struct(F.xxhash64(F.lit(1), *parts).alias("h1"),
                     F.xxhash64(F.lit(2), *parts).alias("h2"))
