@@ -1,11 +1,14 @@
 """Document likelihoods from a subword lattice and the words of the corpus.
 
 Every way to cut a word into pieces of a public vocabulary counts: a forward recursion in
-log space sums over all of them.  The pieces' weights are how often the vocabulary's own
-tokenizer uses them on a bounded sample of words.  What the corpus is known to contain
-comes first: a word seen c times in training has the discounted share (c - d) / N, and
+log space sums over all of them.  The pieces' weights begin with the vocabulary's order and
+are fitted by expectation-maximisation on a bounded sample of words.  What the corpus is
+known to contain comes first: a word seen c times in training has the discounted share (c - d) / N, and
 the mass this leaves is spread over all possible words by the lattice.
 
+Texts of different kinds, such as languages, have weights and counts of their own.  A
+document's probability is the sum over the kinds, each weighted by its share of training.
+
 Frequent words are known to every task; the others meet their counts in a join, so the
 counts may grow with the corpus.
 
@@ -19,11 +22,11 @@ from __future__ import annotations
 import math
 import os
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +35,11 @@ from panelcast.llm.language import is_held_out
 from panelcast.llm.words import Remembered, mix, slices, utf8, word_spans, word_strings
 from panelcast.sources.storage import cut_lineage
 
-FREQUENT, SAMPLE, LONGEST = 200_000, 3000, 12
+FREQUENT, SAMPLE, LONGEST, AT_ONCE = 200_000, 3000, 12, 20_000
+#: How many kinds of text have a class of their own.
+CLASSES = 7
+#: Rounds of fitting the pieces' weights, and how much the vocabulary's own order counts in them.
+ROUNDS, PRIOR = 6, 0.05
 _U, _R = np.uint64, np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -44,43 +51,55 @@ def _runs(codes: np.ndarray):
         yield mix(h)
 
 
+def _log_sum(terms: list[np.ndarray]) -> np.ndarray:
+    """Logarithm of the sum of the terms' exponentials; the first terms are finite."""
+    every = np.stack(terms)
+    top = every.max(axis=0)
+    return top + np.log(np.exp(every - top).sum(axis=0))
+
+
 class Lattice:
-    """Log probabilities of words as sums over all their segmentations.
+    """Log probabilities of words as sums over all their segmentations, for one or more classes.
 
-    A word's first piece and its later pieces have a distribution each; after every piece
-    the word ends with probability ``stop``.  Characters the vocabulary lacks share ``rare``.
+    In each class a word's first piece and its later pieces have a distribution each; after
+    every piece the word ends with probability ``stop``.  Characters the vocabulary lacks
+    share ``rare``.  ``counts`` has a row for each piece and a column for each class.
     """
 
-    def __init__(self, pieces: list[str], counts: list[float], stop: float, rare: float = 1e-4) -> None:
-        self.stop, self.tables = stop, []
-        self.floor = math.log(rare / 0x110000)
+    def __init__(self, pieces: list[str], counts: np.ndarray, stop: np.ndarray | float, rare: float = 1e-4) -> None:
+        counts = np.asarray(counts, float).reshape(len(pieces), -1)
+        self.pieces, self.classes, self.tables = len(pieces), counts.shape[1], []
+        self.stop = np.broadcast_to(np.log(stop), self.classes)
+        self.go = np.log1p(-np.exp(self.stop))
+        self.floor, self.bare, self.bare_id = math.log(rare / 0x110000), np.full(self.classes, math.log(rare)), -1
         for first in (True, False):
-            own = {}
-            for p, n in zip(pieces, counts):
-                if p.startswith("▁") == first and "▁" not in p[1:] and len(p) - first <= LONGEST:
-                    own[p[first:]] = n
-            total = sum(own.values()) or 1.0
-            rows = {}
-            for p, n in own.items():
-                h = _U(0)
-                with np.errstate(over="ignore"):
+            own = {p[first:]: i for i, p in enumerate(pieces) if p.startswith("▁") == first and "▁" not in p[1:] and len(p) - first <= LONGEST}
+            weights = np.log(counts) - np.log(counts[list(own.values())].sum(axis=0))
+            if first and "" in own:
+                self.bare_id = own.pop("")
+                self.bare = weights[self.bare_id]
+            keys = np.zeros(len(own), _U)
+            with np.errstate(over="ignore"):
+                for k, p in enumerate(own):
                     for c in p:
-                        h = h * _R + _U(ord(c)) + _U(1)
-                rows[int(mix(np.array([h]))[0])] = math.log(n / total * (1 - rare))
-            if first:
-                self.bare = math.log(own.get("", rare) / total)
-            keys = np.array(sorted(rows), _U)
-            self.tables.append((keys, np.array([rows[int(k)] for k in keys])))
-
-    def _weights(self, table: int, h: np.ndarray, missing: float) -> np.ndarray:
-        keys, values = self.tables[table]
-        if not len(keys):
-            return np.full(len(h), missing)
-        at = np.minimum(np.searchsorted(keys, h), len(keys) - 1)
-        return np.where(keys[at] == h, values[at], missing)
-
-    def score(self, words: list[str]) -> np.ndarray:
-        """log10 of each word's probability."""
+                        keys[k] = keys[k] * _R + _U(ord(c)) + _U(1)
+            keys, ids = mix(keys), np.array(list(own.values()), np.int64)
+            order = np.argsort(keys)
+            # The last two rows stand for runs that are no piece, of several characters and of one.
+            none = np.tile([[-np.inf], [self.floor]], self.classes)
+            self.tables.append((keys[order], np.concatenate([weights[ids[order]] + math.log(1 - rare), none]), np.append(ids[order], [-1, -1])))
+
+    def _find(self, table: int, h: np.ndarray, length: int) -> np.ndarray:
+        """The table's rows for runs of characters with these hashes."""
+        keys = self.tables[table][0]
+        at = np.searchsorted(keys, h).astype(np.int32)
+        inside = at < len(keys)
+        inside[inside] = keys[at[inside]] == h[inside]
+        return np.where(inside, at, np.int32(len(keys) + (length == 1)))
+
+    def _forward(self, words: list[str], which: slice):
+        """The words from the longest on, what their pieces weigh, and the log weight of every
+        prefix: item t holds those of t characters, for the words that have as many."""
         size = np.fromiter(map(len, words), np.int64, len(words))
         order = np.argsort(-size, kind="stable")
         codes = np.frombuffer("".join(words).encode("utf-32-le", "replace"), np.uint32).astype(_U)
@@ -88,88 +107,158 @@ class Lattice:
         size = size[order]
         later, opening = [], []
         for k, h in enumerate(_runs(codes)):
-            later.append(self._weights(1, h, self.floor if k == 0 else -np.inf))
-            fits = size > k
-            opening.append(self._weights(0, h[begin[fits]], self.floor if k == 0 else -np.inf))
-        go = math.log1p(-self.stop)
-        forward = [np.full(len(words), self.bare + go)]
-        out = np.full(len(words), self.bare)
+            later.append(self._find(1, h, k + 1))
+            opening.append(self._find(0, h[begin[size > k]], k + 1))
+        first, other = (table[1][:, which] for table in self.tables)
+        prefix = [np.tile(self.bare[which], (len(words), 1))]
         for t in range(1, int(size.max(initial=0)) + 1):
             n = int(np.searchsorted(-size, -t, side="right"))
-            total = opening[t - 1][:n] if t <= LONGEST else np.full(n, -np.inf)
-            for k in range(1, min(t, LONGEST) + 1):
-                total = np.logaddexp(total, forward[-k][:n] + later[k - 1][begin[:n] + t - k])
-            out[:n] = total
-            forward = [*forward[-LONGEST + 1:], total + go]
-        result = np.empty(len(words))
-        result[order] = (out + math.log(self.stop)) / math.log(10)
-        return result
-
-
-def fit_lattice(docs: DataFrame, vocabulary: str, sample: int = SAMPLE) -> Lattice:
-    """Count the vocabulary's pieces over the distinct words of about ``sample`` documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from sentencepiece import SentencePieceProcessor
+            terms = [prefix[t - k][:n] + other[later[k - 1][begin[:n] + t - k]] + self.go[which] for k in range(1, min(t, LONGEST) + 1)]
+            prefix.append(_log_sum(terms + [first[opening[t - 1]]] if t <= LONGEST else terms))
+        whole = np.empty_like(prefix[0])
+        for own in prefix:
+            whole[:len(own)] = own
+        return order, size, begin, later, opening, prefix, whole + self.stop[which]
 
-        cutter, seen, words = SentencePieceProcessor(model_file=vocabulary), Counter(), 0
-        for batch in (b for whole in batches for b in slices(whole, "text")):
-            own = list({w for t in batch.column("text").to_pylist() for w in t.encode().lower().decode().split()})
-            words += len(own)
-            seen.update(i for ids in cutter.encode(own, num_threads=1) for i in ids)
-        yield pa.RecordBatch.from_arrays([pa.array([-1, *seen], pa.int64()), pa.array([words, *seen.values()], pa.int64())], names=["piece", "n"])
+    def score(self, words: list[str]) -> np.ndarray:
+        """log10 of each word's probability in each class."""
+        result = np.empty((len(words), self.classes))
+        for a in range(0, len(words), AT_ONCE):
+            order, *_, whole = self._forward(words[a:a + AT_ONCE], slice(None))
+            result[a + order] = whole / math.log(10)
+        return result
 
+    def expected_uses(self, words: list[str], k: int = 0) -> tuple[np.ndarray, float]:
+        """How often class k is expected to use each piece in the words, over all segmentations,
+        and the number of all pieces."""
+        _, size, begin, later, opening, prefix, whole = self._forward(words, slice(k, k + 1))
+        uses, every, stop, go = np.zeros(self.pieces), float(len(words)), self.stop[k], self.go[k]
+        (_, first, first_ids), (_, other, other_ids) = self.tables
+        prefix, whole = [p[:, 0] for p in prefix], whole[:, 0]
+        rest = [np.where(size[:len(p)] == t, stop, -np.inf) for t, p in enumerate(prefix)]
+        for t in range(len(prefix) - 1, -1, -1):
+            steps = []
+            for length in range(1, min(LONGEST, len(prefix) - 1 - t) + 1):
+                n = len(prefix[t + length])
+                at = later[length - 1][begin[:n] + t]
+                step = other[at, k] + go + rest[t + length]
+                rest[t][:n] = np.logaddexp(rest[t][:n], step)
+                steps.append((other_ids[at], np.exp(prefix[t][:n] + step - whole[:n])))
+            every += sum(w.sum() for _, w in steps)
+            if 0 < t <= LONGEST:
+                at = opening[t - 1]
+                steps.append((first_ids[at], np.exp(first[at, k] + rest[t] - whole[:len(at)])))
+            for ids, w in steps:
+                uses += np.bincount(ids[ids >= 0], w[ids >= 0], self.pieces)
+        if self.bare_id >= 0:
+            uses[self.bare_id] += np.exp(prefix[0] + rest[0] - whole).sum()
+        return uses, every
+
+
+def fit_lattice(docs: DataFrame, classes: int, vocabulary: str, sample: int = SAMPLE, rounds: int = ROUNDS) -> Lattice:
+    """Fit the vocabulary's pieces to the distinct words of about ``sample`` rows of ``docs`` (doc_id, text, class).
+
+    The vocabulary's own order gives the first weights; each round of expectation-maximisation
+    replaces them by how often the pieces are expected over all segmentations.
+    """
     from sentencepiece import SentencePieceProcessor
 
     known = SentencePieceProcessor(model_file=vocabulary)
+    ids = [i for i in range(known.get_piece_size()) if not (known.is_control(i) or known.is_unknown(i) or known.is_byte(i))]
+    pieces, prior = [known.id_to_piece(i) for i in ids], np.array([[100 / (100 + i)] * classes for i in ids])
     share = min(1.0, sample / max(docs.count(), 1))
     part = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 20)) < int(share * (1 << 20)))
-    seen = {r["piece"]: r["n"] for r in part.select("text").mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n")).collect()}
-    words = seen.pop(-1, 0)
-    ids = [i for i in range(known.get_piece_size()) if not (known.is_control(i) or known.is_unknown(i) or known.is_byte(i))]
-    # Each piece counts a little, the more the earlier the vocabulary has it.
-    return Lattice([known.id_to_piece(i) for i in ids], [seen.get(i, 0) + 100 / (100 + i) for i in ids],
-                   (words + 1) / (sum(seen.values()) + 3))
-
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word, c``: how often each word occurs in ``docs``, by its hash."""
+    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for k, column in _by_class(batches):
+            data, offsets = utf8(column)
+            hashes, starts, ends = word_spans(data, offsets)
+            _, first = np.unique(hashes, return_index=True)
+            own = [w.encode().lower().decode() for w in word_strings(data, starts[first], ends[first])]
+            yield pa.RecordBatch.from_arrays([pa.array(own, pa.string()), pa.array([k] * len(own), pa.int32())], names=["text", "class"])
+
+    spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    words = cut_lineage(part.select("text", "class").mapInArrow(distinct_words, "text string, class int")
+                        .repartition(spread, "text", "class").distinct())
+    lattice = Lattice(pieces, prior, 0.3)
+    for _ in range(rounds):
+        def count(batches: Iterator[pa.RecordBatch], lattice=lattice) -> Iterator[pa.RecordBatch]:
+            for k, column in _by_class(batches, 1 << 18):
+                uses, every = lattice.expected_uses(column.to_pylist(), k)
+                used = np.flatnonzero(uses)
+                yield pa.RecordBatch.from_arrays([pa.array([k] * (len(used) + 2), pa.int32()), pa.array(np.append(used, [-1, -2])),
+                                                  pa.array(np.append(uses[used], [every, len(column)]))], names=["class", "piece", "n"])
+
+        uses, ends = prior * PRIOR, np.tile([[3.0], [1.0]], classes)
+        # At most one row for each class and piece of the vocabulary.
+        for k, piece, n in words.mapInArrow(count, "class int, piece long, n double").groupBy("class", "piece").agg(F.sum("n")).collect():
+            (uses if piece >= 0 else ends)[piece if piece >= 0 else -1 - piece, k] += n
+        lattice = Lattice(pieces, uses, ends[1] / ends[0])
+    return lattice
+
+
+def _by_class(batches: Iterator[pa.RecordBatch], size: int = 16 << 20) -> Iterator[tuple[int, pa.Array]]:
+    """The texts of each class, a bounded part at a time."""
+    for batch in (b for whole in batches for b in slices(whole, "text", size)):
+        for k in batch.column("class").unique().to_pylist():
+            yield k, batch.filter(pc.equal(batch.column("class"), k)).column("text")
+
+
+def word_counts(docs: DataFrame, classes: int) -> DataFrame:
+    """``word, c0, c1, ...``: how often each word, by its hash, occurs in each class of ``docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b for whole in batches for b in slices(whole, "text", 16 << 20)):
-            keys, n = np.unique(word_spans(*utf8(batch.column("text")))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], names=["word", "c"])
+        for k, column in _by_class(batches):
+            keys, n = np.unique(word_spans(*utf8(column))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array([k] * len(n), pa.int32()), pa.array(n.astype(np.int64))],
+                                             names=["word", "class", "c"])
 
-    return docs.select("text").mapInArrow(count, "word long, c long").groupBy("word").agg(F.sum("c").alias("c"))
+    return (docs.select("text", "class").mapInArrow(count, "word long, class int, c long").groupBy("word")
+            .agg(*(F.sum(F.when(F.col("class") == k, F.col("c")).otherwise(0)).alias(f"c{k}") for k in range(classes))))
 
 
 _lattices: dict[str, tuple[Lattice, Remembered]] = {}
 
 
-def score_documents(docs: DataFrame, training: Column, vocabulary: str) -> DataFrame:
+def score_documents(docs: DataFrame, training: Column, vocabulary: str, kind: Column | None = None) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text), learning from those where ``training`` holds.
 
+    ``kind`` names what sort of text a training document is, such as its language.  The most
+    frequent kinds get a class of their own and all others share one; a document's probability
+    is its sum over the classes, so that nothing but its text decides.
+
     ``base_score`` is the add-one word model's log10 probability, ``score`` this model's.
     """
-    docs = docs.withColumn("learn", training).selectExpr("cast(doc_id as long) doc_id", "coalesce(text, '') text", "learn")
+    docs = (docs.withColumns({"learn": training, "kind": (F.lit(None) if kind is None else kind).cast("string")})
+            .selectExpr("cast(doc_id as long) doc_id", "coalesce(text, '') text", "learn", "kind"))
     learn = docs.where("learn")
-    lattice, key = fit_lattice(learn, vocabulary), uuid.uuid4().hex
-    counts = cut_lineage(word_counts(learn))
-    total = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*"), F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2)).first()
-    ends = learn.count()
-    n, v = total[0] + ends, total[1] + (ends > 0)
-    discount = min(0.95, max(0.1, total[2] / max(total[2] + 2 * total[3], 1)))
-    unseen = (discount * total[1] / n) if n else 1.0
+    names = [r["kind"] for r in learn.where("kind is not null").groupBy("kind").count().orderBy(F.desc("count"), "kind").limit(CLASSES).collect()]
+    number = F.coalesce(*(F.when(F.col("kind") == x, k) for k, x in enumerate(names)), F.lit(len(names)))
+    learn, m = learn.withColumn("class", number), len(names) + 1
+    texts = dict(learn.groupBy("class").count().collect())
+    ends = np.array([texts.get(k, 0) for k in range(m)], float)
+    lattice, key = fit_lattice(learn, m, vocabulary), uuid.uuid4().hex
+    per_class = [f"c{k}" for k in range(m)]
+    counts = cut_lineage(word_counts(learn, m).withColumn("c", sum(map(F.col, per_class), F.lit(0))))
+    total = counts.agg(F.count("*"), *(x for c in per_class for x in (F.coalesce(F.sum(c), F.lit(0)), F.count_if(F.col(c) > 0),
+                                                                     F.count_if(F.col(c) == 1), F.count_if(F.col(c) == 2)))).first()
+    seen, types, once, twice = np.array(total[1:], float).reshape(m, 4).T
+    size = seen + ends
+    n, v = int(size.sum()), total[0] + int(ends.sum() > 0)
+    discount = np.clip(once / np.maximum(once + 2 * twice, 1), 0.1, 0.95)
+    unseen = np.where(size > 0, discount * types / np.maximum(size, 1), 1.0)
     often = counts.orderBy(F.desc("c"), "word").limit(FREQUENT).toArrow()
     keys = often["word"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    keys, seen = keys[order], often["c"].to_numpy()[order]
-    end_base, end_own = math.log10((ends + 1) / (n + v + 1)), math.log10(max(ends, 0.5) / max(n, 1))
+    keys, held = keys[order], np.stack([often[c].to_numpy() for c in ["c", *per_class]], axis=1)[order]
+    end_base = math.log10((ends.sum() + 1) / (n + v + 1))
+    end_own = np.log10(np.maximum(ends, 0.5) / np.maximum(size, 1))
+    size = np.maximum(size, 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if key not in _lattices:
             _lattices.clear()
-            _lattices[key] = (lattice, Remembered(1))
+            _lattices[key] = (lattice, Remembered(m))
         own, known = _lattices[key]
         row = TaskContext.get().partitionId() << 36
         for batch in (b for whole in batches for b in slices(whole, "text")):
@@ -177,45 +266,55 @@ def score_documents(docs: DataFrame, training: Column, vocabulary: str) -> DataF
             hashes, starts, ends_ = word_spans(data, offsets)
             words, first, where = np.unique(hashes, return_index=True, return_inverse=True)
             spread = known.get(words, lambda new: own.score(
-                [w.encode().lower().decode() for w in word_strings(data, starts[first[new]], ends_[first[new]])])[:, None])[:, 0]
+                [w.encode().lower().decode() for w in word_strings(data, starts[first[new]], ends_[first[new]])]))
             at = np.minimum(np.searchsorted(keys, words), max(len(keys) - 1, 0))
             hit = keys[at] == words if len(keys) else np.zeros(len(words), bool)
-            c = np.where(hit, seen[at], 0) if len(keys) else np.zeros(len(words))
-            base = np.log10((c + 1) / (n + v + 1))
-            best = np.log10(np.maximum(c - discount, 0) / max(n, 1) + unseen * 10.0 ** spread + 1e-300)
+            c = np.where(hit[:, None], held[at], 0) if len(keys) else np.zeros((len(words), m + 1))
+            base = np.log10((c[:, 0] + 1) / (n + v + 1))
+            best = np.log10(np.maximum(c[:, 1:] - discount, 0) / size + unseen * 10.0 ** spread + 1e-300)
             doc = np.repeat(np.arange(batch.num_rows), np.diff(np.searchsorted(starts, offsets)))
             common = hit[where]
-            m = batch.num_rows
-            add = lambda x: np.bincount(doc[common], x[where][common], m)
+            rows = batch.num_rows
+            add = lambda x: np.bincount(doc[common], x[where][common], rows)
             rare, times = np.unique(doc[~common] * len(words) + where[~common], return_counts=True)
             rare_doc, rare_word = rare // max(len(words), 1), rare % max(len(words), 1)
             k = len(rare)
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([np.arange(m), rare_doc]) + row), pa.concat_arrays([batch.column("doc_id"), pa.nulls(k, pa.int64())]),
-                pa.concat_arrays([pa.nulls(m, pa.int64()), pa.array(words[rare_word].view(np.int64))]),
-                pa.array(np.concatenate([np.bincount(doc[common], minlength=m) + 1, times]).astype(np.int64)),
+                pa.array(np.concatenate([np.arange(rows), rare_doc]) + row), pa.concat_arrays([batch.column("doc_id"), pa.nulls(k, pa.int64())]),
+                pa.concat_arrays([pa.nulls(rows, pa.int64()), pa.array(words[rare_word].view(np.int64))]),
+                pa.array(np.concatenate([np.bincount(doc[common], minlength=rows) + 1, times]).astype(np.int64)),
                 pa.array(np.concatenate([add(base) + end_base, np.zeros(k)])),
-                pa.array(np.concatenate([add(best) + end_own, spread[rare_word]]))],
-                names=["row", "doc_id", "word", "n", "base", "best"])
-            row += m
+                *(pa.array(np.concatenate([add(best[:, j]) + end_own[j], spread[rare_word, j].astype(np.float32)])) for j in range(m))],
+                names=["row", "doc_id", "word", "n", "base", *own_scores])
+            row += rows
 
-    parts = docs.select("doc_id", "text").mapInArrow(score, "row long, doc_id long, word long, n long, base double, best double")
+    own_scores = [f"s{k}" for k in range(m)]
+    parts = docs.select("doc_id", "text").mapInArrow(score, "row long, doc_id long, word long, n long, base double, " + ", ".join(f"{s} double" for s in own_scores))
     parts = cut_lineage(parts)
     c = F.coalesce("c", F.lit(0))
-    # Here ``best`` is still the lattice's share; a frequent word never comes this way.
-    rare = (parts.where("word is not null").join(counts.select(F.col("word").alias("of"), "c"), F.col("word") == F.col("of"), "left")
+
+    def with_count(k: int) -> Column:
+        """A rare word's score in class k; until here the row has the lattice's share."""
+        kept = F.greatest(F.coalesce(f"c{k}", F.lit(0)) - float(discount[k]), F.lit(0.0)) / float(size[k])
+        return (F.col("n") * F.log10(kept + float(unseen[k]) * F.pow(F.lit(10.0), f"s{k}") + 1e-300)).alias(f"s{k}")
+
+    rare = (parts.where("word is not null").join(counts.withColumnRenamed("word", "of"), F.col("word") == F.col("of"), "left")
             .select("row", F.lit(None).cast("long").alias("doc_id"), "n", F.when(c > 0, F.col("n")).otherwise(0).alias("known"),
-                    (F.col("n") * F.log10((c + 1) / F.lit(float(n + v + 1)))).alias("base"),
-                    (F.col("n") * F.log10(F.greatest(c - discount, F.lit(0.0)) / float(max(n, 1)) + unseen * F.pow(F.lit(10.0), "best") + 1e-300)).alias("best")))
-    rest = parts.where("word is null").select("row", "doc_id", "n", (F.col("n") - F.lit(0 if ends else 1)).alias("known"), "base", "best")
+                    (F.col("n") * F.log10((c + 1) / F.lit(float(n + v + 1)))).alias("base"), *map(with_count, range(m))))
+    rest = parts.where("word is null").select("row", "doc_id", "n", (F.col("n") - F.lit(0 if ends.sum() else 1)).alias("known"), "base", *own_scores)
+    share = np.log10(np.maximum(ends, 1e-9) / max(ends.sum(), 1e-9))
+    every = F.array(*(F.col(s) + float(x) for s, x in zip(own_scores, share)))
+    top = F.array_max("every")
     return (rest.unionAll(rare).groupBy("row")
             .agg(F.max("doc_id").alias("doc_id"), F.sum("n").alias("n_tokens"), F.sum("known").alias("n_known"),
-                 F.sum("base").alias("base_score"), F.sum("best").alias("score")).drop("row")
-            .withColumn("train_tokens", F.lit(n).cast("long")))
+                 F.sum("base").alias("base_score"), *(F.sum(s).alias(s) for s in own_scores)).withColumn("every", every)
+            .select("doc_id", "n_tokens", "n_known", "base_score",
+                    (top + F.log10(F.aggregate("every", F.lit(0.0), lambda x, y: x + F.pow(F.lit(10.0), y - top)))).alias("score"),
+                    F.lit(n).cast("long").alias("train_tokens")))
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents, learning from six sevenths of them."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     held = is_held_out(2, 7)
-    return score_documents(docs, ~held, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).withColumn("held_out", held)
+    return score_documents(docs, ~held, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), F.col("lang")).withColumn("held_out", held)

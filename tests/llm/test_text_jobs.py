@@ -154,7 +154,40 @@ def test_lattice_sums_over_all_segmentations():
             return 0.4 if not w else sum(0.6 * p * rest(w[len(k):]) for k, p in later.items() if w.startswith(k))
         return sum(p * rest(word[len(k):]) for k, p in first.items() if word.startswith(k))
 
-    assert 10 ** own.score(["ab", "a", "aab"]) == pytest.approx([total("ab"), total("a"), total("aab")], rel=1e-6)
+    assert 10 ** own.score(["ab", "a", "aab"])[:, 0] == pytest.approx([total("ab"), total("a"), total("aab")], rel=1e-6)
+
+
+def test_expected_pieces_over_all_segmentations():
+    own = likelihood.Lattice(["▁a", "▁ab", "▁", "a", "b", "ab"], [3, 1, 1, 2, 1, 1], stop=0.4, rare=1e-12)
+    # "ab" is ▁ab, ▁a b, ▁ ab or ▁ a b.
+    ways = {(1,): 1 / 5 * 0.4, (0, 4): 3 / 5 * 0.6 / 4 * 0.4, (2, 5): 1 / 5 * 0.6 / 4 * 0.4, (2, 3, 4): 1 / 5 * 0.6 * 2 / 4 * 0.6 / 4 * 0.4}
+    uses, every = own.expected_uses(["ab"])
+    total = sum(ways.values())
+    assert uses == pytest.approx([sum(w for p, w in ways.items() if i in p) / total for i in range(6)], abs=1e-6)
+    assert every == pytest.approx(sum(len(p) * w for p, w in ways.items()) / total)
+
+
+def test_likelihoods_of_two_kinds_of_text(spark, tokenizers):
+    from pyspark.sql import functions as F
+
+    rng = random.Random(9)
+    letters = {"xa": "aeioukmn", "xb": "bdghlrstaeo"}  # two made-up languages
+    rows = [(i, made_up(rng, 80, letters[k]), k, "extra") for i, k in enumerate(["xa", "xb"] * 40)] + [(80, None, None, None), (81, "", "xa", None)]
+    docs = spark.createDataFrame(rows, DOCS)
+    path = os.path.join(tokenizers, "piece_bpe_32k.model")
+    learn = F.col("doc_id") % 4 < 2
+    got = {r["doc_id"]: r for r in likelihood.score_documents(docs, learn, path, F.col("lang")).collect()}
+    tokens = [w for i, t, *_ in rows if i % 4 < 2 for w in [*(t or "").split(), None]]
+    n, v = len(tokens), len(set(tokens))
+    for i, t, *_ in rows:
+        own = [*(t or "").split(), None]
+        assert (got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == (len(own), sum(w in tokens for w in own), n)
+        assert got[i]["base_score"] == pytest.approx(sum(np.log10((tokens.count(w) + 1) / (n + v + 1)) for w in own))
+    plain = {r["doc_id"]: r["score"] for r in likelihood.score_documents(docs, learn, path).collect()}
+    new = [i for i in range(80) if i % 4 >= 2]
+    assert sum(got[i]["score"] for i in new) > sum(plain[i] for i in new)
+    assert all(r["score"] < 0 for r in likelihood.score_documents(docs, F.lit(False), path, F.col("lang")).collect())
+    assert likelihood.score_documents(docs.limit(0), learn, path).count() == 0
 
 
 def test_main_text_leaves_furniture_out():
