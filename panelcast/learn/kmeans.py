@@ -22,9 +22,9 @@ driver, once per step.
 Start centres are the k
 distinct trajectories with the smallest seeded hash, so the same input and
 seed always give the same labels; k is lowered to the number of distinct
-trajectories when there are fewer.  Centres are rounded to 12 decimals after
-each step so that summation order cannot keep the loop from settling; groups
-that have settled drop out of later steps.  A cluster that empties is
+trajectories when there are fewer.  Steps go on until a group's centres stay
+or its total squared distance no longer falls, which rounding alone can cause;
+groups that have settled drop out of later steps.  A cluster that empties is
 re-seeded with the point farthest from its centre in the widest cluster, so
 every label stays in use.  Labels are finally numbered by cluster size,
 1 = largest (or by centre, for one-dimensional segments).
@@ -43,13 +43,13 @@ from pyspark.sql import types as T
 from panelcast.operators.spread import spread_groups
 from panelcast.sources.storage import cut_lineage
 
-MAX_K = 15
 _DECIMALS = 12
 
 _PARTIAL_SCHEMA = T.StructType([
     T.StructField("_gid", T.IntegerType()), T.StructField("label", T.IntegerType()),
     T.StructField("_n", T.LongType()), T.StructField("_s", T.ArrayType(T.DoubleType())),
     T.StructField("_far", T.ArrayType(T.DoubleType())), T.StructField("_far_d", T.DoubleType()),
+    T.StructField("_cost", T.DoubleType()),
 ])
 
 
@@ -66,6 +66,12 @@ def nearest(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return lab, d[np.arange(len(x)), lab]
 
 
+def farthest(x: np.ndarray, dist: np.ndarray) -> np.ndarray:
+    """The row of ``x`` with the largest distance; of several the greatest vector, whatever their order."""
+    top = x[dist == dist.max()]
+    return top[np.lexsort(top.T[::-1])[-1]]
+
+
 def _partials(bc) -> callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cents = bc.value
@@ -80,16 +86,15 @@ def _partials(bc) -> callable:
                 for j in np.unique(lab):
                     m = lab == j
                     key = (int(gid), int(j) + 1)
-                    far = int(np.argmax(np.where(m, dist, -1.0)))
-                    part = (int(m.sum()), x[m].sum(axis=0), x[far], float(dist[far]))
+                    part = (int(m.sum()), x[m].sum(axis=0), farthest(x[m], dist[m]), float(dist[m].max()), float(dist[m].sum()))
                     old = acc.get(key)
                     if old is None:
                         acc[key] = part
                     else:
-                        better = part if part[3] > old[3] else old
-                        acc[key] = (old[0] + part[0], old[1] + part[1], better[2], better[3])
-        rows = [(g, lab, n, s.tolist(), far.tolist(), fd) for (g, lab), (n, s, far, fd) in acc.items()]
-        yield pd.DataFrame(rows, columns=["_gid", "label", "_n", "_s", "_far", "_far_d"])
+                        better = max(part, old, key=lambda p: (p[3], p[2].tolist()))
+                        acc[key] = (old[0] + part[0], old[1] + part[1], better[2], better[3], old[4] + part[4])
+        rows = [(g, lab, n, s.tolist(), far.tolist(), fd, cost) for (g, lab), (n, s, far, fd, cost) in acc.items()]
+        yield pd.DataFrame(rows, columns=["_gid", "label", "_n", "_s", "_far", "_far_d", "_cost"])
     return run
 
 
@@ -108,11 +113,11 @@ def _labels(bc) -> callable:
     return run
 
 
-def _initial_centres(points: DataFrame, ks: DataFrame, seed: int, max_k: int = MAX_K) -> dict:
+def _initial_centres(points: DataFrame, ks: DataFrame, seed: int, max_k: int) -> dict:
     """Up to k distinct trajectories per group, those with the smallest seeded hash."""
     w = Window.partitionBy("_gid").orderBy("_h", "traj")
     # The row_number filter against a literal lets Spark keep only the first
-    # MAX_K rows per group in each partition before the shuffle.
+    # max_k rows per group in each partition before the shuffle.
     first = (points.select("_gid", "traj").distinct()
              .withColumn("_h", F.xxhash64(F.lit(seed), "traj"))
              .withColumn("_rn", F.row_number().over(w))
@@ -125,7 +130,8 @@ def _initial_centres(points: DataFrame, ks: DataFrame, seed: int, max_k: int = M
 
 
 def _step(points: DataFrame, centres: dict, active: set, width: int) -> dict:
-    """One Lloyd step over the active groups: per (group, label) size, mean, farthest member."""
+    """One Lloyd step over the active groups: per (group, label) size, mean, farthest member with its
+    squared distance, and the sum of squared distances."""
     spark = points.sparkSession
     model = {gid: np.array([centres[gid][lab] for lab in sorted(centres[gid])])
              for gid in active}
@@ -136,7 +142,8 @@ def _step(points: DataFrame, centres: dict, active: set, width: int) -> dict:
         sums = [F.sum(F.try_element_at("_s", F.lit(i))).alias(f"_s{i}") for i in range(1, width + 1)]
         rows = parts.groupBy("_gid", "label").agg(
             F.sum("_n").alias("_n"), F.max(F.size("_s")).alias("_len"), *sums,
-            F.max_by("_far", "_far_d").alias("_far"), F.max("_far_d").alias("_far_d"),
+            F.max_by("_far", F.struct("_far_d", "_far")).alias("_far"), F.max("_far_d").alias("_far_d"),
+            F.sum("_cost").alias("_cost"),
         ).collect()
     finally:
         bc.unpersist()
@@ -145,7 +152,7 @@ def _step(points: DataFrame, centres: dict, active: set, width: int) -> dict:
         n = int(r["_n"])
         centre = [round(float(r[f"_s{i}"]) / n, _DECIMALS) for i in range(1, int(r["_len"]) + 1)]
         out.setdefault(int(r["_gid"]), {})[int(r["label"])] = (
-            n, centre, [float(v) for v in r["_far"]], float(r["_far_d"]))
+            n, centre, [float(v) for v in r["_far"]], float(r["_far_d"]), float(r["_cost"]))
     return out
 
 
@@ -161,22 +168,21 @@ def _next_centres(centres: dict, summary: dict, active: set) -> tuple[dict, set]
         nxt = {lab: (got[lab][1] if lab in got else cs[lab]) for lab in cs}
         empty = [lab for lab in cs if lab not in got]
         if empty:
-            donors = sorted(((v[3], lab) for lab, v in got.items() if v[0] > 1), reverse=True)
+            donors = sorted((-v[3], lab) for lab, v in got.items() if v[0] > 1)
             if donors:
-                nxt[empty[0]] = got[donors[0][1]][2]
+                nxt[min(empty)] = got[donors[0][1]][2]
         if nxt != cs:
             changed.add(gid)
         new[gid] = nxt
     return new, changed
 
 
-def lloyd(x: np.ndarray, init: np.ndarray, max_iter: int = 300) -> np.ndarray:
+def lloyd(x: np.ndarray, init: np.ndarray) -> np.ndarray:
     """Lloyd's algorithm on one group held in memory, with the same rules as the
     distributed steps: nearest centre (first on ties), rounded means, empty
     clusters re-seeded from the widest cluster's farthest member.  Returns labels 0..k-1."""
-    c = init.copy()
-    lab = np.zeros(len(x), dtype=int)
-    for _ in range(max_iter):
+    c, last = init.copy(), np.inf
+    while True:
         lab, dist = nearest(x, c)
         new = c.copy()
         counts = np.bincount(lab, minlength=len(c))
@@ -188,15 +194,13 @@ def lloyd(x: np.ndarray, init: np.ndarray, max_iter: int = 300) -> np.ndarray:
             far_d = np.array([dist[lab == j].max() if counts[j] > 1 else -1.0 for j in range(len(c))])
             donor = int(np.argmax(far_d))
             if far_d[donor] >= 0:
-                members = np.flatnonzero(lab == donor)
-                new[empty[0]] = x[members[int(np.argmax(dist[members]))]]
-        if np.array_equal(new, c):
-            break
-        c = new
-    return nearest(x, c)[0]
+                new[empty[0]] = farthest(x[lab == donor], dist[lab == donor])
+        if np.array_equal(new, c) or dist.sum() >= last:
+            return lab
+        c, last = new, dist.sum()
 
 
-def _local_runner(k_by_gid: dict, label_order: str, max_iter: int):
+def _local_runner(k_by_gid: dict, label_order: str):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         gid = int(pdf["_gid"].iloc[0])
         pdf = pdf.sort_values(["_h", "_ord"], kind="mergesort").reset_index(drop=True)
@@ -209,7 +213,7 @@ def _local_runner(k_by_gid: dict, label_order: str, max_iter: int):
                 init.append(row)
             if len(init) == k_by_gid[gid]:
                 break
-        lab = lloyd(x, np.array(init), max_iter)
+        lab = lloyd(x, np.array(init))
         k = len(init)
         counts = np.bincount(lab, minlength=k)
         if label_order == "centre":
@@ -226,8 +230,7 @@ def _local_runner(k_by_gid: dict, label_order: str, max_iter: int):
 
 
 def grouped_kmeans(points: DataFrame, ks: DataFrame, group: Sequence[str], seed: int = 42,
-                   max_iter: int = 300, label_order: str = "size",
-                   local_max: int = 100_000, max_k: int = MAX_K) -> DataFrame:
+                   label_order: str = "size", local_max: int = 100_000) -> DataFrame:
     """Cluster ``traj`` within each group with that group's ``k``.
 
     ``points``: ``(group..., <ids>, traj array<double>)``, equal lengths within a
@@ -240,7 +243,7 @@ def grouped_kmeans(points: DataFrame, ks: DataFrame, group: Sequence[str], seed:
     g = list(group)
     spark = points.sparkSession
     points = cut_lineage(points)
-    ks = ks.filter(F.col("k") >= 1).select(*g, F.least(F.col("k"), F.lit(max_k)).cast("int").alias("k"))
+    ks = ks.filter(F.col("k") >= 1).select(*g, F.col("k").cast("int").alias("k"))
     sizes = points.groupBy(*g).agg(F.count(F.lit(1)).alias("_size"))
     # Dense group ids over the group table, which is model-sized (one row per group).
     table = ks.join(sizes, g).orderBy(*g).collect()
@@ -265,14 +268,14 @@ def grouped_kmeans(points: DataFrame, ks: DataFrame, group: Sequence[str], seed:
                  .withColumn("_ord", F.to_json("traj"))
                  .transform(lambda d: spread_groups(d, ["_gid"]))
                  .groupBy("_gid")
-                 .applyInPandas(_local_runner(k_by_gid, label_order, max_iter),
+                 .applyInPandas(_local_runner(k_by_gid, label_order),
                                 T.StructType([*pts.schema.fields, *out_schema.fields[-2:]]))
                  .drop("_gid"))
         parts.append(local.select(*out_schema.fieldNames()))
     if large:
         dist = _distributed(pts.filter(F.col("_gid").isin(large)),
                             groups.filter(F.col("_gid").isin(large)).select("_gid", "k"),
-                            seed, max_iter, label_order, max_k)
+                            seed, label_order, max(k_by_gid.values()))
         parts.append(dist.select(*out_schema.fieldNames()))
     if not parts:
         return spark.createDataFrame([], out_schema)
@@ -282,8 +285,7 @@ def grouped_kmeans(points: DataFrame, ks: DataFrame, group: Sequence[str], seed:
     return out
 
 
-def _distributed(pts: DataFrame, kt: DataFrame, seed: int, max_iter: int,
-                 label_order: str, max_k: int = MAX_K) -> DataFrame:
+def _distributed(pts: DataFrame, kt: DataFrame, seed: int, label_order: str, max_k: int) -> DataFrame:
     """The step-by-step loop for groups too large for one task."""
     spark = pts.sparkSession
     pts = cut_lineage(pts)
@@ -291,11 +293,14 @@ def _distributed(pts: DataFrame, kt: DataFrame, seed: int, max_iter: int,
     centres = _initial_centres(pts, kt, seed, max_k)
     active = set(centres)
     summary: dict = {}
-    for _ in range(max_iter):
+    last = dict.fromkeys(active, np.inf)
+    while active:
         summary.update(_step(pts, centres, active, width))
-        centres, active = _next_centres(centres, summary, active)
-        if not active:
-            break
+        cost = {gid: sum(v[4] for v in summary[gid].values()) for gid in active}
+        moved, changed = _next_centres(centres, summary, active)
+        active = {gid for gid in changed if cost[gid] < last[gid]}
+        centres.update({gid: moved[gid] for gid in active})
+        last.update(cost)
 
     mapping = []
     for gid, cs in summary.items():

@@ -23,6 +23,7 @@ from panelcast.operators.cohorts import (
     window_cohorts,
 )
 from panelcast.operators.reshape import feature_vector
+from panelcast.sources.storage import cut_lineage
 
 WINDOW = ["target_season", "lo", "hi"]
 
@@ -38,7 +39,8 @@ def cluster_by_value(panel: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
            .select("player_id", "season", "value", F.array("value").alias("traj"),
                    F.lit(0).alias("_all")))
     ks = pts.sparkSession.createDataFrame([(0, k)], "_all int, k int")
-    seg = grouped_kmeans(pts, ks, ["_all"], seed, label_order="centre")
+    # All rows are one group, so no task may hold it whole.
+    seg = cut_lineage(grouped_kmeans(pts, ks, ["_all"], seed, label_order="centre", local_max=0))
     centres = seg.groupBy("label").agg(F.avg("value").alias("centre"))
     return (seg.join(F.broadcast(centres), "label")
             .select("player_id", "season", "value", F.col("label").alias("segment"), "centre"))
@@ -54,7 +56,7 @@ def cluster_by_features(panel: DataFrame, k: int = 3, seed: int = 42,
     pts = panel.filter(complete).select("player_id", "season", feature_vector(features).alias("traj"),
                                         F.lit(0).alias("_all"))
     ks = pts.sparkSession.createDataFrame([(0, k)], "_all int, k int")
-    out = grouped_kmeans(pts, ks, ["_all"], seed)
+    out = grouped_kmeans(pts, ks, ["_all"], seed, local_max=0)
     return out.select("player_id", "season", F.col("label").alias("cluster"), "k")
 
 
@@ -74,7 +76,7 @@ def cluster_trajectories(panel: DataFrame, target_season: int = 2015, length: in
 def fine_clusters(coarse: DataFrame, seed: int = 42, rule: str = "fine") -> DataFrame:
     """Split every coarse cluster again; ``fine`` is the label inside the coarse cluster."""
     group = [*WINDOW, "coarse"]
-    pts = coarse.drop("k")
+    pts = cut_lineage(coarse.drop("k"))  # read for the sizes and for the clustering
     ks = _sizes_with_k(pts, group, rule)
     out = grouped_kmeans(pts, ks, group, seed)
     return out.withColumnRenamed("label", "fine").withColumnRenamed("k", "fine_k")
@@ -117,6 +119,7 @@ def cluster_history(prefix: DataFrame, first: int = 1, last: int = 7) -> DataFra
 
 def cluster_transitions(clustered: DataFrame) -> DataFrame:
     """Label in window ``(lo, hi)`` beside the label in ``(lo + 1, hi + 1)``, per pitcher."""
+    clustered = cut_lineage(clustered)
     a = clustered.select("lo", "hi", "player_id", F.col("coarse").alias("label_from"))
     b = clustered.select((F.col("lo") - 1).alias("lo"), (F.col("hi") - 1).alias("hi"), "player_id",
                          F.col("coarse").alias("label_to"))
@@ -140,7 +143,7 @@ def reduced_trajectories(panel: DataFrame, senators: int = 64, times: int = 5, s
     trajectories (cluster means, weight = members) at up to ``times`` evenly spaced seasons."""
     cohorts = tenure_prefix_cohorts(panel, before_season)
     ks = cohorts.groupBy("n").agg(F.least(F.count(F.lit(1)), F.lit(senators)).cast("int").alias("k"))
-    labelled = grouped_kmeans(cohorts, ks, ["n"], seed, max_k=senators)
+    labelled = grouped_kmeans(cohorts, ks, ["n"], seed)
     means = cluster_means(labelled, ["n"])
     # Evenly spaced positions 1..n, at most `times` of them, always keeping the first and last.
     pos = F.array_distinct(F.transform(

@@ -116,3 +116,14 @@ def test_shape_clusters_assign_to_nearest_representative(spark, local_max):
         assert np.allclose(own, d.min(axis=1)) and np.allclose(own, grp.distance)
         sizes = grp.label.value_counts().sort_index().tolist()
         assert sizes == sorted(sizes, reverse=True)
+
+
+def test_k_is_kept_and_both_paths_agree(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, i % 2, [float(v) for v in rng.normal(size=3) * 4 + i % 7]) for i in range(600)]
+    points = spark.createDataFrame(rows, "id int, g int, traj array<double>")
+    ks = spark.createDataFrame([(0, 20), (1, 5)], "g int, k int")
+    local, steps = ({r["id"]: (r["label"], r["k"]) for r in grouped_kmeans(points, ks, ["g"], local_max=m).collect()}
+                    for m in (100_000, 0))
+    assert local == steps
+    assert {local[0][1], local[1][1]} == {20, 5} and len({local[i][0] for i in range(0, 600, 2)}) == 20
