@@ -51,13 +51,6 @@ def _runs(codes: np.ndarray):
         yield mix(h)
 
 
-def _log_sum(terms: list[np.ndarray]) -> np.ndarray:
-    """Logarithm of the sum of the terms' exponentials; the first terms are finite."""
-    every = np.stack(terms)
-    top = every.max(axis=0)
-    return top + np.log(np.exp(every - top).sum(axis=0))
-
-
 class Lattice:
     """Log probabilities of words as sums over all their segmentations, for one or more classes.
 
@@ -68,7 +61,7 @@ class Lattice:
 
     def __init__(self, pieces: list[str], counts: np.ndarray, stop: np.ndarray | float, rare: float = 1e-4) -> None:
         counts = np.asarray(counts, float).reshape(len(pieces), -1)
-        self.pieces, self.classes, self.tables = len(pieces), counts.shape[1], []
+        self.pieces, self.classes, self.tables, self.taken = len(pieces), counts.shape[1], [], []
         self.stop = np.broadcast_to(np.log(stop), self.classes)
         self.go = np.log1p(-np.exp(self.stop))
         self.floor, self.bare, self.bare_id = math.log(rare / 0x110000), np.full(self.classes, math.log(rare)), -1
@@ -85,6 +78,9 @@ class Lattice:
                         keys[k] = keys[k] * _R + _U(ord(c)) + _U(1)
             keys, ids = mix(keys), np.array(list(own.values()), np.int64)
             order = np.argsort(keys)
+            # Most runs are no piece; the first bits of their hashes tell, without a search.
+            self.taken.append(np.zeros(1 << 20, bool))
+            self.taken[-1][keys >> _U(44)] = True
             # The last two rows stand for runs that are no piece, of several characters and of one.
             none = np.tile([[-np.inf], [self.floor]], self.classes)
             self.tables.append((keys[order], np.concatenate([weights[ids[order]] + math.log(1 - rare), none]), np.append(ids[order], [-1, -1])))
@@ -92,10 +88,12 @@ class Lattice:
     def _find(self, table: int, h: np.ndarray, length: int) -> np.ndarray:
         """The table's rows for runs of characters with these hashes."""
         keys = self.tables[table][0]
-        at = np.searchsorted(keys, h).astype(np.int32)
-        inside = at < len(keys)
-        inside[inside] = keys[at[inside]] == h[inside]
-        return np.where(inside, at, np.int32(len(keys) + (length == 1)))
+        rows = np.full(len(h), len(keys) + (length == 1), np.int32)
+        likely = np.flatnonzero(self.taken[table][h >> _U(44)])
+        at = np.searchsorted(keys, h[likely])
+        same = keys[np.minimum(at, len(keys) - 1)] == h[likely]
+        rows[likely[same]] = at[same]
+        return rows
 
     def _forward(self, words: list[str], which: slice):
         """The words from the longest on, what their pieces weigh, and the log weight of every
@@ -113,8 +111,17 @@ class Lattice:
         prefix = [np.tile(self.bare[which], (len(words), 1))]
         for t in range(1, int(size.max(initial=0)) + 1):
             n = int(np.searchsorted(-size, -t, side="right"))
-            terms = [prefix[t - k][:n] + other[later[k - 1][begin[:n] + t - k]] + self.go[which] for k in range(1, min(t, LONGEST) + 1)]
-            prefix.append(_log_sum(terms + [first[opening[t - 1]]] if t <= LONGEST else terms))
+            # A single character always has a weight; the sum over all last pieces is taken relative to it.
+            one = prefix[t - 1][:n] + other[later[0][begin[:n] + t - 1]] + self.go[which]
+            total = np.ones_like(one)
+            for k in range(2, min(t, LONGEST) + 1):
+                at = later[k - 1][begin[:n] + t - k]
+                hit = np.flatnonzero(at < len(other) - 2)
+                total[hit] += np.exp(prefix[t - k][hit] + other[at[hit]] + self.go[which] - one[hit])
+            if t <= LONGEST:
+                hit = np.flatnonzero(opening[t - 1] != len(first) - 2)
+                total[hit] += np.exp(first[opening[t - 1][hit]] - one[hit])
+            prefix.append(one + np.log(total))
         whole = np.empty_like(prefix[0])
         for own in prefix:
             whole[:len(own)] = own
