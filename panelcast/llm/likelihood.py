@@ -148,9 +148,11 @@ class Lattice:
             for length in range(1, min(LONGEST, len(prefix) - 1 - t) + 1):
                 n = len(prefix[t + length])
                 at = later[length - 1][begin[:n] + t]
-                step = other[at, k] + go + rest[t + length]
-                rest[t][:n] = np.logaddexp(rest[t][:n], step)
-                steps.append((other_ids[at], np.exp(prefix[t][:n] + step - whole[:n])))
+                hit = np.flatnonzero(at != len(other) - 2)
+                at = at[hit]
+                step = other[at, k] + go + rest[t + length][hit]
+                rest[t][hit] = np.logaddexp(rest[t][hit], step)
+                steps.append((other_ids[at], np.exp(prefix[t][hit] + step - whole[hit])))
             every += sum(w.sum() for _, w in steps)
             if 0 < t <= LONGEST:
                 at = opening[t - 1]
