@@ -30,7 +30,7 @@ from panelcast.plans import peers as pr
 from panelcast.plans import persistence as ps
 from panelcast.sources import tables as src
 from panelcast.streaming import incremental as st
-from panelcast.sources.storage import cut_lineage, run_dir, shared_dir
+from panelcast.sources.storage import cut_lineage, read_back, run_dir, shared_dir
 
 
 def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,9 @@ def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     built on it, and a lost executor re-reads it instead of rebuilding it.
     """
     table = run_dir(spark, "panel")
-    pn.season_panel(src.read_pitching_seasons(spark, data_dir)).write.parquet(table)
-    return spark.read.parquet(table).select(*pn.PANEL_COLUMNS)
+    panel = pn.season_panel(src.read_pitching_seasons(spark, data_dir))
+    panel.write.parquet(table)
+    return read_back(panel, table).select(*pn.PANEL_COLUMNS)
 
 
 def load_clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +61,9 @@ def normalize_season_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_panel(spark: SparkSession, data_dir: str, out_table: str | None = None) -> DataFrame:
     """Build the panel, store it as a table partitioned by season, and read it back."""
     table = out_table or run_dir(spark, "season_panel")
-    (pn.season_panel(src.read_pitching_seasons(spark, data_dir))
-     .write.mode("overwrite").partitionBy("season").parquet(table))
-    return spark.read.parquet(table).select(*pn.PANEL_COLUMNS)
+    panel = pn.season_panel(src.read_pitching_seasons(spark, data_dir))
+    panel.write.mode("overwrite").partitionBy("season").parquet(table)
+    return read_back(panel, table).select(*pn.PANEL_COLUMNS)
 
 
 def season_row_validation(spark: SparkSession, data_dir: str,
@@ -71,7 +72,7 @@ def season_row_validation(spark: SparkSession, data_dir: str,
     table = quarantine_table or run_dir(spark, "quarantine")
     rows = pn.season_row_validation(src.read_pitching_seasons(spark, data_dir))
     rows.write.mode("overwrite").partitionBy("reason").parquet(table)
-    return spark.read.parquet(table).select(
+    return read_back(rows, table).select(
         "player_id", "season", "team", "loaded_at", "reason", "copies")
 
 
@@ -244,8 +245,9 @@ def latest_season_split(spark: SparkSession, data_dir: str, group: str | None =
                         out_table: str | None = None) -> DataFrame:
     """Both splits written to one table partitioned by ``split``, then read back."""
     table = out_table or run_dir(spark, "latest_season_split")
-    sp.latest_season_split(load_panel(spark, data_dir), group).write.partitionBy("split").parquet(table)
-    return spark.read.parquet(table).select("player_id", "season", "split", "holdout_season")
+    rows = sp.latest_season_split(load_panel(spark, data_dir), group)
+    rows.write.partitionBy("split").parquet(table)
+    return read_back(rows, table).select("player_id", "season", "split", "holdout_season")
 
 
 # --- sinks ---------------------------------------------------------------------------
@@ -262,8 +264,9 @@ def named_forecast_export(spark: SparkSession, data_dir: str, model: str = "peer
 def write_forecasts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Store the clean log as a forecast table partitioned by model and season; read it back."""
     table = table or run_dir(spark, "forecasts")
-    ex.write_forecast_table(ex.rounded_forecasts(load_clean_log(spark, data_dir)), table)
-    return spark.read.parquet(table).select(
+    rows = ex.rounded_forecasts(load_clean_log(spark, data_dir))
+    ex.write_forecast_table(rows, table)
+    return read_back(rows, table).select(
         "model", "target_season", "player_id", "run_id", "actual", "predicted")
 
 
@@ -271,8 +274,9 @@ def append_run_metrics(spark: SparkSession, data_dir: str, table: str | None = N
     """Append each run's error figures to the run-metrics table; return the appended rows."""
     table = table or f"{shared_dir(spark)}/panelcast/run_metrics"
     batch = uuid.uuid4().hex
-    ex.append_run_metrics(ex.run_metrics(src.read_forecast_log(spark, data_dir)), table, batch)
-    return (spark.read.parquet(table).filter(F.col("batch") == batch)
+    rows = ex.run_metrics(src.read_forecast_log(spark, data_dir)).withColumn("batch", F.lit(batch))
+    ex.append_run_metrics(rows, table, batch)
+    return (read_back(rows, table).filter(F.col("batch") == batch)
             .select(*ex.RUN_METRIC_COLUMNS))
 
 
@@ -326,8 +330,8 @@ def _peer_setup(spark: SparkSession, data_dir: str, target_season, length, fine_
 
 
 def peer_groups(spark: SparkSession, data_dir: str, target_season: int = 2015,
-                length: int = 4) -> DataFrame:
-    return pr.peer_groups(_peer_setup(spark, data_dir, target_season, length))
+                length: int = 4, fine_rule: str = "fine") -> DataFrame:
+    return pr.peer_groups(_peer_setup(spark, data_dir, target_season, length, fine_rule))
 
 
 def peer_training_set(spark: SparkSession, data_dir: str, target_season: int = 2015,
@@ -341,13 +345,16 @@ def peer_models(spark: SparkSession, data_dir: str, target_season: int = 2015, l
 
 
 def peer_forecast(spark: SparkSession, data_dir: str, target_season: int = 2015, length: int = 4,
-                  match_role: bool = True, learner: str = "boosted") -> DataFrame:
-    return pr.peer_forecast(_peer_setup(spark, data_dir, target_season, length), match_role, learner)
+                  match_role: bool = True, learner: str = "boosted",
+                  fine_rule: str = "fine") -> DataFrame:
+    """``fine_rule='fine_wide'`` forecasts from fewer, wider peer groups."""
+    return pr.peer_forecast(_peer_setup(spark, data_dir, target_season, length, fine_rule),
+                            match_role, learner)
 
 
 def peer_forecast_mean(spark: SparkSession, data_dir: str, target_season: int = 2015,
-                       length: int = 4, match_role: bool = True) -> DataFrame:
-    return pr.peer_forecast_mean(_peer_setup(spark, data_dir, target_season, length), match_role)
+                       length: int = 4, match_role: bool = True, fine_rule: str = "fine") -> DataFrame:
+    return pr.peer_forecast_mean(_peer_setup(spark, data_dir, target_season, length, fine_rule), match_role)
 
 
 # --- whole-population learners -------------------------------------------------------

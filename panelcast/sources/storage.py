@@ -56,6 +56,12 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str],
        .parquet(path))
 
 
+def read_back(df: DataFrame, path: str) -> DataFrame:
+    """What ``df`` was written as at ``path``.  A partitioned write of no rows leaves no
+    file to infer a schema from, so the schema is that of ``df``."""
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -18,7 +18,8 @@ from panelcast.operators.timeline import (
     with_workload_ratio,
     workload_band_rows,
 )
-from panelcast.plans.peers import PeerSetup, peer_forecast_mean
+from panelcast.plans import jobs
+from panelcast.plans.peers import PeerSetup, peer_forecast, peer_forecast_mean, peer_groups
 from panelcast.plans.persistence import persistence_forecast
 from panelcast.sources.tables import PITCHING_SEASONS_SCHEMA
 
@@ -33,16 +34,24 @@ HAND = [
 ]
 
 
-@pytest.fixture(scope="module")
-def panel(spark):
+def _raw(spark, seasons):
     rows = []
-    for pid, season, age, war, ip, starter in HAND:
+    for pid, season, age, war, ip, starter in seasons:
         rec = {f.name: None for f in PITCHING_SEASONS_SCHEMA.fields}
         rec.update(season=season, name=f"Pitcher {pid}", team="Made-up Club", age=age,
                    g=10, gs=10 if starter else 0, ip=float(ip), so=0, bb=0, h=0, hr=0, er=0,
                    war=war, player_id=pid, loaded_at=dt.datetime(season, 11, 1))
         rows.append(tuple(rec[f.name] for f in PITCHING_SEASONS_SCHEMA.fields))
-    return season_panel(spark.createDataFrame(rows, PITCHING_SEASONS_SCHEMA)).cache()
+    return spark.createDataFrame(rows, PITCHING_SEASONS_SCHEMA)
+
+
+def _panel(spark, seasons):
+    return season_panel(_raw(spark, seasons)).cache()
+
+
+@pytest.fixture(scope="module")
+def panel(spark):
+    return _panel(spark, HAND)
 
 
 def test_targets(panel):
@@ -109,3 +118,35 @@ def test_generic_filters(spark):
     assert sorted(r.k for r in filter_membership(df, "k", keys).collect()) == [1, 2]
     parts = with_split(df, {"low": F.col("k") < 2, "mid": F.col("k") < 3}, other="high")
     assert {r.k: r.split for r in parts.collect()} == {1: "low", 2: "mid", 3: "high"}
+
+
+# Made-up careers: seven pitchers alike at ages 25 and 26, of whom 1 and 2 also pitch in 2004.
+ALIKE = [(p, s, 25 + s - first, 1.0, 100, 1) for p in range(1, 8)
+         for first in [2002 if p < 3 else 1999] for s in (first, first + 1, first + 2)]
+
+
+def test_peers_are_listed_once_per_group(spark):
+    setup = PeerSetup(_panel(spark, ALIKE), 2004, 2)
+    rows = peer_groups(setup).collect()
+    assert sorted((r.player_id, r.is_target) for r in rows) == [(p, p < 3) for p in range(1, 8)]
+    assert {(r.lo, r.hi, r.coarse, r.fine, r.cohort_size) for r in rows} == {(25, 26, rows[0].coarse, rows[0].fine, 7)}
+
+
+def test_missing_features_have_their_own_status(spark):
+    panel = _panel(spark, ALIKE)
+    gone = F.when((F.col("player_id") == 1) & (F.col("season") == 2003), None)
+    out = peer_forecast(PeerSetup(panel.withColumn("strikeouts", gone.otherwise(F.col("strikeouts"))),
+                                  2004, 2, fine_rule="fine_wide")).collect()
+    assert {r.player_id: (r.status, r.n_train) for r in out} == {1: ("missing_features", 5), 2: ("ok", 5)}
+    assert {r.model for r in out} == {"peer_r2_role_wide"}
+
+
+def test_tables_without_rows_are_read_back(spark, tmp_path):
+    path = str(tmp_path / "data")
+    _raw(spark, HAND[:1]).write.parquet(f"{path}/pitching_seasons.parquet")
+    assert jobs.season_row_validation(spark, path).collect() == []
+    assert jobs.season_panel(spark, path).count() == 1
+    empty = str(tmp_path / "empty")
+    _raw(spark, []).write.parquet(f"{empty}/pitching_seasons.parquet")
+    assert jobs.season_panel(spark, empty).count() == 0
+    assert jobs.latest_season_split(spark, empty).count() == 0
