@@ -2,8 +2,8 @@
 
 Every way to cut a word into pieces of a public vocabulary counts: a forward recursion in
 log space sums over all of them.  The pieces' weights begin with the vocabulary's order and
-are fitted by expectation-maximisation on a bounded sample of words.  What the corpus is
-known to contain comes first: a word seen c times in training has the discounted share (c - d) / N, and
+are fitted by expectation-maximisation on the distinct words of all training texts.  What the
+corpus is known to contain comes first: a word seen c times in training has the discounted share (c - d) / N, and
 the mass this leaves is spread over all possible words by the lattice.
 
 Texts of different kinds, such as languages, have weights and counts of their own.  A
@@ -35,7 +35,7 @@ from panelcast.llm.language import is_held_out
 from panelcast.llm.words import Remembered, mix, slices, utf8, word_spans, word_strings
 from panelcast.sources.storage import cut_lineage
 
-FREQUENT, SAMPLE, LONGEST, AT_ONCE = 200_000, 3000, 12, 20_000
+FREQUENT, AT_ONCE = 200_000, 20_000
 #: How many kinds of text have a class of their own.
 CLASSES = 7
 #: Rounds of fitting the pieces' weights, and how much the vocabulary's own order counts in them.
@@ -43,10 +43,10 @@ ROUNDS, PRIOR = 6, 0.05
 _U, _R = np.uint64, np.uint64(0xD6E8FEB86659FD93)
 
 
-def _runs(codes: np.ndarray):
-    """For each length, hashes of the characters from every position on."""
+def _runs(codes: np.ndarray, longest: int):
+    """For each length up to ``longest``, hashes of the characters from every position on."""
     h = np.zeros(len(codes), _U)
-    for k in range(LONGEST):
+    for k in range(longest):
         h = h[:len(codes) - k] * _R + codes[k:] + _U(1) if len(codes) > k else h[:0]
         yield mix(h)
 
@@ -65,8 +65,10 @@ class Lattice:
         self.stop = np.broadcast_to(np.log(stop), self.classes)
         self.go = np.log1p(-np.exp(self.stop))
         self.floor, self.bare, self.bare_id = math.log(rare / 0x110000), np.full(self.classes, math.log(rare)), -1
+        self.longest = 1
         for first in (True, False):
-            own = {p[first:]: i for i, p in enumerate(pieces) if p.startswith("▁") == first and "▁" not in p[1:] and len(p) - first <= LONGEST}
+            own = {p[first:]: i for i, p in enumerate(pieces) if p.startswith("▁") == first and "▁" not in p[1:]}
+            self.longest = max(self.longest, *map(len, own))
             weights = np.log(counts) - np.log(counts[list(own.values())].sum(axis=0))
             if first and "" in own:
                 self.bare_id = own.pop("")
@@ -104,7 +106,7 @@ class Lattice:
         begin = (np.cumsum(size) - size)[order]
         size = size[order]
         later, opening = [], []
-        for k, h in enumerate(_runs(codes)):
+        for k, h in enumerate(_runs(codes, self.longest)):
             later.append(self._find(1, h, k + 1))
             opening.append(self._find(0, h[begin[size > k]], k + 1))
         first, other = (table[1][:, which] for table in self.tables)
@@ -114,11 +116,11 @@ class Lattice:
             # A single character always has a weight; the sum over all last pieces is taken relative to it.
             one = prefix[t - 1][:n] + other[later[0][begin[:n] + t - 1]] + self.go[which]
             total = np.ones_like(one)
-            for k in range(2, min(t, LONGEST) + 1):
+            for k in range(2, min(t, self.longest) + 1):
                 at = later[k - 1][begin[:n] + t - k]
                 hit = np.flatnonzero(at < len(other) - 2)
                 total[hit] += np.exp(prefix[t - k][hit] + other[at[hit]] + self.go[which] - one[hit])
-            if t <= LONGEST:
+            if t <= self.longest:
                 hit = np.flatnonzero(opening[t - 1] != len(first) - 2)
                 total[hit] += np.exp(first[opening[t - 1][hit]] - one[hit])
             prefix.append(one + np.log(total))
@@ -145,7 +147,7 @@ class Lattice:
         rest = [np.where(size[:len(p)] == t, stop, -np.inf) for t, p in enumerate(prefix)]
         for t in range(len(prefix) - 1, -1, -1):
             steps = []
-            for length in range(1, min(LONGEST, len(prefix) - 1 - t) + 1):
+            for length in range(1, min(self.longest, len(prefix) - 1 - t) + 1):
                 n = len(prefix[t + length])
                 at = later[length - 1][begin[:n] + t]
                 hit = np.flatnonzero(at != len(other) - 2)
@@ -154,7 +156,7 @@ class Lattice:
                 rest[t][hit] = np.logaddexp(rest[t][hit], step)
                 steps.append((other_ids[at], np.exp(prefix[t][hit] + step - whole[hit])))
             every += sum(w.sum() for _, w in steps)
-            if 0 < t <= LONGEST:
+            if 0 < t <= self.longest:
                 at = opening[t - 1]
                 steps.append((first_ids[at], np.exp(first[at, k] + rest[t] - whole[:len(at)])))
             for ids, w in steps:
@@ -164,8 +166,8 @@ class Lattice:
         return uses, every
 
 
-def fit_lattice(docs: DataFrame, classes: int, vocabulary: str, sample: int = SAMPLE, rounds: int = ROUNDS) -> Lattice:
-    """Fit the vocabulary's pieces to the distinct words of about ``sample`` rows of ``docs`` (doc_id, text, class).
+def fit_lattice(docs: DataFrame, classes: int, vocabulary: str, rounds: int = ROUNDS) -> Lattice:
+    """Fit the vocabulary's pieces to the distinct words of ``docs`` (text, class).
 
     The vocabulary's own order gives the first weights; each round of expectation-maximisation
     replaces them by how often the pieces are expected over all segmentations.
@@ -175,8 +177,6 @@ def fit_lattice(docs: DataFrame, classes: int, vocabulary: str, sample: int = SA
     known = SentencePieceProcessor(model_file=vocabulary)
     ids = [i for i in range(known.get_piece_size()) if not (known.is_control(i) or known.is_unknown(i) or known.is_byte(i))]
     pieces, prior = [known.id_to_piece(i) for i in ids], np.array([[100 / (100 + i)] * classes for i in ids])
-    share = min(1.0, sample / max(docs.count(), 1))
-    part = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 20)) < int(share * (1 << 20)))
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, column in _by_class(batches):
@@ -187,7 +187,7 @@ def fit_lattice(docs: DataFrame, classes: int, vocabulary: str, sample: int = SA
             yield pa.RecordBatch.from_arrays([pa.array(own, pa.string()), pa.array([k] * len(own), pa.int32())], names=["text", "class"])
 
     spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    words = cut_lineage(part.select("text", "class").mapInArrow(distinct_words, "text string, class int")
+    words = cut_lineage(docs.select("text", "class").mapInArrow(distinct_words, "text string, class int")
                         .repartition(spread, "text", "class").distinct())
     lattice = Lattice(pieces, prior, 0.3)
     for _ in range(rounds):

@@ -167,6 +167,22 @@ def test_expected_pieces_over_all_segmentations():
     assert every == pytest.approx(sum(len(p) * w for p, w in ways.items()) / total)
 
 
+def test_pieces_of_any_length_count():
+    own = likelihood.Lattice(["▁", "▁internationally", "internationally", "a"], [1, 1, 1, 1], stop=0.4, rare=1e-12)
+    assert 10 ** own.score(["internationally"])[0, 0] == pytest.approx(0.5 * 0.4 + 0.5 * 0.6 * 0.5 * 0.4, rel=1e-6)
+
+
+def test_every_training_text_shapes_the_pieces(spark, tokenizers):
+    from pyspark.sql import functions as F
+
+    rng = random.Random(4)
+    few = frame(spark, [made_up(rng, 30) for _ in range(60)]).select("doc_id", "text", F.lit(1).alias("class"))
+    many = spark.range(100, 9100).selectExpr("id doc_id", "'the same text' text", "0 class")
+    path, unseen = os.path.join(tokenizers, "piece_bpe_32k.model"), made_up(rng, 50).split()
+    alone, beside = (likelihood.fit_lattice(docs, 2, path, rounds=2).score(unseen) for docs in (few, few.unionByName(many)))
+    assert beside[:, 1] == pytest.approx(alone[:, 1], rel=1e-9)
+
+
 def test_likelihoods_of_two_kinds_of_text(spark, tokenizers):
     from pyspark.sql import functions as F
 
