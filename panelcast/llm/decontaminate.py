@@ -31,6 +31,8 @@ from panelcast.llm.words import shingles, slices, words
 
 WORDS, SIMILARITY, RADIUS, STRIDE = 5, 0.8, 11, 4
 ITEMS_AT_ONCE = 5000
+#: Words of a window that the counters of :func:`bit_sums` can hold.
+LONGEST_COUNTED = 255
 _U = np.uint64
 #: Of each byte value, its bits spread over the eight bytes of a word.
 _LANES = np.array([sum((v >> i & 1) << 8 * i for i in range(8)) for v in range(256)], _U)
@@ -41,7 +43,7 @@ def window_size(n: int) -> tuple[int, int]:
     if n < 15:
         return n, 1
     steps = int(math.log((n - STRIDE + 1) / 12 + 1e-9, 1.25))
-    return min(int(12 * 1.25 ** steps), 240), STRIDE
+    return int(12 * 1.25 ** steps), STRIDE
 
 
 def bit_sums(hashes: np.ndarray) -> np.ndarray:
@@ -52,6 +54,16 @@ def bit_sums(hashes: np.ndarray) -> np.ndarray:
     return out
 
 
+def long_fingerprints(hashes: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """The same fingerprints for windows of any length, counted one bit position at a time."""
+    out = np.zeros(len(at), _U)
+    sums = np.zeros(len(hashes) + 1, np.int64)
+    for bit in range(64):
+        np.cumsum(hashes >> _U(bit) & _U(1), out=sums[1:])
+        out |= (sums[at + size] - sums[at] > size // 2).astype(_U) << _U(bit)
+    return out
+
+
 def fingerprints(sums: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     """64-bit SimHash of the windows of ``size`` words that begin at ``at``."""
     counts = sums[at + size] - sums[at] + _U(0x0101010101010101 * (127 - size // 2))
@@ -109,7 +121,9 @@ class ItemSearch:
             groups.setdefault((size, stride), []).extend((k, first + o) for o in range(stride))
         self.groups = []
         for (size, stride), own in sorted(groups.items()):
-            prints = np.concatenate([fingerprints(bit_sums(self.items[k][1]), np.array([o]), size) for k, o in own])
+            prints = np.concatenate([
+                long_fingerprints(self.items[k][1], np.array([o]), size) if size > LONGEST_COUNTED
+                else fingerprints(bit_sums(self.items[k][1]), np.array([o]), size) for k, o in own])
             self.groups.append((size, stride, np.array(own), BlockIndex(prints, radius)))
 
     def alike(self, k: int, hashes: np.ndarray, start: int) -> float:
@@ -146,7 +160,8 @@ class ItemSearch:
             at = at[row_of[at] == row_of[at + size - 1]] if len(at) else at
             if not len(at):
                 continue
-            left, right = index.near(fingerprints(sums, at, size))
+            left, right = index.near(long_fingerprints(hashes, at, size) if size > LONGEST_COUNTED
+                                     else fingerprints(sums, at, size))
             k, start = own[right, 0], at[left] - own[right, 1]
             if size >= WORDS:
                 may = self.may_be_alike(runs, k, start)

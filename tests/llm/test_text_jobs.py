@@ -132,6 +132,17 @@ def test_benchmark_items_are_found_and_clean_texts_left(spark):
     assert {r["doc_id"] for r in decontaminate.without_leaks(frame(spark, texts), bench).collect()} == {0, 1, 2}
 
 
+def test_long_items_are_found_with_a_rewritten_middle():
+    rng = random.Random(6)
+    items = [made_up(rng, 2000).split() for _ in range(10)]
+    search = decontaminate.ItemSearch(list(range(10)), [" ".join(i) for i in items])
+    copies = [" ".join(i[:900] + made_up(rng, 200).split() + i[1100:]) for i in items]
+    assert [(r, k) for r, k, _ in search.search(pa.array(copies))] == [(i, i) for i in range(10)]
+    hashes, at = words.words(pa.array(copies[:1])), np.arange(0, 1700, 4)
+    short = decontaminate.fingerprints(decontaminate.bit_sums(hashes[0]), at, 240)
+    assert np.array_equal(decontaminate.long_fingerprints(hashes[0], at, 240), short)
+
+
 def test_languages_on_held_out_texts(spark):
     rng = random.Random(7)
     letters = {"xa": "aeioukmn", "xb": "bdghlrstaeo"}  # two made-up languages
