@@ -118,6 +118,15 @@ def test_shape_clusters_assign_to_nearest_representative(spark, local_max):
         assert sizes == sorted(sizes, reverse=True)
 
 
+def test_shape_representatives_are_settled():
+    from panelcast.learn.shapes import shape_lloyd
+
+    # Made-up curves that need more than 40 steps.
+    x = np.random.default_rng(3).normal(size=(300, 4)).round(2)
+    reps = shape_lloyd(x, x[:15])
+    assert np.array_equal(shape_lloyd(x, reps), reps)
+
+
 def test_k_is_kept_and_both_paths_agree(spark):
     rng = np.random.default_rng(4)
     rows = [(i, i % 2, [float(v) for v in rng.normal(size=3) * 4 + i % 7]) for i in range(600)]
