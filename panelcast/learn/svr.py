@@ -4,14 +4,18 @@ Epsilon-insensitive loss (no penalty inside the tube of half-width epsilon),
 squared-norm penalty with weight ``1 / (C * n)``, fitted by averaged local
 sub-gradient steps (``learn.parallel``).  The polynomial terms (all monomials
 of degree 1 to 3, no constant) are expanded per batch inside the tasks and
-never stored.
+never stored.  They are standardized in turn, so that steps suit every term
+however far its values reach; the penalty stays on the weights of the plain terms.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 
 
 def monomials(width: int, degree: int = 3) -> list[tuple[int, ...]]:
@@ -25,11 +29,28 @@ def expand(x: np.ndarray, terms: list[tuple[int, ...]]) -> np.ndarray:
     return out
 
 
+def term_scales(df: DataFrame, cols: Sequence[str], mean: np.ndarray, std: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and standard deviation of every polynomial term over the rows of ``df``."""
+    terms = monomials(len(mean))
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            z = expand((pdf.to_numpy(float) - mean) / std, terms)
+            yield pd.DataFrame({"n": [len(z)], "sums": [np.stack([z.sum(axis=0), (z * z).sum(axis=0)]).tobytes()]})
+
+    n, total = (df.select(*cols).mapInPandas(sums, "n long, sums binary").rdd
+                .map(lambda row: (row.n, np.frombuffer(row.sums)))
+                .treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1])))
+    centre, square = total.reshape(2, -1) / n
+    spread = np.sqrt(np.maximum(square - centre ** 2, 0))
+    return centre, np.where(spread > 1e-9, spread, 1.0)
+
+
 class PolySVR:
-    def __init__(self, mean: np.ndarray, std: np.ndarray, epsilon: float = 0.2, c: float = 1.0,
+    def __init__(self, mean: np.ndarray, std: np.ndarray, centre: np.ndarray, spread: np.ndarray, epsilon: float = 0.2, c: float = 1.0,
                  n_rows: int = 1, lr: float = 0.01, local_epochs: int = 2, batch: int = 64,
                  seed: int = 42):
-        self.mean, self.std = mean, std
+        self.mean, self.std, self.centre, self.spread = mean, std, centre, spread
         self.terms = monomials(len(mean))
         self.epsilon, self.penalty = epsilon, 1.0 / (c * max(n_rows, 1))
         self.lr, self.local_epochs, self.batch, self.seed = lr, local_epochs, batch, seed
@@ -38,8 +59,7 @@ class PolySVR:
         return np.zeros(len(self.terms) + 1)
 
     def _z(self, x: np.ndarray) -> np.ndarray:
-        z = expand((x - self.mean) / self.std, self.terms)
-        return np.clip(z, -50.0, 50.0)
+        return (expand((x - self.mean) / self.std, self.terms) - self.centre) / self.spread
 
     def predict(self, params: np.ndarray, x: np.ndarray) -> np.ndarray:
         return self._z(x) @ params[:-1] + params[-1]
@@ -56,7 +76,7 @@ class PolySVR:
                 r = z[idx] @ params[:-1] + params[-1] - y[idx]
                 g_out = np.where(r > self.epsilon, 1.0, np.where(r < -self.epsilon, -1.0, 0.0))
                 grad = np.empty_like(params)
-                grad[:-1] = z[idx].T @ g_out / len(idx) + self.penalty * params[:-1]
+                grad[:-1] = z[idx].T @ g_out / len(idx) + self.penalty * params[:-1] / self.spread ** 2
                 grad[-1] = g_out.mean()
                 t += 1
                 m = 0.9 * m + 0.1 * grad
