@@ -64,7 +64,8 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every record with its payload joined back and the digests of the stored bytes.
 
-    ``record`` is the exact WARC record; columns nobody asks for aren't shuffled.
+    ``record`` is the exact WARC record, ``whole`` whether it is as long as its header says;
+    columns nobody asks for aren't shuffled.
     """
     payloads = (spark.read.schema(PAYLOADS).parquet(f"{folder}/payloads")
                 .select("content", "payload", F.length("payload").cast("long").alias("payload_bytes"),
@@ -76,7 +77,9 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("refers_to", F.expr("try_cast(regexp_extract(head, 'WARC-Refers-To: <urn:page:([0-9-]*)>', 1) as long)"))
             .withColumn("intact", F.col("intact") & (field("WARC-Payload-Digest") == F.concat(F.lit("sha1:"), "payload_digest")))
             .withColumn("record", F.concat(F.col("head").cast("binary"),
-                                           F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.lit(b"")))))
+                                           F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.lit(b""))))
+            .withColumn("whole", F.length("record") - F.octet_length(F.substring_index("head", "\r\n\r\n", 1)) - 4
+                        == field("Content-Length").cast("long")))
 
 
 def export_warc(records: DataFrame, folder: str) -> None:
@@ -88,7 +91,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archive back and report each page's record."""
     folder = run_dir(spark, "archive")
     write_archive(spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
-    checked = F.when(F.col("intact"), F.col("payload_digest")).otherwise(
-        F.raise_error(F.lit("a stored payload doesn't match its digest")))
+    checked = F.when(F.col("intact") & F.col("whole"), F.col("payload_digest")).otherwise(
+        F.raise_error(F.lit("a stored payload doesn't match its digest or its record's length")))
     return read_archive(spark, folder).select("page_id", "payload_bytes", checked.alias("payload_digest"),
                                               "record_type", "refers_to")

@@ -94,6 +94,17 @@ def test_archive_round_trip(spark):
     assert [got[i]["refers_to"] for i in range(5)] == [1, None, 3, None, None]
 
 
+def test_archived_pages_put_every_record_together(spark, monkeypatch):
+    folder = run_dir(spark, "test-pages")
+    pages = spark.createDataFrame([(i, f"http://é.test/{i}", h) for i, h in enumerate(["<p>é</p>", "<p>é</p>", None])], "page_id long, url string, html string")
+    pages.write.parquet(f"{folder}/pages.parquet")
+    assert sorted(r["payload_bytes"] for r in archive.archived_pages(spark, folder).collect()) == [0, 9, 9]
+    # Made up for this test: a header whose length in characters is not its length in bytes.
+    monkeypatch.setattr(archive, "HTTP", archive.HTTP.replace("OK", "é"))
+    with pytest.raises(Exception, match="record's length"):
+        archive.archived_pages(spark, folder).collect()
+
+
 def test_token_files_round_trip(spark, tokenizers):
     from tokenizers import Tokenizer
 
