@@ -49,14 +49,16 @@ def term_scales(df: DataFrame, cols: Sequence[str], mean: np.ndarray, std: np.nd
 class PolySVR:
     def __init__(self, mean: np.ndarray, std: np.ndarray, centre: np.ndarray, spread: np.ndarray, epsilon: float = 0.2, c: float = 1.0,
                  n_rows: int = 1, lr: float = 0.01, local_epochs: int = 2, batch: int = 64,
-                 seed: int = 42):
+                 seed: int = 42, start: float = 0.0):
         self.mean, self.std, self.centre, self.spread = mean, std, centre, spread
         self.terms = monomials(len(mean))
         self.epsilon, self.penalty = epsilon, 1.0 / (c * max(n_rows, 1))
         self.lr, self.local_epochs, self.batch, self.seed = lr, local_epochs, batch, seed
+        self.start = start
 
     def init(self) -> np.ndarray:
-        return np.zeros(len(self.terms) + 1)
+        """No weights, and ``start`` (the mean label) as the constant."""
+        return np.append(np.zeros(len(self.terms)), self.start)
 
     def _z(self, x: np.ndarray) -> np.ndarray:
         return (expand((x - self.mean) / self.std, self.terms) - self.centre) / self.spread
