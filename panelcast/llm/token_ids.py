@@ -58,8 +58,14 @@ class Encoder:
         self.pool = np.zeros(1 << 16, np.uint32)
         self.used = 0
 
+    def _spans(self, data: np.ndarray, offsets: np.ndarray):
+        return word_spans(data, offsets, fold=self.fold, lead=not self.fold, stops=True)
+
+    def _tokenize(self, pieces: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
     def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        found = self._tokenize(pieces)
         size = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.fromiter((i for x in found for i in x), np.uint32, int(size.sum()))
         if self.used + len(ids) > len(self.pool):
@@ -74,7 +80,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row and, per text, where its ids begin (n+1 offsets)."""
         data, offsets = utf8(texts)
-        hashes, starts, ends = word_spans(data, offsets, fold=self.fold, lead=not self.fold, stops=True)
+        hashes, starts, ends = self._spans(data, offsets)
         keys, first, piece = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.keys) + len(keys) > KEPT_PIECES:
             self._forget()
