@@ -1,18 +1,13 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables."""
+"""Shared fixtures: one local Spark session and the folders of the test tables."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("pitching_seasons", "projections", "forecast_log", "forecast_requests")
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -29,7 +24,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC"))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="panelcast-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="panelcast-test-"))
     yield session
 
 
@@ -46,69 +41,3 @@ def tiny_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(data_root(), "odd")
-
-
-def _name_key(name: str) -> str:
-    import unicodedata
-    base = "".join(c for c in unicodedata.normalize("NFD", name) if not unicodedata.combining(c))
-    return " ".join(base.lower().split())
-
-
-def duck(data_dir: str, sql: str) -> pd.DataFrame:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    con.create_function("name_key", _name_key, ["VARCHAR"], "VARCHAR")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
-
-
-def _norm(v):
-    import numpy as np
-    if isinstance(v, np.ndarray):
-        v = v.tolist()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, np.generic):
-        v = v.item()
-    if v is None or v is pd.NaT:
-        return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else v
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v
-
-
-def rows_of(df: pd.DataFrame, columns) -> list[tuple]:
-    out = [tuple(_norm(v) for v in rec) for rec in df[list(columns)].itertuples(index=False, name=None)]
-
-    def key(r):
-        return tuple((x is None, f"{x:.4f}" if isinstance(x, float) else str(x)) for x in r)
-    return sorted(out, key=key)
-
-
-def assert_same(spark_df, expected: pd.DataFrame, rel: float = 1e-6):
-    """Spark result equals the DuckDB one as a multiset of rows, doubles compared loosely."""
-    got = spark_df.toPandas()
-    cols = list(spark_df.columns)
-    assert set(cols) == set(expected.columns), (cols, list(expected.columns))
-    a, b = rows_of(got, cols), rows_of(expected, cols)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} duckdb {len(b)}"
-    for ra, rb in zip(a, b):
-        assert _close(ra, rb, rel), (ra, rb)
-
-
-def _close(x, y, rel) -> bool:
-    if isinstance(x, tuple) and isinstance(y, tuple):
-        return len(x) == len(y) and all(_close(u, v, rel) for u, v in zip(x, y))
-    if isinstance(x, (int, float)) and isinstance(y, (int, float)) and not isinstance(x, bool):
-        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-6)
-    return x == y
