@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import cohorts as ch
 from panelcast.operators import forecasts as fc
+from panelcast.operators import inputs as ip
 from panelcast.operators import names as nm
 from panelcast.operators import panel as pn
 from panelcast.operators import reshape as rs
+from panelcast.operators import similar as sm
 from panelcast.operators import splits as sp
 from panelcast.operators import timeline as tl
 from panelcast.plans import backtests as bt
@@ -357,6 +359,39 @@ def peer_forecast_mean(spark: SparkSession, data_dir: str, target_season: int =
     return pr.peer_forecast_mean(_peer_setup(spark, data_dir, target_season, length, fine_rule), match_role)
 
 
+def similar_pitchers(spark: SparkSession, data_dir: str, target_season: int = 2015, length: int = 4,
+                     m: int = 10) -> DataFrame:
+    return sm.similar_pitchers(load_panel(spark, data_dir), target_season, length, m)
+
+
+def requested_peer_forecast(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+    """``models`` names the folder that keeps the fitted models."""
+    return pr.requested_peer_forecast(load_panel(spark, data_dir), src.read_forecast_requests(spark, data_dir), models)
+
+
+def peer_method_comparison(spark: SparkSession, data_dir: str, target_season: int = 2015,
+                           out_table: str | None = None) -> DataFrame:
+    """Forecast with every peer method, store the forecasts by method, and compare them."""
+    rows = cut_lineage(pr.method_forecasts(load_panel(spark, data_dir), target_season))
+    stored = rows.select("model", "target_season", "player_id", F.lit(f"methods_{uuid.uuid4().hex[:8]}").alias("run_id"),
+                         F.round("actual", 2).alias("actual"), F.round("predicted", 2).alias("predicted"))
+    ex.write_forecast_table(stored, out_table or run_dir(spark, "method_forecasts"))
+    return pr.compare_methods(rows)
+
+
+# --- full input table ---------------------------------------------------------------------
+
+def forecast_input_table(spark: SparkSession, data_dir: str, out_table: str | None = None) -> DataFrame:
+    """Build the input table, store it, and read it back."""
+    table, rows = out_table or run_dir(spark, "forecast_inputs"), ip.forecast_input_table(src.read_pitching_seasons(spark, data_dir))
+    rows.write.parquet(table)
+    return read_back(rows, table)
+
+
+def feature_set_comparison(spark: SparkSession, data_dir: str, target_season: int = 2015, sets=None) -> DataFrame:
+    return md.feature_set_comparison(forecast_input_table(spark, data_dir), load_panel(spark, data_dir), target_season, sets)
+
+
 # --- whole-population learners -------------------------------------------------------
 
 def global_forecast(spark: SparkSession, data_dir: str, target_season: int = 2015,
