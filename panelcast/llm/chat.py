@@ -30,20 +30,31 @@ NAMES = {"system": "system", "instruction": "system", "instructions": "system",
          "user": "user", "human": "user", "question": "user", "q": "user", "customer": "user", "prompt": "user", "me": "user",
          "assistant": "assistant", "ai": "assistant", "bot": "assistant", "answer": "assistant", "a": "assistant", "agent": "assistant",
          "response": "assistant", "gpt": "assistant", "model": "assistant"}
-MARKER = re.compile(r"\s*(?:#{1,6}\s*|\*\*|\[|<\|)?([A-Za-z]{1,12})(?:\|>|\]\s*:?|\*\*\s*:?|:\s*\**|\s*$)\s*")
+MARKER = re.compile(r"\s*(?:#{1,6}\s*|\*\*|\[|<\|)?([A-Za-z]{1,12})(?:\|>|\]\s*:?|\*\*\s*:?|:\s?\**|\s*$) ?")
 STATES = [(r, opens) for r in ROLES for opens in (True, False)]
 
 
-def read_line(line: str) -> tuple[str, str, str]:
-    """A line's marker kind, its text class, and the text without the marker."""
+def read_line(line: str) -> tuple[str, str, str, str]:
+    """A line's marker kind, its text class, the text without the marker, and the marker."""
     found = MARKER.match(line)
     kind = NAMES.get(found[1].lower(), "") if found else ""
     if kind and found[0].strip() == found[1]:  # a bare word is a marker only where it stands alone
         kind = kind if len(line.split()) == 1 and len(found[1]) > 3 else ""
-    text = line[found.end():] if kind else line.strip()
+    text = line[found.end():] if kind else line
     words = len(text.split())
-    shape = "empty" if not words else "asks" if text.endswith("?") else "short" if words < 12 else "long"
-    return kind or "none", shape, text
+    shape = "empty" if not words else "asks" if text.rstrip().endswith("?") else "short" if words < 12 else "long"
+    return kind or "none", shape, text, found[0].strip() if kind else ""
+
+
+def read_lines(transcript: str) -> list[tuple[str, str, str, str]]:
+    """All lines of a transcript.  A speaker keeps one marker throughout, the most frequent
+    (at a tie the first); names marked otherwise belong to the text, as in a quoted quiz."""
+    lines = [read_line(x) for x in transcript.split("\n")]
+    seen: dict[str, dict[str, int]] = {}
+    for kind, _, _, marker in lines:
+        seen.setdefault(kind, {})[marker] = seen.get(kind, {}).get(marker, 0) + 1
+    usual = {kind: max(markers, key=markers.get) for kind, markers in seen.items()}
+    return [(kind if marker == usual[kind] else "none", *rest, marker) for kind, *rest, marker in lines]
 
 
 def fit_roles(lines: DataFrame) -> tuple[np.ndarray, np.ndarray, dict, dict]:
@@ -80,11 +91,11 @@ def fit_roles(lines: DataFrame) -> tuple[np.ndarray, np.ndarray, dict, dict]:
     return np.log(start / start.sum()), np.log(move / move.sum(axis=1, keepdims=True)), share(kinds), share(shapes)
 
 
-def viterbi(model, lines: list[tuple[str, str, str]]) -> list[int]:
+def viterbi(model, lines: list[tuple[str, str, str, str]]) -> list[int]:
     """The likeliest state of every line."""
     start, move, kinds, shapes = model
     best, back = start, []
-    for i, (kind, shape, _) in enumerate(lines):
+    for i, (kind, shape, *_) in enumerate(lines):
         if i:
             total = best[:, None] + move
             back.append(total.argmax(axis=0))
@@ -97,17 +108,19 @@ def viterbi(model, lines: list[tuple[str, str, str]]) -> list[int]:
 
 
 def parse_turns(model, transcript: str) -> list[tuple[str, str]]:
-    """The turns of one transcript as (role, text)."""
+    """The turns of one transcript as (role, text).  Only a marker that opens a turn is taken
+    away; every other line stays as it is, indentation included."""
     if not transcript.strip():
         return []
-    lines = [read_line(x) for x in transcript.split("\n")]
+    lines = read_lines(transcript)
     turns: list[tuple[str, list[str]]] = []
-    for (kind, _, text), state in zip(lines, viterbi(model, lines)):
+    for whole, (kind, _, text, _), state in zip(transcript.split("\n"), lines, viterbi(model, lines)):
         role, opens = STATES[state]
-        if opens or not turns or turns[-1][0] != role:
+        first = opens or not turns or turns[-1][0] != role
+        if first:
             turns.append((role, []))
-        turns[-1][1].append(text)
-    return [(role, "\n".join(parts).strip()) for role, parts in turns]
+        turns[-1][1].append(text if first and kind == role else whole)
+    return [(role, "\n".join(parts).strip("\n")) for role, parts in turns]
 
 
 def render(turns: list[tuple[str, str]]) -> str:

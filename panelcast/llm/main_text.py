@@ -3,7 +3,9 @@
 A page is read as a flat list of text blocks.  A block is described by its words, the
 share of them inside links, the same of its two neighbours, and whether it lies in an
 article or in page furniture (menus, forms, adverts, comments and the like, by tag or by
-class name).  The tree is grown from the small labelled table below.
+class name).  The tree is grown from the small labelled table below.  A region that is called
+furniture but holds most of the page's running text is none: layouts and widgets often
+wrap a whole article.  Readers' comments and hidden parts stay out whatever their size.
 
 Defined results: null or empty html gives an empty text; broken markup is read as far as
 it goes; repeated rows give equal texts; an empty table gives no rows; other columns are
@@ -13,6 +15,7 @@ ignored.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -23,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.llm.words import slices
 
 #: words, link share, words before, link share before, words after, link share after,
-#: in article, in furniture, main text.  Typical blocks, labelled by hand.
+#: in article (.5 where the page has none with text), in furniture, main text.
+#: Typical blocks, labelled by hand.
 LABELLED = """
   9 0.0  12 0.0  60 0.0 1 0 1
   7 0.0   2 1.0  45 0.0 1 0 1
@@ -45,12 +49,29 @@ LABELLED = """
   4 0.3  15 0.0  18 0.9 1 0 1
  70 0.0  13 0.0  11 0.0 1 0 1
  40 0.0  90 0.0   0 0.0 1 0 1
- 90 0.0   7 0.0  66 0.0 0 0 1
- 55 0.1  90 0.0  48 0.0 0 0 1
- 33 0.0  61 0.0   9 0.2 0 0 1
- 26 0.2  45 0.0  52 0.1 0 0 1
-  8 0.0   6 0.5  75 0.0 0 0 1
-  9 0.0  80 0.0  64 0.0 0 0 1
+  3 0.0   2 1.0   4 1.0 1 0 1
+ 25 0.9   4 1.0   6 1.0 1 0 1
+  2 1.0   4 1.0  70 0.0 1 0 1
+  7 0.8  50 0.0   5 1.0 1 0 1
+ 11 0.0   1 1.0   7 0.0 1 0 1
+  6 0.0   4 0.0   5 0.0 1 0 1
+  5 0.2   2 1.0   8 0.6 1 0 1
+ 10 0.0  57 0.0   0 0.0 1 0 1
+  8 0.1  14 0.0   3 0.3 1 0 1
+ 90 0.0   7 0.0  66 0.0 .5 0 1
+ 55 0.1  90 0.0  48 0.0 .5 0 1
+ 33 0.0  61 0.0   9 0.2 .5 0 1
+ 26 0.2  45 0.0  52 0.1 .5 0 1
+  8 0.0   6 0.5  75 0.0 .5 0 1
+  9 0.0  80 0.0  64 0.0 .5 0 1
+ 48 0.0   2 0.0  60 0.0 .5 0 1
+ 60 0.0  48 0.0   3 0.0 .5 0 1
+ 41 0.0   7 0.0   4 1.0 .5 0 1
+120 0.1   3 1.0   9 0.0 .5 0 1
+ 37 0.2   0 0.0   0 0.0 .5 0 1
+ 29 0.0  11 0.0  31 0.0 .5 0 1
+  2 0.0  61 0.0  47 0.0 .5 0 1
+  4 0.0   3 1.0  58 0.0 .5 0 1
   2 1.0   1 1.0   3 1.0 0 1 0
   1 1.0   0 0.0   2 1.0 0 1 0
  14 0.0   1 1.0   9 0.0 0 1 0
@@ -79,6 +100,18 @@ LABELLED = """
   8 0.1  14 0.0   3 0.3 0 0 0
   4 0.0   0 0.0   6 0.2 0 0 0
  13 0.0   8 0.0  10 0.0 0 0 0
+  3 1.0   2 1.0   4 1.0 .5 0 0
+ 25 0.9   4 1.0   6 1.0 .5 0 0
+  2 1.0   4 1.0  70 0.0 .5 0 0
+  7 0.8  50 0.0   5 1.0 .5 0 0
+ 11 0.0   1 1.0   7 0.0 .5 0 0
+  6 0.0   4 0.0   5 0.0 .5 0 0
+  5 0.2   2 1.0   8 0.6 .5 0 0
+ 10 0.0  57 0.0   0 0.0 .5 0 0
+  8 0.1  14 0.0   3 0.3 .5 0 0
+ 42 0.0   9 0.0  50 0.0 0 0 0
+ 28 0.0  66 0.0   3 1.0 0 0 0
+  5 0.0   3 1.0  60 0.0 0 0 0
 """
 FURNITURE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu", "noscript", "template", "iframe", "svg", "object"}
 FURNITURE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
@@ -87,17 +120,24 @@ FURNITURE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark",
           "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+#: Marks that hold however much text they cover.
+SURE = {"nav", "footer", "aside", "noscript", "template", "hidden", "comment", "comments", "disqus", "replies", "cookie", "cookies", "consent"}
 SILENT = {"script", "style", "title", "head"}
 
 
 class Blocks(HTMLParser):
-    """Collects a page's blocks: text, words, words in links, in article, in furniture."""
+    """Collects a page's blocks: text, words, words in links, in article, in furniture.
+
+    Furniture is the number of the outermost region so marked, -1 for one that is surely
+    furniture, and 0 outside.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []
-        self.article = self.furniture = False
+        self.blocks: list[tuple[str, int, int, bool, int]] = []
+        self.open: list[tuple[str, bool, int]] = []
+        self.names: Counter[str] = Counter()  # open elements by tag
+        self.article, self.furniture, self.regions = False, 0, 0
         self.parts: list[str] = []
         self.links: list[str] = []
         self.silent, self.link = None, False
@@ -118,19 +158,27 @@ class Blocks(HTMLParser):
             self.end_block()
         if tag in VOID or tag in SILENT:
             return
-        article, furniture = self.article or tag in ("article", "main"), self.furniture or tag in FURNITURE_TAGS
+        marks = {tag} & FURNITURE_TAGS
         if tag == "header" and not self.article:
-            furniture = True
+            marks.add(tag)
         named = dict(attrs)
         if named and tag not in ("html", "body"):
             names = set(re.split(r"[^a-z]+", " ".join(named.get(k) or "" for k in ("class", "id", "role")).lower()))
-            hidden = "hidden" in named or "display:none" in (named.get("style") or "").replace(" ", "")
-            furniture = furniture or hidden or bool(names & FURNITURE_NAMES) or ("header" in names and not self.article)
+            marks |= names & (FURNITURE_NAMES if self.article else FURNITURE_NAMES | {"header"})
+            if "hidden" in named or "display:none" in (named.get("style") or "").replace(" ", ""):
+                marks.add("hidden")
+        article, furniture = self.article or tag in ("article", "main"), self.furniture
+        if marks & SURE:
+            furniture = -1
+        elif marks and not furniture:
+            self.regions += 1
+            furniture = self.regions
         if tag in INLINE and furniture == self.furniture:
             return
         if furniture != self.furniture:
             self.end_block()
         self.open.append((tag, self.article, self.furniture))
+        self.names[tag] += 1
         self.article, self.furniture = article, furniture
 
     def handle_endtag(self, tag: str) -> None:
@@ -140,11 +188,11 @@ class Blocks(HTMLParser):
             self.link = False
         if tag not in INLINE and tag != "br":
             self.end_block()
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                self.end_block()
-                _, self.article, self.furniture = self.open[k]
-                del self.open[k:]
+        while self.names[tag]:
+            self.end_block()
+            last, self.article, self.furniture = self.open.pop()
+            self.names[last] -= 1
+            if last == tag:
                 break
 
     def handle_data(self, data: str) -> None:
@@ -161,12 +209,28 @@ class Blocks(HTMLParser):
             self.parts, self.links = [], []
 
 
-def page_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
+def readable(html: str) -> str:
+    """``html`` without the openings of comments and tags that never close.  The text after them
+    is read, and the parser needn't look for their ends again and again."""
+    end = html.rfind("-->") + 1
+    html = html[:end] + html[end:].replace("<!--", "")
+    end = html.rfind(">") + 1
+    return html[:end] + html[end:].replace("<", "&lt;")
+
+
+def page_blocks(html: str) -> list[tuple[str, int, int, float, bool]]:
+    """A page's blocks: text, words, words in links, in article, in furniture."""
     reader = Blocks()
-    reader.feed(html)
+    reader.feed(readable(html))
     reader.close()
     reader.end_block()
-    return reader.blocks
+    running = Counter()
+    for _, n, links, _, region in reader.blocks:
+        running[region] += max(0, n - links)
+    most = sum(running.values()) - running[-1]
+    real = {region for region, n in running.items() if region and not (region > 0 and 2 * n > most)}
+    told = any(article and region not in real for *_, article, region in reader.blocks)
+    return [(*block, float(article) if told else 0.5, region in real) for *block, article, region in reader.blocks]
 
 
 def grow(x: np.ndarray, y: np.ndarray, depth: int = 5):
@@ -200,7 +264,7 @@ def labelled_tree(table: str = LABELLED):
     return grow(rows[:, :-1], rows[:, -1])
 
 
-def features(blocks: list[tuple[str, int, int, bool, bool]]) -> np.ndarray:
+def features(blocks: list[tuple[str, int, int, float, bool]]) -> np.ndarray:
     own = np.array([(n, min(1.0, links / n)) for _, n, links, _, _ in blocks], float)
     around = np.concatenate([np.zeros((1, 2)), own, np.zeros((1, 2))])
     return np.concatenate([own, around[:-2], around[2:], np.array([b[3:] for b in blocks], float)], axis=1)

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -248,3 +249,48 @@ def test_chat_roles(spark):
     model = chat.fit_roles(spark.createDataFrame(lines, "line string, role string, opens boolean, before string"))
     assert chat.parse_turns(model, "User: hi\nthere\nBot: hello") == [("user", "hi\nthere"), ("assistant", "hello")]
     assert chat.parse_turns(model, "") == []
+
+
+PROSE = f"<h1>A title here</h1><p>{'word ' * 60}</p><p>Two words</p><p>{'more ' * 45}</p>"
+AROUND = "<body><nav><a href=x>Home</a> <a href=y>News</a></nav>{}<footer>(c) 2020</footer>"
+
+
+def main_text_of(page: str) -> str:
+    blocks = main_text.page_blocks(page)
+    return " ".join(b[0] for b, k in zip(blocks, main_text.choose(main_text.labelled_tree(), main_text.features(blocks))) if k)
+
+
+@pytest.mark.parametrize("wrapped", [
+    '<div class="layout no-sidebar"><article>{}</article></div>', '<div class="elementor-widget"><article>{}</article></div>',
+    "<form><article>{}</article></form>", '<article id="post-social-media-ban">{}</article>', "<div><div>{}</div></div>"])
+def test_text_in_any_layout_is_kept_whole(wrapped):
+    words = PROSE.replace("<h1>", "").replace("</h1>", " ").replace("<p>", "").replace("</p>", " ").split()
+    assert main_text_of(AROUND.format(wrapped.format(PROSE))).split() == words
+
+
+def test_long_comments_stay_out():
+    assert main_text_of(AROUND.format(f"<article><p>Short text.</p></article><div id=comments>{PROSE}</div>")) == "Short text."
+
+
+@pytest.mark.parametrize("broken", ["<!--x ", "<a <b ", '<a href="', "<div></x>", "<p>", "<!", "<?x ", "<![CDATA[", "<script></x "])
+def test_broken_pages_take_time_in_proportion(broken):
+    # Deliberately broken markup, made up for this test.
+    start = time.process_time()
+    main_text.page_blocks(broken * (300_000 // len(broken)))
+    assert time.process_time() - start < 10
+
+
+def test_chat_text_stays_as_it_is(spark):
+    # Made-up turns; one answer is code, another quotes a quiz.
+    lines, before = [], None
+    for i in range(40):
+        for role, name in (("user", "Human"), ("assistant", "AI")):
+            for opens, text in ((True, f"{name}: made up line {i}"), (False, "and more of it"), (False, "")):
+                lines.append((text, role, opens, before))
+                before = f"{role}/{str(opens).lower()}"
+        before = None
+    model = chat.fit_roles(spark.createDataFrame(lines, "line string, role string, opens boolean, before string"))
+    code = "def f(x):\n    if x:\n        return 1\n    return 0"
+    quiz = "Here is one.\nQuestion: What is 2 + 2?\nAnswer: 4"
+    text = f"Human: write code\nAI: {code}\nHuman: and a quiz\nAI: {quiz}"
+    assert chat.parse_turns(model, text) == [("user", "write code"), ("assistant", code), ("user", "and a quiz"), ("assistant", quiz)]
