@@ -29,6 +29,7 @@ from panelcast.sources.storage import run_dir
 KEYS = "hash long, copies long, bytes long"
 INDEX = "digest binary, copies long, keep_id long"
 MOST_BUCKETS = 50_000
+BUCKETS_PER_TASK = 16
 
 
 def _first_bits(bits: int) -> Column:
@@ -57,7 +58,7 @@ def directory(keys: DataFrame, bucket_bytes: int) -> tuple[int, int, DataFrame]:
                               .agg(F.min(F.struct("depth", "start")).alias("bucket")))
 
 
-def build_index(docs: DataFrame, folder: str, bucket_bytes: int = 16 << 20) -> DataFrame:
+def build_index(docs: DataFrame, folder: str, bucket_bytes: int = 1 << 20) -> DataFrame:
     """Index the texts of ``docs`` (doc_id, text) under ``folder``: digest, copies, keep_id."""
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -72,7 +73,7 @@ def build_index(docs: DataFrame, folder: str, bucket_bytes: int = 16 << 20) -> D
     entry = [F.count("*").alias("copies"), F.max("doc_id").alias("keep_id")]
     owned = (rows.join(frequent, "hash", "left_anti").withColumn("slot", _first_bits(bits))
              .join(F.broadcast(slots), "slot")
-             .repartition(max(task_slots(docs), buckets), "bucket")
+             .repartition(max(task_slots(docs), buckets // BUCKETS_PER_TASK), "bucket")
              .groupBy("bucket", "hash", "text").agg(*entry))
     counted = rows.join(frequent, "hash", "left_semi").groupBy("hash", "text").agg(*entry)
     index = owned.drop("bucket").unionByName(counted)
