@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.language import is_held_out
 from panelcast.llm.words import Remembered, mix, slices, utf8, word_spans, word_strings
+from panelcast.operators.spread import task_slots
 from panelcast.sources.storage import cut_lineage
 
 FREQUENT, AT_ONCE = 200_000, 20_000
@@ -40,6 +41,8 @@ FREQUENT, AT_ONCE = 200_000, 20_000
 CLASSES = 7
 #: Rounds of fitting the pieces' weights, and how much the vocabulary's own order counts in them.
 ROUNDS, PRIOR = 6, 0.05
+#: Documents whose distinct words one task holds.
+DOCS_PER_TASK = 10_000
 _U, _R = np.uint64, np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -166,8 +169,8 @@ class Lattice:
         return uses, every
 
 
-def fit_lattice(docs: DataFrame, classes: int, vocabulary: str, rounds: int = ROUNDS) -> Lattice:
-    """Fit the vocabulary's pieces to the distinct words of ``docs`` (text, class).
+def fit_lattice(docs: DataFrame, classes: int, vocabulary: str, rounds: int = ROUNDS, n_docs: int = 0) -> Lattice:
+    """Fit the vocabulary's pieces to the distinct words of the ``n_docs`` rows of ``docs`` (text, class).
 
     The vocabulary's own order gives the first weights; each round of expectation-maximisation
     replaces them by how often the pieces are expected over all segmentations.
@@ -186,9 +189,10 @@ def fit_lattice(docs: DataFrame, classes: int, vocabulary: str, rounds: int = RO
             own = [w.encode().lower().decode() for w in word_strings(data, starts[first], ends[first])]
             yield pa.RecordBatch.from_arrays([pa.array(own, pa.string()), pa.array([k] * len(own), pa.int32())], names=["text", "class"])
 
-    spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = max(task_slots(docs), n_docs // DOCS_PER_TASK)
     words = cut_lineage(docs.select("text", "class").mapInArrow(distinct_words, "text string, class int")
-                        .repartition(spread, "text", "class").distinct())
+                        .repartition(spread, "text", "class").distinct()
+                        .sortWithinPartitions("class"))  # many words of one class are counted at once
     lattice = Lattice(pieces, prior, 0.3)
     for _ in range(rounds):
         def count(batches: Iterator[pa.RecordBatch], lattice=lattice) -> Iterator[pa.RecordBatch]:
@@ -246,7 +250,7 @@ def score_documents(docs: DataFrame, training: Column, vocabulary: str, kind: Co
     learn, m = learn.withColumn("class", number), len(names) + 1
     texts = dict(learn.groupBy("class").count().collect())
     ends = np.array([texts.get(k, 0) for k in range(m)], float)
-    lattice, key = fit_lattice(learn, m, vocabulary), uuid.uuid4().hex
+    lattice, key = fit_lattice(learn, m, vocabulary, n_docs=int(ends.sum())), uuid.uuid4().hex
     per_class = [f"c{k}" for k in range(m)]
     counts = cut_lineage(word_counts(learn, m).withColumn("c", sum(map(F.col, per_class), F.lit(0))))
     total = counts.agg(F.count("*"), *(x for c in per_class for x in (F.coalesce(F.sum(c), F.lit(0)), F.count_if(F.col(c) > 0),
