@@ -144,7 +144,7 @@ class Lattice:
         """How often class k is expected to use each piece in the words, over all segmentations,
         and the number of all pieces."""
         _, size, begin, later, opening, prefix, whole = self._forward(words, slice(k, k + 1))
-        uses, every, stop, go = np.zeros(self.pieces), float(len(words)), self.stop[k], self.go[k]
+        found, every, stop, go = [], float(len(words)), self.stop[k], self.go[k]
         (_, first, first_ids), (_, other, other_ids) = self.tables
         prefix, whole = [p[:, 0] for p in prefix], whole[:, 0]
         rest = [np.where(size[:len(p)] == t, stop, -np.inf) for t, p in enumerate(prefix)]
@@ -162,8 +162,9 @@ class Lattice:
             if 0 < t <= self.longest:
                 at = opening[t - 1]
                 steps.append((first_ids[at], np.exp(first[at, k] + rest[t] - whole[:len(at)])))
-            for ids, w in steps:
-                uses += np.bincount(ids[ids >= 0], w[ids >= 0], self.pieces)
+            found += steps
+        ids, weights = (np.concatenate(x) for x in zip((np.zeros(0, np.int64), np.zeros(0)), *found))
+        uses = np.bincount(ids[ids >= 0], weights[ids >= 0], self.pieces)
         if self.bare_id >= 0:
             uses[self.bare_id] += np.exp(prefix[0] + rest[0] - whole).sum()
         return uses, every
