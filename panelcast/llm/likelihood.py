@@ -46,14 +46,6 @@ DOCS_PER_TASK = 10_000
 _U, _R = np.uint64, np.uint64(0xD6E8FEB86659FD93)
 
 
-def _runs(codes: np.ndarray, longest: int):
-    """For each length up to ``longest``, hashes of the characters from every position on."""
-    h = np.zeros(len(codes), _U)
-    for k in range(longest):
-        h = h[:len(codes) - k] * _R + codes[k:] + _U(1) if len(codes) > k else h[:0]
-        yield mix(h)
-
-
 class Lattice:
     """Log probabilities of words as sums over all their segmentations, for one or more classes.
 
@@ -64,7 +56,7 @@ class Lattice:
 
     def __init__(self, pieces: list[str], counts: np.ndarray, stop: np.ndarray | float, rare: float = 1e-4) -> None:
         counts = np.asarray(counts, float).reshape(len(pieces), -1)
-        self.pieces, self.classes, self.tables, self.taken = len(pieces), counts.shape[1], [], []
+        self.pieces, self.classes, self.tables, self.taken, self.begun = len(pieces), counts.shape[1], [], [], []
         self.stop = np.broadcast_to(np.log(stop), self.classes)
         self.go = np.log1p(-np.exp(self.stop))
         self.floor, self.bare, self.bare_id = math.log(rare / 0x110000), np.full(self.classes, math.log(rare)), -1
@@ -76,11 +68,15 @@ class Lattice:
             if first and "" in own:
                 self.bare_id = own.pop("")
                 self.bare = weights[self.bare_id]
-            keys = np.zeros(len(own), _U)
-            with np.errstate(over="ignore"):
-                for k, p in enumerate(own):
-                    for c in p:
-                        keys[k] = keys[k] * _R + _U(ord(c)) + _U(1)
+            # Runs that begin no longer piece needn't grow; the first bits of their hashes tell.
+            self.begun.append(np.zeros(1 << 20, bool))
+            codes = np.frombuffer("".join(own).encode("utf-32-le"), np.uint32).astype(_U)
+            size = np.fromiter(map(len, own), np.int64, len(own))
+            keys, begin = np.zeros(len(own), _U), np.cumsum(size) - size
+            for k in range(int(size.max(initial=0))):
+                longer = np.flatnonzero(size > k)
+                self.begun[-1][mix(keys[longer]) >> _U(44)] = True
+                keys[longer] = keys[longer] * _R + codes[begin[longer] + k] + _U(1)
             keys, ids = mix(keys), np.array(list(own.values()), np.int64)
             order = np.argsort(keys)
             # Most runs are no piece; the first bits of their hashes tell, without a search.
@@ -90,15 +86,24 @@ class Lattice:
             none = np.tile([[-np.inf], [self.floor]], self.classes)
             self.tables.append((keys[order], np.concatenate([weights[ids[order]] + math.log(1 - rare), none]), np.append(ids[order], [-1, -1])))
 
-    def _find(self, table: int, h: np.ndarray, length: int) -> np.ndarray:
-        """The table's rows for runs of characters with these hashes."""
-        keys = self.tables[table][0]
-        rows = np.full(len(h), len(keys) + (length == 1), np.int32)
-        likely = np.flatnonzero(self.taken[table][h >> _U(44)])
-        at = np.searchsorted(keys, h[likely])
-        same = keys[np.minimum(at, len(keys) - 1)] == h[likely]
-        rows[likely[same]] = at[same]
-        return rows
+    def _find(self, table: int, codes: np.ndarray, begin: np.ndarray, left: np.ndarray) -> list[np.ndarray]:
+        """For each length, the table's rows for the runs of so many characters from ``begin`` on.
+
+        A run has at most ``left`` characters, those up to its word's end."""
+        keys, found = self.tables[table][0], []
+        at, h = np.arange(len(begin)), np.zeros(len(begin), _U)
+        for k in range(self.longest):
+            rows = np.full(len(begin), len(keys) + (k == 0), np.int32)
+            on = np.flatnonzero((left[at] > k) & self.begun[table][mix(h) >> _U(44)])
+            at = at[on]
+            h = h[on] * _R + codes[begin[at] + k] + _U(1)
+            run = mix(h)
+            likely = np.flatnonzero(self.taken[table][run >> _U(44)])
+            row = np.searchsorted(keys, run[likely])
+            same = keys[np.minimum(row, len(keys) - 1)] == run[likely]
+            rows[at[likely[same]]] = row[same]
+            found.append(rows)
+        return found
 
     def _forward(self, words: list[str], which: slice):
         """The words from the longest on, what their pieces weigh, and the log weight of every
@@ -106,12 +111,10 @@ class Lattice:
         size = np.fromiter(map(len, words), np.int64, len(words))
         order = np.argsort(-size, kind="stable")
         codes = np.frombuffer("".join(words).encode("utf-32-le", "replace"), np.uint32).astype(_U)
-        begin = (np.cumsum(size) - size)[order]
-        size = size[order]
-        later, opening = [], []
-        for k, h in enumerate(_runs(codes, self.longest)):
-            later.append(self._find(1, h, k + 1))
-            opening.append(self._find(0, h[begin[size > k]], k + 1))
+        ends = np.cumsum(size)
+        later = self._find(1, codes, np.arange(len(codes)), np.repeat(ends, size) - np.arange(len(codes)))
+        begin, size = (ends - size)[order], size[order]
+        opening = [rows[:np.searchsorted(-size, -k, side="right")] for k, rows in enumerate(self._find(0, codes, begin, size), 1)]
         first, other = (table[1][:, which] for table in self.tables)
         prefix = [np.tile(self.bare[which], (len(words), 1))]
         for t in range(1, int(size.max(initial=0)) + 1):
