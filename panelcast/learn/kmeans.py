@@ -28,6 +28,11 @@ groups that have settled drop out of later steps.  A cluster that empties is
 re-seeded with the point farthest from its centre in the widest cluster, so
 every label stays in use.  Labels are finally numbered by cluster size,
 1 = largest (or by centre, for one-dimensional segments).
+
+:func:`best_of_starts` clusters every group from several starts and keeps the tightest
+result.  A step reads the points once for all starts of all groups.  A start whose centres
+an earlier start has already had would take the same way, so it stops there and shares the
+earlier one's result; late steps are left to the few starts that still differ.
 """
 
 from __future__ import annotations
@@ -72,30 +77,30 @@ def farthest(x: np.ndarray, dist: np.ndarray) -> np.ndarray:
     return top[np.lexsort(top.T[::-1])[-1]]
 
 
-def _partials(bc) -> callable:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _partials(bc, starts: int) -> callable:
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cents = bc.value
         acc: dict = {}
         for pdf in batches:
             for gid, sub in pdf.groupby("_gid", sort=False):
-                c = cents.get(int(gid))
-                if c is None:
-                    continue
                 x = np.stack(sub["traj"].to_numpy()).astype(float)
-                lab, dist = nearest(x, c)
-                for j in np.unique(lab):
-                    m = lab == j
-                    key = (int(gid), int(j) + 1)
-                    part = (int(m.sum()), x[m].sum(axis=0), farthest(x[m], dist[m]), float(dist[m].max()), float(dist[m].sum()))
-                    old = acc.get(key)
-                    if old is None:
-                        acc[key] = part
-                    else:
-                        better = max(part, old, key=lambda p: (p[3], p[2].tolist()))
-                        acc[key] = (old[0] + part[0], old[1] + part[1], better[2], better[3], old[4] + part[4])
+                for run in range(int(gid) * starts, (int(gid) + 1) * starts):
+                    if run not in cents:
+                        continue
+                    lab, dist = nearest(x, cents[run])
+                    for j in np.unique(lab):
+                        m = lab == j
+                        key = (run, int(j) + 1)
+                        part = (int(m.sum()), x[m].sum(axis=0), farthest(x[m], dist[m]), float(dist[m].max()), float(dist[m].sum()))
+                        old = acc.get(key)
+                        if old is None:
+                            acc[key] = part
+                        else:
+                            better = max(part, old, key=lambda p: (p[3], p[2].tolist()))
+                            acc[key] = (old[0] + part[0], old[1] + part[1], better[2], better[3], old[4] + part[4])
         rows = [(g, lab, n, s.tolist(), far.tolist(), fd, cost) for (g, lab), (n, s, far, fd, cost) in acc.items()]
         yield pd.DataFrame(rows, columns=["_gid", "label", "_n", "_s", "_far", "_far_d", "_cost"])
-    return run
+    return sums
 
 
 def _labels(bc) -> callable:
@@ -113,32 +118,35 @@ def _labels(bc) -> callable:
     return run
 
 
-def _initial_centres(points: DataFrame, ks: DataFrame, seed: int, max_k: int) -> dict:
-    """Up to k distinct trajectories per group, those with the smallest seeded hash."""
-    w = Window.partitionBy("_gid").orderBy("_h", "traj")
+def _initial_centres(points: DataFrame, ks: DataFrame, seed: int, max_k: int, starts: int) -> dict:
+    """Up to k distinct trajectories per group and start, those with the smallest seeded hash.
+
+    Start s of group g has the number ``g * starts + s`` and the seed ``seed + s``."""
+    w = Window.partitionBy("_gid", "_start").orderBy("_h", "traj")
     # The row_number filter against a literal lets Spark keep only the first
     # max_k rows per group in each partition before the shuffle.
     first = (points.select("_gid", "traj").distinct()
-             .withColumn("_h", F.xxhash64(F.lit(seed), "traj"))
+             .withColumn("_start", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
+             .withColumn("_h", F.xxhash64(F.lit(seed) + F.col("_start"), "traj"))
              .withColumn("_rn", F.row_number().over(w))
              .filter(F.col("_rn") <= max_k))
     chosen = first.join(ks, "_gid").filter(F.col("_rn") <= F.col("k"))
     centres: dict = {}
-    for r in chosen.select("_gid", "_rn", "traj").collect():
-        centres.setdefault(int(r["_gid"]), {})[int(r["_rn"])] = [float(v) for v in r["traj"]]
+    for r in chosen.select("_gid", "_start", "_rn", "traj").collect():
+        centres.setdefault(int(r["_gid"]) * starts + int(r["_start"]), {})[int(r["_rn"])] = [float(v) for v in r["traj"]]
     return centres
 
 
-def _step(points: DataFrame, centres: dict, active: set, width: int) -> dict:
-    """One Lloyd step over the active groups: per (group, label) size, mean, farthest member with its
+def _step(points: DataFrame, centres: dict, active: set, width: int, starts: int) -> dict:
+    """One Lloyd step over the active starts: per (start, label) size, mean, farthest member with its
     squared distance, and the sum of squared distances."""
     spark = points.sparkSession
     model = {gid: np.array([centres[gid][lab] for lab in sorted(centres[gid])])
              for gid in active}
     bc = spark.sparkContext.broadcast(model)
     try:
-        parts = (points.filter(F.col("_gid").isin(sorted(active)))
-                 .select("_gid", "traj").mapInPandas(_partials(bc), _PARTIAL_SCHEMA))
+        parts = (points.filter(F.col("_gid").isin(sorted({run // starts for run in active})))
+                 .select("_gid", "traj").mapInPandas(_partials(bc, starts), _PARTIAL_SCHEMA))
         sums = [F.sum(F.try_element_at("_s", F.lit(i))).alias(f"_s{i}") for i in range(1, width + 1)]
         rows = parts.groupBy("_gid", "label").agg(
             F.sum("_n").alias("_n"), F.max(F.size("_s")).alias("_len"), *sums,
@@ -285,23 +293,40 @@ def grouped_kmeans(points: DataFrame, ks: DataFrame, group: Sequence[str], seed:
     return out
 
 
-def _distributed(pts: DataFrame, kt: DataFrame, seed: int, label_order: str, max_k: int) -> DataFrame:
-    """The step-by-step loop for groups too large for one task."""
-    spark = pts.sparkSession
-    pts = cut_lineage(pts)
+def _settle(pts: DataFrame, kt: DataFrame, seed: int, max_k: int, starts: int = 1) -> tuple[dict, dict, dict]:
+    """Lloyd steps for all starts of all groups until each has settled.
+
+    Returns the centres and the last step's summary of the starts that went to the end, and
+    every start's sum of squared distances with the start that reached it."""
     width = pts.select(F.max(F.size("traj"))).first()[0] or 0
-    centres = _initial_centres(pts, kt, seed, max_k)
+    centres = _initial_centres(pts, kt, seed, max_k, starts)
     active = set(centres)
     summary: dict = {}
     last = dict.fromkeys(active, np.inf)
+    reached: dict = {}
+    same_as: dict = {}
     while active:
-        summary.update(_step(pts, centres, active, width))
-        cost = {gid: sum(v[4] for v in summary[gid].values()) for gid in active}
+        for run in sorted(active):
+            state = (run // starts, *sorted(map(tuple, centres[run].values())))
+            if reached.get(state, run) < run:
+                same_as[run] = reached[state]
+            else:
+                reached[state] = run
+        active -= set(same_as)
+        summary.update(_step(pts, centres, active, width, starts))
+        cost = {run: sum(v[4] for v in summary[run].values()) for run in active}
         moved, changed = _next_centres(centres, summary, active)
-        active = {gid for gid in changed if cost[gid] < last[gid]}
-        centres.update({gid: moved[gid] for gid in active})
+        active = {run for run in changed if cost[run] < last[run]}
+        centres.update({run: moved[run] for run in active})
         last.update(cost)
+    result = {}
+    for run in sorted(centres):  # a start is only ever the same as an earlier one
+        result[run] = result[same_as[run]] if run in same_as else (last[run], run)
+    return centres, summary, result
+
 
+def _labelled(pts: DataFrame, centres: dict, summary: dict, label_order: str) -> DataFrame:
+    """``pts`` with the label of the nearest of its group's centres, numbered in order, and ``k``."""
     mapping = []
     for gid, cs in summary.items():
         if label_order == "centre":
@@ -310,13 +335,47 @@ def _distributed(pts: DataFrame, kt: DataFrame, seed: int, label_order: str, max
         else:
             order = sorted(cs, key=lambda lab: (-cs[lab][0], lab))
             mapping += [(gid, lab, i + 1, len(cs)) for i, lab in enumerate(order)]
+    spark = pts.sparkSession
     relabel = spark.createDataFrame(mapping, "_gid int, label int, _new int, k int")
     model = {gid: np.array([centres[gid][lab] for lab in sorted(centres[gid])]) for gid in centres}
     bc = spark.sparkContext.broadcast(model)
     out_schema = T.StructType(list(pts.schema.fields) + [T.StructField("label", T.IntegerType())])
-    labelled = pts.mapInPandas(_labels(bc), out_schema)
-    return (labelled.join(F.broadcast(relabel), ["_gid", "label"])
-            .withColumn("label", F.col("_new")).drop("_new", "_gid"))
+    return (pts.mapInPandas(_labels(bc), out_schema).join(F.broadcast(relabel), ["_gid", "label"])
+            .withColumn("label", F.col("_new")).drop("_new"))
+
+
+def _distributed(pts: DataFrame, kt: DataFrame, seed: int, label_order: str, max_k: int) -> DataFrame:
+    """The step-by-step loop for groups too large for one task."""
+    pts = cut_lineage(pts)
+    centres, summary, _ = _settle(pts, kt, seed, max_k)
+    return _labelled(pts, centres, summary, label_order).drop("_gid")
+
+
+def best_of_starts(points: DataFrame, ks: DataFrame, group: Sequence[str], starts: int = 20,
+                   seed: int = 42) -> DataFrame:
+    """Cluster ``traj`` within each group from ``starts`` different starts; keep the tightest result.
+
+    Takes ``points`` and ``ks`` as :func:`grouped_kmeans` does and adds ``label`` and ``k`` like it,
+    then ``within_ss``, ``first_ss`` and ``worst_ss``: the sum of squared distances to the members'
+    own cluster means in the kept result, from the first start, and the largest of all starts.
+    Of equal results the earliest start's is kept.  The first start is that of ``grouped_kmeans``.
+    """
+    g = list(group)
+    spark = points.sparkSession
+    table = ks.filter(F.col("k") >= 1).select(*g, F.col("k").cast("int").alias("k")).orderBy(*g)
+    rows = [(*r, i) for i, r in enumerate(table.collect())]
+    groups = spark.createDataFrame(rows, T.StructType([*table.schema.fields, T.StructField("_gid", T.IntegerType())]))
+    pts = cut_lineage(points.join(F.broadcast(groups.drop("k")), g))
+    centres, summary, result = _settle(pts, groups.select("_gid", "k"), seed, max((r[-2] for r in rows), default=1), starts)
+    kept, figures = {}, []
+    for gid in sorted({run // starts for run in result}):
+        every = [(round(result[run][0], 9), result[run][1]) for run in range(gid * starts, (gid + 1) * starts)]
+        best = min(every)
+        kept[gid] = best[1]
+        figures.append((gid, best[0], every[0][0], max(every)[0]))
+    out = _labelled(pts, {gid: centres[run] for gid, run in kept.items()}, {gid: summary[run] for gid, run in kept.items()}, "size")
+    figures = spark.createDataFrame(figures, "_gid int, within_ss double, first_ss double, worst_ss double")
+    return out.join(F.broadcast(figures), "_gid").drop("_gid")
 
 
 def cluster_means(labelled: DataFrame, group: Sequence[str], label: str = "label") -> DataFrame:

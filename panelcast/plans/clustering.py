@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import FEATURES
-from panelcast.learn.kmeans import cluster_means, grouped_kmeans
+from panelcast.learn.kmeans import best_of_starts, cluster_means, grouped_kmeans
 from panelcast.learn.shapes import shape_kmeans
+from panelcast.learn.simplify import kept_positions
 from panelcast.operators.cohorts import (
     cluster_count,
     tenure_prefix_cohorts,
@@ -73,6 +74,15 @@ def cluster_trajectories(panel: DataFrame, target_season: int = 2015, length: in
     return out.select(*WINDOW, "player_id", "coarse", "k")
 
 
+def best_start_clusters(panel: DataFrame, target_season: int = 2015, length: int = 4, starts: int = 20,
+                        seed: int = 42) -> DataFrame:
+    """Every window cohort clustered from several starts, so that peer groups don't hang on one
+    lucky or unlucky start; the tightest result is kept, beside the first's and the worst's figures."""
+    cohorts = cut_lineage(window_cohorts(panel, target_season, length))
+    out = best_of_starts(cohorts, _sizes_with_k(cohorts, WINDOW, "coarse"), WINDOW, starts, seed)
+    return out.select(*WINDOW, "player_id", F.col("label").alias("coarse"), "k", "within_ss", "first_ss", "worst_ss")
+
+
 def fine_clusters(coarse: DataFrame, seed: int = 42, rule: str = "fine") -> DataFrame:
     """Split every coarse cluster again; ``fine`` is the label inside the coarse cluster."""
     group = [*WINDOW, "coarse"]
@@ -140,17 +150,12 @@ def shape_clusters(panel: DataFrame, target_season: int = 2015, length: int = 4,
 def reduced_trajectories(panel: DataFrame, senators: int = 64, times: int = 5, seed: int = 42,
                          before_season: int | None = None) -> DataFrame:
     """Each career-prefix cohort summarized by up to ``senators`` weighted representative
-    trajectories (cluster means, weight = members) at up to ``times`` evenly spaced seasons."""
+    trajectories (cluster means, weight = members), each at the up to ``times`` seasons that
+    describe it best when joined by straight lines."""
     cohorts = tenure_prefix_cohorts(panel, before_season)
     ks = cohorts.groupBy("n").agg(F.least(F.count(F.lit(1)), F.lit(senators)).cast("int").alias("k"))
     labelled = grouped_kmeans(cohorts, ks, ["n"], seed)
     means = cluster_means(labelled, ["n"])
-    # Evenly spaced positions 1..n, at most `times` of them, always keeping the first and last.
-    pos = F.array_distinct(F.transform(
-        F.sequence(F.lit(0), F.least(F.col("n"), F.lit(times)) - 1),
-        lambda i: (F.round(i * (F.col("n") - 1) / F.greatest(F.least(F.col("n"), F.lit(times)) - 1,
-                                                              F.lit(1))) + 1).cast("int")))
-    return means.select(
-        "n", F.col("label").alias("senator"), F.col("members").alias("weight"),
-        pos.alias("times"),
-        F.transform(pos, lambda p: F.element_at("centre", p)).alias("traj"))
+    return (means.withColumn("times", kept_positions("centre", times))
+            .select("n", F.col("label").alias("senator"), F.col("members").alias("weight"), "times",
+                    F.transform("times", lambda p: F.element_at("centre", p)).alias("traj")))

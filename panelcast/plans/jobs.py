@@ -297,6 +297,11 @@ def cluster_trajectories(spark: SparkSession, data_dir: str, target_season: int
     return cl.cluster_trajectories(load_panel(spark, data_dir), target_season, length, seed)
 
 
+def best_start_clusters(spark: SparkSession, data_dir: str, target_season: int = 2015,
+                        length: int = 4, starts: int = 20, seed: int = 42) -> DataFrame:
+    return cl.best_start_clusters(load_panel(spark, data_dir), target_season, length, starts, seed)
+
+
 def two_level_clusters(spark: SparkSession, data_dir: str, target_season: int = 2015,
                        length: int = 4, rule: str = "fine", seed: int = 42) -> DataFrame:
     return cl.two_level_clusters(load_panel(spark, data_dir), target_season, length, rule, seed)

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.learn.kmeans import grouped_kmeans, lloyd
+from panelcast.learn.kmeans import best_of_starts, grouped_kmeans, lloyd
 from panelcast.operators.cohorts import window_cohorts
 from panelcast.plans import clustering as cl
 from panelcast.plans import jobs
@@ -136,3 +136,43 @@ def test_k_is_kept_and_both_paths_agree(spark):
                     for m in (100_000, 0))
     assert local == steps
     assert {local[0][1], local[1][1]} == {20, 5} and len({local[i][0] for i in range(0, 600, 2)}) == 20
+
+
+def within(pdf: pd.DataFrame) -> float:
+    """The sum of squared distances to the own cluster's mean, from the labels."""
+    return sum(len(c) * np.stack(c["traj"].to_numpy()).var(axis=0).sum() for _, c in pdf.groupby("label"))
+
+
+def test_best_start_equals_the_best_of_single_runs(spark):
+    # Made-up points: two groups without clear clusters, and one with fewer distinct points than k.
+    rng = np.random.default_rng(11)
+    rows = [(g, i, [float(v) for v in rng.normal(size=3).round(1)]) for g in range(2) for i in range(90)]
+    rows += [(2, i, [float(i % 2)] * 3) for i in range(7)]
+    points = spark.createDataFrame(rows, "g int, id int, traj array<double>")
+    ks = spark.createDataFrame([(0, 6), (1, 4), (2, 5), (3, 2)], "g int, k int")
+    out = best_of_starts(points, ks, ["g"], starts=6, seed=5).toPandas()
+    assert len(out) == len(rows)
+    check_laws(out, ["g"])
+    single = [grouped_kmeans(points, ks, ["g"], seed=5 + s).toPandas() for s in range(6)]
+    for g, own in out.groupby("g"):
+        every = [within(one[one.g == g]) for one in single]
+        assert np.allclose(own[["within_ss", "first_ss", "worst_ss"]], [min(every), every[0], max(every)])
+        assert np.isclose(within(own), own["within_ss"].iloc[0])
+    fewer = best_of_starts(points, ks, ["g"], starts=2, seed=5).toPandas()
+    assert (out.groupby("g").within_ss.first() <= fewer.groupby("g").within_ss.first()).all()
+
+
+def test_best_start_without_rows(spark):
+    points = spark.createDataFrame([], "g int, id int, traj array<double>")
+    assert best_of_starts(points, spark.createDataFrame([], "g int, k int"), ["g"]).count() == 0
+
+
+def test_best_start_clusters_laws(spark, sf_dir):
+    panel = jobs.load_panel(spark, sf_dir)
+    out = cl.best_start_clusters(panel)
+    both = out.join(window_cohorts(panel, 2015, 4), ["target_season", "lo", "hi", "player_id"]).toPandas()
+    assert len(both) == out.count() > 0
+    check_laws(both, ["lo", "hi"], "coarse")
+    for _, own in both.rename(columns={"coarse": "label"}).groupby(["lo", "hi"]):
+        best, first, worst = own[["within_ss", "first_ss", "worst_ss"]].iloc[0]
+        assert np.isclose(within(own), best) and best <= first <= worst
