@@ -1,31 +1,52 @@
-"""The support-vector learner on whole polynomial terms."""
+"""The support-vector learner: its kernel, its optimum and its independence of where rows are."""
 
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from panelcast.learn.svr import PolySVR, expand, monomials, term_scales
+from panelcast.learn.parallel import Standardizer
+from panelcast.learn.svr import expand, fit_poly_svr, monomials
 
 
-def test_extreme_features_keep_their_values(spark):
-    # Made-up rows with a few features far outside the usual range.
+@pytest.fixture(scope="module")
+def rows():
+    # Made-up rows, a few of them far outside the usual range, some repeated.
     rng = np.random.default_rng(1)
     x = rng.normal(size=(400, 2))
     x[:5] *= 6
-    frame = spark.createDataFrame(x.tolist(), "a double, b double")
-    mean, std = x.mean(axis=0), x.std(axis=0)
-    centre, spread = term_scales(frame, ["a", "b"], mean, std)
-    z = expand((x - mean) / std, monomials(2))
-    assert np.allclose(centre, z.mean(axis=0)) and np.allclose(spread, z.std(axis=0))
-
-    model = PolySVR(mean, std, centre, spread, n_rows=len(x))
-    cubic = np.zeros(len(model.terms) + 1)
-    cubic[model.terms.index((0, 0, 0))] = 1.0
-    far = mean + std * np.array([[4.0, 0.0], [8.0, 0.0]])
-    near, farther = model.predict(cubic, far)
-    assert np.isclose(farther - near, (8 ** 3 - 4 ** 3) / spread[model.terms.index((0, 0, 0))])
-
-    params, y = model.init(), x[:, 0] * 2 + 1
-    for r in range(30):
-        params = model.local_step(params, x, y, r)
-    assert np.abs(model.predict(params, x) - y).mean() < 0.4
+    y = 2 * x[:, 0] - x[:, 1] ** 2 + rng.normal(size=400) / 2 + 3
+    return np.column_stack([x, y])[np.append(np.arange(400), [0, 1, 1])]
+
+
+def test_terms_add_up_to_the_kernel():
+    x = np.random.default_rng(2).normal(size=(6, 4)) * 3
+    z, dots = expand(x, monomials(4)), x @ x.T / 4
+    assert np.allclose(z @ z.T, dots + dots ** 2 + dots ** 3)
+
+
+def test_fit_is_within_its_gap_of_the_best(spark, rows):
+    frame = spark.createDataFrame(rows.tolist(), "a double, b double, y double")
+    x, y = rows[:, :2], rows[:, 2]
+    scaler, centre = Standardizer.fit(frame, ["a", "b"]), float(y.mean())
+    model = fit_poly_svr(frame.repartition(5), ["a", "b"], "y", scaler, centre, tolerance=1e-4)
+
+    z = np.column_stack([expand(scaler.apply(x), monomials(2)), np.ones(len(x))])
+    objective = lambda w: w @ w / 2 + np.maximum(np.abs(y - centre - z @ w) - 0.2, 0).sum()
+    assert np.isclose(objective(model.weights), model.objective) and 0 <= model.gap <= 1e-4
+    # A plain subgradient descent from there finds nothing below the bound.
+    w, best = model.weights.copy(), np.inf
+    for t in range(1, 3000):
+        miss = y - centre - z @ w
+        w -= 1e-4 / np.sqrt(t) * (w - (np.sign(miss) * (np.abs(miss) > 0.2)) @ z)
+        best = min(best, objective(w))
+    assert model.bound <= best
+
+    other = fit_poly_svr(frame.repartition(1), ["a", "b"], "y", scaler, centre, tolerance=1e-4)
+    assert np.allclose(model.predict(x), other.predict(x), atol=1e-6)
+
+
+def test_without_rows_the_centre_is_predicted(spark):
+    none = spark.createDataFrame([], "a double, b double, y double")
+    model = fit_poly_svr(none, ["a", "b"], "y", Standardizer.fit(none, ["a", "b"]), 1.5)
+    assert model.predict(np.ones((2, 2))).tolist() == [1.5, 1.5]
