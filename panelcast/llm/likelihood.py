@@ -56,7 +56,7 @@ class Lattice:
 
     def __init__(self, pieces: list[str], counts: np.ndarray, stop: np.ndarray | float, rare: float = 1e-4) -> None:
         counts = np.asarray(counts, float).reshape(len(pieces), -1)
-        self.pieces, self.classes, self.tables, self.taken, self.begun = len(pieces), counts.shape[1], [], [], []
+        self.pieces, self.classes, self.tables, self.first, self.begun = len(pieces), counts.shape[1], [], [], []
         self.stop = np.broadcast_to(np.log(stop), self.classes)
         self.go = np.log1p(-np.exp(self.stop))
         self.floor, self.bare, self.bare_id = math.log(rare / 0x110000), np.full(self.classes, math.log(rare)), -1
@@ -79,12 +79,13 @@ class Lattice:
                 keys[longer] = keys[longer] * _R + codes[begin[longer] + k] + _U(1)
             keys, ids = mix(keys), np.array(list(own.values()), np.int64)
             order = np.argsort(keys)
-            # Most runs are no piece; the first bits of their hashes tell, without a search.
-            self.taken.append(np.zeros(1 << 20, bool))
-            self.taken[-1][keys >> _U(44)] = True
+            # Where the pieces whose hashes begin with the same bits start; most runs share theirs with none.
+            keys = keys[order]
+            self.first.append(np.full(1 << 20, -1, np.int32))
+            self.first[-1][(keys >> _U(44))[::-1]] = np.arange(len(keys), dtype=np.int32)[::-1]
             # The last two rows stand for runs that are no piece, of several characters and of one.
             none = np.tile([[-np.inf], [self.floor]], self.classes)
-            self.tables.append((keys[order], np.concatenate([weights[ids[order]] + math.log(1 - rare), none]), np.append(ids[order], [-1, -1])))
+            self.tables.append((keys, np.concatenate([weights[ids[order]] + math.log(1 - rare), none]), np.append(ids[order], [-1, -1])))
 
     def _find(self, table: int, codes: np.ndarray, begin: np.ndarray, left: np.ndarray) -> list[np.ndarray]:
         """For each length, the table's rows for the runs of so many characters from ``begin`` on.
@@ -92,16 +93,22 @@ class Lattice:
         A run has at most ``left`` characters, those up to its word's end."""
         keys, found = self.tables[table][0], []
         at, h = np.arange(len(begin)), np.zeros(len(begin), _U)
+        run = mix(h)
         for k in range(self.longest):
             rows = np.full(len(begin), len(keys) + (k == 0), np.int32)
-            on = np.flatnonzero((left[at] > k) & self.begun[table][mix(h) >> _U(44)])
+            on = np.flatnonzero((left[at] > k) & self.begun[table][run >> _U(44)])
             at = at[on]
             h = h[on] * _R + codes[begin[at] + k] + _U(1)
             run = mix(h)
-            likely = np.flatnonzero(self.taken[table][run >> _U(44)])
-            row = np.searchsorted(keys, run[likely])
-            same = keys[np.minimum(row, len(keys) - 1)] == run[likely]
-            rows[at[likely[same]]] = row[same]
+            row = self.first[table][run >> _U(44)]
+            likely = np.flatnonzero(row >= 0)
+            row = row[likely]
+            while len(likely):
+                key = keys[row]
+                same = key == run[likely]
+                rows[at[likely[same]]] = row[same]
+                later = np.flatnonzero((key < run[likely]) & (row < len(keys) - 1))
+                likely, row = likely[later], row[later] + 1
             found.append(rows)
         return found
 
@@ -150,17 +157,23 @@ class Lattice:
         found, every, stop, go = [], float(len(words)), self.stop[k], self.go[k]
         (_, first, first_ids), (_, other, other_ids) = self.tables
         prefix, whole = [p[:, 0] for p in prefix], whole[:, 0]
-        rest = [np.where(size[:len(p)] == t, stop, -np.inf) for t, p in enumerate(prefix)]
+        rest = [np.full(len(p), stop) for p in prefix]
         for t in range(len(prefix) - 1, -1, -1):
-            steps = []
-            for length in range(1, min(self.longest, len(prefix) - 1 - t) + 1):
-                n = len(prefix[t + length])
-                at = later[length - 1][begin[:n] + t]
-                hit = np.flatnonzero(at != len(other) - 2)
-                at = at[hit]
-                step = other[at, k] + go + rest[t + length][hit]
-                rest[t][hit] = np.logaddexp(rest[t][hit], step)
-                steps.append((other_ids[at], np.exp(prefix[t][hit] + step - whole[hit])))
+            steps, n = [], len(prefix[t + 1]) if t + 1 < len(prefix) else 0
+            if n:
+                # As in the forward sum, everything is taken relative to a single character.
+                at = later[0][begin[:n] + t]
+                one = other[at, k] + go + rest[t + 1]
+                use, total = np.exp(prefix[t][:n] + one - whole[:n]), np.ones(n)
+                steps.append((other_ids[at], use))
+                for length in range(2, min(self.longest, len(prefix) - 1 - t) + 1):
+                    at = later[length - 1][begin[:len(prefix[t + length])] + t]
+                    hit = np.flatnonzero(at < len(other) - 2)
+                    at = at[hit]
+                    share = np.exp(other[at, k] + go + rest[t + length][hit] - one[hit])
+                    total[hit] += share
+                    steps.append((other_ids[at], use[hit] * share))
+                rest[t][:n] = one + np.log(total)
             every += sum(w.sum() for _, w in steps)
             if 0 < t <= self.longest:
                 at = opening[t - 1]
