@@ -81,6 +81,26 @@ def external_projection_error(compared: DataFrame, unique_only: bool = False) ->
                                    F.avg(F.when(known, F.col("diff"))).alias("bias")))
 
 
+def model_vs_external(clean_log: DataFrame, compared: DataFrame) -> DataFrame:
+    """Errors of each stored model and of the outside projections on the pitchers both forecast.
+
+    Projections count only where name and season point to one pitcher and no other
+    projection does.  A model and season without common pitchers keeps its row, with ``n`` 0."""
+    keys = ["target_season", "player_id"]
+    single = (compared.groupBy(F.col("season").alias("target_season"), "player_id")
+              .agg(F.count(F.lit(1)).alias("rows"), F.max("match_count").alias("matches"), F.max("proj_war").alias("proj_war"))
+              .filter("rows = 1 and matches = 1").select(*keys, "proj_war"))
+    both = F.col("actual").isNotNull() & F.col("predicted").isNotNull() & F.col("proj_war").isNotNull()
+    rows = clean_log.join(single, keys, "left").withColumn("actual", F.when(both, F.col("actual")))
+    n, *model = error_metrics()
+    _, *external = error_metrics(predicted="proj_war")
+    names = ("mae", "mse", "n_high", "mae_high")
+    return (rows.groupBy("model", "target_season")
+            .agg(n, *[c.alias(f"model_{x}") for c, x in zip(model, names)], *[c.alias(f"external_{x}") for c, x in zip(external, names)])
+            .select("model", "target_season", "n", "model_mae", "external_mae", "model_mse", "external_mse",
+                    F.col("model_n_high").alias("n_high"), "model_mae_high", "external_mae_high"))
+
+
 # DuckDB statements that state the same results.  DuckDB has no decomposition
 # function, so the name-key queries are checked by the tests with a registered
 # Python function under the same name.
@@ -123,3 +143,17 @@ SELECT season, count(*) FILTER (WHERE ok) AS n,
 FROM (SELECT *, actual IS NOT NULL AND proj_war IS NOT NULL AS ok FROM ({COMPARE_EXTERNAL_SQL}))
 GROUP BY season
 """
+
+MODEL_VS_EXTERNAL_SQL = f"""
+WITH e AS (SELECT season, player_id, any_value(proj_war) AS proj_war FROM ({COMPARE_EXTERNAL_SQL})
+           GROUP BY ALL HAVING count(*) = 1 AND max(match_count) = 1),
+j AS (SELECT l.*, proj_war, l.actual IS NOT NULL AND l.predicted IS NOT NULL AND proj_war IS NOT NULL AS ok
+      FROM clean_log l LEFT JOIN e ON e.season = l.target_season AND e.player_id = l.player_id)
+SELECT model, target_season, count(*) FILTER (ok) AS n,
+  avg(abs(predicted - actual)) FILTER (ok) AS model_mae, avg(abs(proj_war - actual)) FILTER (ok) AS external_mae,
+  avg((predicted - actual) ** 2) FILTER (ok) AS model_mse, avg((proj_war - actual) ** 2) FILTER (ok) AS external_mse,
+  count(*) FILTER (ok AND actual >= 2) AS n_high,
+  coalesce(avg(abs(predicted - actual)) FILTER (ok AND actual >= 2), -1.0) AS model_mae_high,
+  coalesce(avg(abs(proj_war - actual)) FILTER (ok AND actual >= 2), -1.0) AS external_mae_high
+FROM j GROUP BY ALL
+"""

@@ -237,6 +237,10 @@ def external_projection_error(spark: SparkSession, data_dir: str,
     return nm.external_projection_error(compare_external(spark, data_dir), unique_only)
 
 
+def model_vs_external(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nm.model_vs_external(load_clean_log(spark, data_dir), compare_external(spark, data_dir))
+
+
 # --- splits ------------------------------------------------------------------------
 
 def random_holdout_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
