@@ -5,7 +5,7 @@ Fitting them one by one would start one MLlib model per group (and MLlib
 rejects k = 1); collecting a group into one task would not scale.  Instead
 every Lloyd step runs for all groups together, as one Spark job:
 
-* **assign** (``mapInPandas``): every task reads the centres of all groups from
+* **assign** (``mapInArrow``): every task reads the centres of all groups from
   a broadcast variable (groups x k vectors, a model-sized object), takes the
   nearest centre for each of its points by unscaled Euclidean distance (ties
   to the lower label), and emits only partial sums per (group, label);
@@ -14,10 +14,11 @@ every Lloyd step runs for all groups together, as one Spark job:
   per partition.
 
 Groups of at most ``local_max`` members (checked from the group sizes) are
-instead clustered whole inside one task each, by ``applyInPandas``: all such
-groups in one Spark job, each bounded in memory by the limit.  Only larger
-groups pay for the step-by-step loop, where only the centres reach the
-driver, once per step.
+instead fitted whole inside one task each, all such groups in one Spark job, each
+bounded in memory by the limit: a task gets a group's trajectories as one array
+and follows the points that a step can move, by bounds on their distances.  Only
+larger groups pay for the step-by-step loop, where only the centres reach the
+driver, once per step, and the points are read as packed blocks of numbers.
 
 Start centres are the k
 distinct trajectories with the smallest seeded hash, so the same input and
@@ -40,7 +41,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,13 +50,18 @@ from panelcast.operators.spread import spread_groups
 from panelcast.sources.storage import cut_lineage
 
 _DECIMALS = 12
+LOCAL_MAX = 3_000_000  # members; of four seasons each they take 100 MB
+BLOCK = 1 << 16  # points in a packed block, and points compared with all centres at once
 
-_PARTIAL_SCHEMA = T.StructType([
-    T.StructField("_gid", T.IntegerType()), T.StructField("label", T.IntegerType()),
-    T.StructField("_n", T.LongType()), T.StructField("_s", T.ArrayType(T.DoubleType())),
-    T.StructField("_far", T.ArrayType(T.DoubleType())), T.StructField("_far_d", T.DoubleType()),
-    T.StructField("_cost", T.DoubleType()),
-])
+_PARTIAL = ("_gid int, label int, _n long, _s array<double>, _far array<double>, _far_d double, _cost double")
+_RESULT = "label int, k int, within_ss double, first_ss double, worst_ss double"
+_ARROW = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "binary": pa.binary(), "array<double>": pa.list_(pa.float64())}
+
+
+def _table(rows: list[tuple], schema: str) -> pa.Table:
+    fields = [f.split(" ") for f in schema.split(", ")]
+    columns = zip(*rows) if rows else [[]] * len(fields)
+    return pa.table([pa.array(c, _ARROW[kind]) for c, (_, kind) in zip(columns, fields)], names=[name for name, _ in fields])
 
 
 def squared_distance(a: Column, b: Column) -> Column:
@@ -64,9 +70,17 @@ def squared_distance(a: Column, b: Column) -> Column:
                        lambda acc, v: acc + v)
 
 
+def distances(x: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Squared distance of every row of ``x`` to every row of ``c``, added up as :func:`squared_distance` does."""
+    d = np.zeros((len(x), len(c)))
+    for i in range(x.shape[1]):
+        d += (x[:, i, None] - c[None, :, i]) ** 2
+    return d
+
+
 def nearest(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of the nearest centre (first on ties) and squared distance, per row of ``x``."""
-    d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+    d = distances(x, c)
     lab = d.argmin(axis=1)
     return lab, d[np.arange(len(x)), lab]
 
@@ -77,76 +91,124 @@ def farthest(x: np.ndarray, dist: np.ndarray) -> np.ndarray:
     return top[np.lexsort(top.T[::-1])[-1]]
 
 
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of one length as the rows of an array."""
+    values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
+
+
+def _by_group(gids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Every group number with the positions of its rows."""
+    order = np.argsort(gids, kind="stable")
+    ends = np.flatnonzero(np.append(np.diff(gids[order]), 1)) + 1 if len(gids) else []
+    at = 0
+    for end in ends:
+        yield int(gids[order[at]]), order[at:end]
+        at = end
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Points as blocks of numbers, each of one group."""
+    held: dict[int, list[np.ndarray]] = {}
+    rows = 0
+
+    def blocks() -> Iterator[pa.RecordBatch]:
+        for gid, parts in held.items():
+            x = np.concatenate(parts)
+            for at in range(0, len(x), BLOCK):
+                yield from _table([(gid, x.shape[1], x[at:at + BLOCK].tobytes())], "_gid int, width int, x binary").to_batches()
+        held.clear()
+
+    for batch in batches:
+        for gid, at in _by_group(batch.column("_gid").to_numpy()):
+            held.setdefault(gid, []).append(_matrix(batch.column("traj").take(pa.array(at))))
+        rows += batch.num_rows
+        if rows >= BLOCK:
+            yield from blocks()
+            rows = 0
+    yield from blocks()
+
+
 def _partials(bc, starts: int) -> callable:
-    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cents = bc.value
         acc: dict = {}
-        for pdf in batches:
-            for gid, sub in pdf.groupby("_gid", sort=False):
-                x = np.stack(sub["traj"].to_numpy()).astype(float)
-                for run in range(int(gid) * starts, (int(gid) + 1) * starts):
+        for batch in batches:
+            for gid, width, packed in zip(*[batch.column(c).to_pylist() for c in ("_gid", "width", "x")]):
+                x = np.frombuffer(packed).reshape(-1, width)
+                for run in range(gid * starts, (gid + 1) * starts):
                     if run not in cents:
                         continue
                     lab, dist = nearest(x, cents[run])
                     for j in np.unique(lab):
                         m = lab == j
                         key = (run, int(j) + 1)
-                        part = (int(m.sum()), x[m].sum(axis=0), farthest(x[m], dist[m]), float(dist[m].max()), float(dist[m].sum()))
+                        own, far = x[m], dist[m]
+                        part = (len(own), own.sum(axis=0), farthest(own, far), float(far.max()), float(far.sum()))
                         old = acc.get(key)
                         if old is None:
                             acc[key] = part
                         else:
                             better = max(part, old, key=lambda p: (p[3], p[2].tolist()))
                             acc[key] = (old[0] + part[0], old[1] + part[1], better[2], better[3], old[4] + part[4])
-        rows = [(g, lab, n, s.tolist(), far.tolist(), fd, cost) for (g, lab), (n, s, far, fd, cost) in acc.items()]
-        yield pd.DataFrame(rows, columns=["_gid", "label", "_n", "_s", "_far", "_far_d", "_cost"])
+        yield from _table([(*key, n, s, far, fd, cost) for key, (n, s, far, fd, cost) in acc.items()], _PARTIAL).to_batches()
     return sums
 
 
-def _labels(bc) -> callable:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cents = bc.value
-        for pdf in batches:
-            pdf["label"] = pd.Series(pd.NA, index=pdf.index, dtype="Int32")
-            for gid, sub in pdf.groupby("_gid", sort=False):
-                c = cents.get(int(gid))
-                if c is None:
-                    continue
-                lab, _ = nearest(np.stack(sub["traj"].to_numpy()).astype(float), c)
-                pdf.loc[sub.index, "label"] = lab + 1
-            yield pdf
-    return run
+def _hashes(seed: int, starts: int) -> Column:
+    """The numbers by which every start draws its first centres: the smallest are taken."""
+    return F.array(*[F.xxhash64(F.lit(seed + s), "traj") for s in range(starts)])
+
+
+def _drawn(hashes: np.ndarray, x: np.ndarray, k: int) -> dict[int, np.ndarray]:
+    """Up to k distinct rows of ``x`` with the smallest hashes, by hash.  Equal rows have equal hashes."""
+    few = np.arange(len(x))
+    taken = min(len(x), 4 * k)
+    while True:
+        if taken < len(x):
+            few = np.flatnonzero(hashes <= np.partition(hashes, taken - 1)[taken - 1])
+        found, first = np.unique(hashes[few], return_index=True)
+        if len(found) >= k or taken >= len(x):
+            return {int(h): x[few[i]] for h, i in zip(found[:k], first)}
+        taken = min(len(x), 8 * taken)
 
 
 def _initial_centres(points: DataFrame, ks: DataFrame, seed: int, max_k: int, starts: int) -> dict:
     """Up to k distinct trajectories per group and start, those with the smallest seeded hash.
 
     Start s of group g has the number ``g * starts + s`` and the seed ``seed + s``."""
+    schema = "_gid int, _start int, _h long, traj array<double>"
+
+    def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict = {}
+        for batch in batches:
+            for gid, at in _by_group(batch.column("_gid").to_numpy()):
+                rows = pa.array(at)
+                x, h = _matrix(batch.column("traj").take(rows)), _matrix(batch.column("_h").take(rows))
+                for s in range(starts):
+                    both = best.get((gid, s), {}) | _drawn(h[:, s], x, max_k)
+                    best[gid, s] = {k: both[k] for k in sorted(both)[:max_k]}
+        yield from _table([(*key, h, row) for key, rows in best.items() for h, row in rows.items()], schema).to_batches()
+
     w = Window.partitionBy("_gid", "_start").orderBy("_h", "traj")
-    # The row_number filter against a literal lets Spark keep only the first
-    # max_k rows per group in each partition before the shuffle.
-    first = (points.select("_gid", "traj").distinct()
-             .withColumn("_start", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
-             .withColumn("_h", F.xxhash64(F.lit(seed) + F.col("_start"), "traj"))
-             .withColumn("_rn", F.row_number().over(w))
-             .filter(F.col("_rn") <= max_k))
-    chosen = first.join(ks, "_gid").filter(F.col("_rn") <= F.col("k"))
+    first = (points.select("_gid", "traj", _hashes(seed, starts).alias("_h")).mapInArrow(smallest, schema).distinct()
+             .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= max_k))
+    chosen = first.join(F.broadcast(ks), "_gid").filter(F.col("_rn") <= F.col("k"))
     centres: dict = {}
     for r in chosen.select("_gid", "_start", "_rn", "traj").collect():
         centres.setdefault(int(r["_gid"]) * starts + int(r["_start"]), {})[int(r["_rn"])] = [float(v) for v in r["traj"]]
     return centres
 
 
-def _step(points: DataFrame, centres: dict, active: set, width: int, starts: int) -> dict:
+def _step(blocks: DataFrame, centres: dict, active: set, width: int, starts: int) -> dict:
     """One Lloyd step over the active starts: per (start, label) size, mean, farthest member with its
     squared distance, and the sum of squared distances."""
-    spark = points.sparkSession
+    spark = blocks.sparkSession
     model = {gid: np.array([centres[gid][lab] for lab in sorted(centres[gid])])
              for gid in active}
     bc = spark.sparkContext.broadcast(model)
     try:
-        parts = (points.filter(F.col("_gid").isin(sorted({run // starts for run in active})))
-                 .select("_gid", "traj").mapInPandas(_partials(bc, starts), _PARTIAL_SCHEMA))
+        parts = blocks.filter(F.col("_gid").isin(sorted({run // starts for run in active}))).mapInArrow(_partials(bc, starts), _PARTIAL)
         sums = [F.sum(F.try_element_at("_s", F.lit(i))).alias(f"_s{i}") for i in range(1, width + 1)]
         rows = parts.groupBy("_gid", "label").agg(
             F.sum("_n").alias("_n"), F.max(F.size("_s")).alias("_len"), *sums,
@@ -185,60 +247,168 @@ def _next_centres(centres: dict, summary: dict, active: set) -> tuple[dict, set]
     return new, changed
 
 
+def _two_nearest(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index of the nearest centre (first on ties), its distance and that of the next one."""
+    lab, near, other = np.empty(len(x), np.intp), np.empty(len(x)), np.full(len(x), np.inf)
+    for at in range(0, len(x), BLOCK):
+        part = slice(at, at + BLOCK)
+        d = distances(x[part], c)
+        rows = np.arange(len(d))
+        lab[part] = d.argmin(axis=1)
+        near[part] = np.sqrt(d[rows, lab[part]])
+        if len(c) > 1:
+            d[rows, lab[part]] = np.inf
+            other[part] = np.sqrt(d.min(axis=1))
+    return lab, near, other
+
+
+def _own_distance(x: np.ndarray, c: np.ndarray, lab: np.ndarray) -> np.ndarray:
+    """Squared distance of every row of ``x`` to the centre of its label."""
+    d = np.zeros(len(x))
+    for i in range(x.shape[1]):
+        d += (x[:, i] - c[lab, i]) ** 2
+    return d
+
+
 def lloyd(x: np.ndarray, init: np.ndarray) -> np.ndarray:
     """Lloyd's algorithm on one group held in memory, with the same rules as the
     distributed steps: nearest centre (first on ties), rounded means, empty
-    clusters re-seeded from the widest cluster's farthest member.  Returns labels 0..k-1."""
-    c, last = init.copy(), np.inf
+    clusters re-seeded from the widest cluster's farthest member.  Returns labels 0..k-1.
+
+    A point keeps how far its own centre and the others may yet move, together, before another one
+    can be nearer (after Hamerly, 2010); only points that have used this up are compared again."""
+    c, seen = init.astype(float), set()
+    lab, near, beyond = _two_nearest(x, c)
+    gone = 0.0  # the sum of the largest moves
+    used_up = np.zeros(len(c))  # per centre: its own moves and the largest ones
+    room = beyond - near
+
+    def sums(rows: np.ndarray | slice, labels: np.ndarray) -> np.ndarray:
+        return np.stack([np.bincount(labels, minlength=len(c)), *[np.bincount(labels, column[rows], len(c)) for column in columns]], axis=1)
+
+    columns = list(np.ascontiguousarray(x.T))
+    total = sums(slice(None), lab)
     while True:
-        lab, dist = nearest(x, c)
+        seen.add(c.tobytes())
+        counts = total[:, 0]
+        used = counts > 0
         new = c.copy()
-        counts = np.bincount(lab, minlength=len(c))
-        for j in range(len(c)):
-            if counts[j]:
-                new[j] = np.round(x[lab == j].mean(axis=0), _DECIMALS)
-        empty = np.flatnonzero(counts == 0)
-        if len(empty):
+        new[used] = np.round(total[used, 1:] / counts[used, None], _DECIMALS)
+        if not used.all():
+            dist = _own_distance(x, c, lab)
             far_d = np.array([dist[lab == j].max() if counts[j] > 1 else -1.0 for j in range(len(c))])
             donor = int(np.argmax(far_d))
             if far_d[donor] >= 0:
-                new[empty[0]] = farthest(x[lab == donor], dist[lab == donor])
-        if np.array_equal(new, c) or dist.sum() >= last:
+                new[np.flatnonzero(~used)[0]] = farthest(x[lab == donor], dist[lab == donor])
+        if new.tobytes() in seen:  # settled, or moved by rounding alone
             return lab
-        c, last = new, dist.sum()
-
-
-def _local_runner(k_by_gid: dict, label_order: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        gid = int(pdf["_gid"].iloc[0])
-        pdf = pdf.sort_values(["_h", "_ord"], kind="mergesort").reset_index(drop=True)
-        x = np.stack(pdf["traj"].to_numpy()).astype(float)
-        seen, init = set(), []
-        for row in x:
-            t = tuple(row.tolist())
-            if t not in seen:
-                seen.add(t)
-                init.append(row)
-            if len(init) == k_by_gid[gid]:
-                break
-        lab = lloyd(x, np.array(init))
-        k = len(init)
-        counts = np.bincount(lab, minlength=k)
-        if label_order == "centre":
-            key = [x[lab == j, 0].mean() if counts[j] else np.inf for j in range(k)]
-            order = sorted(range(k), key=lambda j: (key[j], j))
-            new = {j: i for i, j in enumerate(order)}
+        moved = np.sqrt(((new - c) ** 2).sum(axis=1))
+        c = new
+        gone += moved.max()
+        used_up += moved + moved.max()
+        slack = 1e-9 * (1 + np.abs(c).max() + used_up.max())  # wider than any rounding of the bounds
+        again = np.flatnonzero(room <= used_up[lab] + slack)
+        near = np.sqrt(_own_distance(x[again], c, lab[again]))
+        room[again] = beyond[again] - gone - near + used_up[lab[again]]
+        again = again[beyond[again] - gone - near <= slack]
+        before = lab[again]
+        after, near, other = _two_nearest(x[again], c)
+        lab[again], beyond[again], room[again] = after, other + gone, other - near + used_up[after]
+        other_way = before != after
+        rows = again[other_way]
+        if len(rows) > len(x) // 8:
+            total = sums(slice(None), lab)
         else:
-            order = sorted(range(k), key=lambda j: (-counts[j], j))
-            new = {j: i + 1 for i, j in enumerate(order)}
-        used = int((counts > 0).sum())
-        return pdf.drop(columns=["_h", "_ord"]).assign(
-            label=[new[j] for j in lab], k=used)
+            total = total + sums(rows, after[other_way]) - sums(rows, before[other_way])
+
+
+def _numbered(counts: Sequence[int], first: Sequence[float], label_order: str) -> list[int]:
+    """The label of every cluster: 1..k by falling size, or 0..k-1 by the centre's first coordinate."""
+    by_centre = label_order == "centre"
+    order = sorted(range(len(counts)), key=lambda j: (first[j] if by_centre else -counts[j], j))
+    new = {j: i if by_centre else i + 1 for i, j in enumerate(order)}
+    return [new[j] for j in range(len(counts))]
+
+
+def _best(costs: Sequence[float]) -> tuple[int, float, float, float]:
+    """The earliest of the tightest starts, and the smallest, first and largest sum of squares."""
+    every = [round(c, 9) for c in costs]
+    return every.index(min(every)), min(every), every[0], max(every)
+
+
+def _fit_group(starts: int, label_order: str) -> callable:
+    def fit(table: pa.Table) -> pa.Table:
+        x, hashes = _matrix(table.column("traj")), _matrix(table.column("_h"))
+        k, order = table.column("k")[0].as_py(), np.argsort(hashes[:, 0], kind="stable")
+        x, hashes = x[order], hashes[order]  # sums don't depend on how rows arrive
+        costs, kept = [], None
+        for s in range(starts):
+            lab = lloyd(x, np.array(list(_drawn(hashes[:, s], x, k).values())))
+            counts = np.bincount(lab)
+            c = np.stack([np.bincount(lab, column) / np.maximum(counts, 1) for column in x.T], axis=1)
+            costs.append(float(_own_distance(x, c, lab).sum()))
+            if _best(costs)[0] == s:
+                kept = lab, counts, c
+        lab, counts, c = kept
+        used = np.flatnonzero(counts)
+        number = np.zeros(len(counts), np.int32)
+        number[used] = _numbered(counts[used], c[used, 0], label_order)
+        label = np.empty(len(x), np.int32)
+        label[order] = number[lab]
+        out = table.drop_columns(["_gid", "_h", "k"]).append_column("label", pa.array(label))
+        out = out.append_column("k", pa.array(np.full(len(x), len(used), np.int32)))
+        for name, value in zip(("within_ss", "first_ss", "worst_ss"), _best(costs)[1:]):
+            out = out.append_column(name, pa.array(np.full(len(x), value)))
+        return out
+    return fit
+
+
+def _labels(bc) -> callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.zeros(batch.num_rows, np.int32)
+            for gid, at in _by_group(batch.column("_gid").to_numpy()):
+                centres, numbers = bc.value[gid]
+                found[at] = numbers[nearest(_matrix(batch.column("traj").take(pa.array(at))), centres)[0]]
+            yield batch.append_column("label", pa.array(found))
     return run
 
 
+def _clustered(points: DataFrame, ks: DataFrame, group: Sequence[str], seed: int, label_order: str,
+               starts: int, local_max: int) -> DataFrame:
+    """``points`` with ``label``, ``k`` and the sums of squares of :func:`best_of_starts`."""
+    g = list(group)
+    spark = points.sparkSession
+    points = cut_lineage(points)
+    ks = ks.filter(F.col("k") >= 1).select(*g, F.col("k").cast("int").alias("k"))
+    sizes = points.groupBy(*g).agg(F.count(F.lit(1)).alias("_size"))
+    # Dense group ids over the group table, which is model-sized (one row per group).
+    table = [(*r, i) for i, r in enumerate(ks.join(sizes, g).select(*g, "k", "_size").orderBy(*g).collect())]
+    groups = spark.createDataFrame(table, T.StructType([
+        *[ks.schema[c] for c in g], T.StructField("k", T.IntegerType()), T.StructField("_size", T.LongType()),
+        T.StructField("_gid", T.IntegerType())]))
+    points = points.select(*g, *[c for c in points.columns if c not in g])
+    schema = T.StructType([*points.schema.fields, *T._parse_datatype_string(_RESULT).fields])
+
+    def members(chosen: Column) -> DataFrame:
+        return points.join(F.broadcast(groups.filter(chosen).drop("_size")), g)
+
+    parts = []
+    if any(r[-2] <= local_max for r in table):
+        parts.append(members(F.col("_size") <= local_max).withColumn("_h", _hashes(seed, starts))
+                     .transform(lambda d: spread_groups(d, ["_gid"])).groupBy("_gid")
+                     .applyInArrow(_fit_group(starts, label_order), schema))
+    if any(r[-2] > local_max for r in table):
+        large = F.col("_size") > local_max
+        parts.append(_distributed(members(large).drop("k"), groups.filter(large).select("_gid", "k"), seed, label_order,
+                                  max(r[-3] for r in table), starts).select(*schema.names))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
 def grouped_kmeans(points: DataFrame, ks: DataFrame, group: Sequence[str], seed: int = 42,
-                   label_order: str = "size", local_max: int = 100_000) -> DataFrame:
+                   label_order: str = "size", local_max: int = LOCAL_MAX) -> DataFrame:
     """Cluster ``traj`` within each group with that group's ``k``.
 
     ``points``: ``(group..., <ids>, traj array<double>)``, equal lengths within a
@@ -246,51 +416,9 @@ def grouped_kmeans(points: DataFrame, ks: DataFrame, group: Sequence[str], seed:
     the points with ``label`` and the effective ``k``.  ``label_order='size'``
     numbers labels 1..k by non-increasing size; ``'centre'`` numbers them 0..k-1
     by increasing first coordinate of the centre (for one-dimensional data).
-    Groups with at most ``local_max`` members are clustered in one task each.
+    Groups with at most ``local_max`` members are fitted in one task each.
     """
-    g = list(group)
-    spark = points.sparkSession
-    points = cut_lineage(points)
-    ks = ks.filter(F.col("k") >= 1).select(*g, F.col("k").cast("int").alias("k"))
-    sizes = points.groupBy(*g).agg(F.count(F.lit(1)).alias("_size"))
-    # Dense group ids over the group table, which is model-sized (one row per group).
-    table = ks.join(sizes, g).orderBy(*g).collect()
-    group_schema = T.StructType([*[ks.schema[c] for c in g],
-                                 T.StructField("k", T.IntegerType()),
-                                 T.StructField("_size", T.LongType()),
-                                 T.StructField("_gid", T.IntegerType())])
-    table = [tuple(r[c] for c in g) + (int(r["k"]), int(r["_size"]), i) for i, r in enumerate(table)]
-    groups = spark.createDataFrame(table, group_schema)
-    table = [{"_gid": t[-1], "k": t[-3], "_size": t[-2]} for t in table]
-    k_by_gid = {int(r["_gid"]): int(r["k"]) for r in table}
-    small = sorted(int(r["_gid"]) for r in table if r["_size"] <= local_max)
-    large = sorted(int(r["_gid"]) for r in table if r["_size"] > local_max)
-    pts = points.join(F.broadcast(groups.select(*g, "_gid")), g)
-    out_schema = T.StructType([f for f in pts.schema.fields if f.name != "_gid"]
-                              + [T.StructField("label", T.IntegerType()),
-                                 T.StructField("k", T.IntegerType())])
-    parts = []
-    if small:
-        local = (pts.filter(F.col("_gid").isin(small))
-                 .withColumn("_h", F.xxhash64(F.lit(seed), "traj"))
-                 .withColumn("_ord", F.to_json("traj"))
-                 .transform(lambda d: spread_groups(d, ["_gid"]))
-                 .groupBy("_gid")
-                 .applyInPandas(_local_runner(k_by_gid, label_order),
-                                T.StructType([*pts.schema.fields, *out_schema.fields[-2:]]))
-                 .drop("_gid"))
-        parts.append(local.select(*out_schema.fieldNames()))
-    if large:
-        dist = _distributed(pts.filter(F.col("_gid").isin(large)),
-                            groups.filter(F.col("_gid").isin(large)).select("_gid", "k"),
-                            seed, label_order, max(k_by_gid.values()))
-        parts.append(dist.select(*out_schema.fieldNames()))
-    if not parts:
-        return spark.createDataFrame([], out_schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _clustered(points, ks, group, seed, label_order, 1, local_max).drop("within_ss", "first_ss", "worst_ss")
 
 
 def _settle(pts: DataFrame, kt: DataFrame, seed: int, max_k: int, starts: int = 1) -> tuple[dict, dict, dict]:
@@ -298,8 +426,10 @@ def _settle(pts: DataFrame, kt: DataFrame, seed: int, max_k: int, starts: int =
 
     Returns the centres and the last step's summary of the starts that went to the end, and
     every start's sum of squared distances with the start that reached it."""
-    width = pts.select(F.max(F.size("traj"))).first()[0] or 0
+    pts = pts.select("_gid", "traj")
     centres = _initial_centres(pts, kt, seed, max_k, starts)
+    width = max((len(v) for c in centres.values() for v in c.values()), default=0)
+    blocks = cut_lineage(pts.mapInArrow(_pack, "_gid int, width int, x binary"))
     active = set(centres)
     summary: dict = {}
     last = dict.fromkeys(active, np.inf)
@@ -313,7 +443,7 @@ def _settle(pts: DataFrame, kt: DataFrame, seed: int, max_k: int, starts: int =
             else:
                 reached[state] = run
         active -= set(same_as)
-        summary.update(_step(pts, centres, active, width, starts))
+        summary.update(_step(blocks, centres, active, width, starts))
         cost = {run: sum(v[4] for v in summary[run].values()) for run in active}
         moved, changed = _next_centres(centres, summary, active)
         active = {run for run in changed if cost[run] < last[run]}
@@ -325,34 +455,27 @@ def _settle(pts: DataFrame, kt: DataFrame, seed: int, max_k: int, starts: int =
     return centres, summary, result
 
 
-def _labelled(pts: DataFrame, centres: dict, summary: dict, label_order: str) -> DataFrame:
-    """``pts`` with the label of the nearest of its group's centres, numbered in order, and ``k``."""
-    mapping = []
-    for gid, cs in summary.items():
-        if label_order == "centre":
-            order = sorted(cs, key=lambda lab: (cs[lab][1][0], lab))
-            mapping += [(gid, lab, i, len(cs)) for i, lab in enumerate(order)]
-        else:
-            order = sorted(cs, key=lambda lab: (-cs[lab][0], lab))
-            mapping += [(gid, lab, i + 1, len(cs)) for i, lab in enumerate(order)]
-    spark = pts.sparkSession
-    relabel = spark.createDataFrame(mapping, "_gid int, label int, _new int, k int")
-    model = {gid: np.array([centres[gid][lab] for lab in sorted(centres[gid])]) for gid in centres}
-    bc = spark.sparkContext.broadcast(model)
-    out_schema = T.StructType(list(pts.schema.fields) + [T.StructField("label", T.IntegerType())])
-    return (pts.mapInPandas(_labels(bc), out_schema).join(F.broadcast(relabel), ["_gid", "label"])
-            .withColumn("label", F.col("_new")).drop("_new"))
-
-
-def _distributed(pts: DataFrame, kt: DataFrame, seed: int, label_order: str, max_k: int) -> DataFrame:
+def _distributed(pts: DataFrame, kt: DataFrame, seed: int, label_order: str, max_k: int, starts: int) -> DataFrame:
     """The step-by-step loop for groups too large for one task."""
-    pts = cut_lineage(pts)
-    centres, summary, _ = _settle(pts, kt, seed, max_k)
-    return _labelled(pts, centres, summary, label_order).drop("_gid")
+    spark = pts.sparkSession
+    centres, summary, result = _settle(pts, kt, seed, max_k, starts)
+    model, figures = {}, []
+    for gid in sorted({run // starts for run in result}):
+        every = [result[run] for run in range(gid * starts, (gid + 1) * starts)]
+        best, *costs = _best([cost for cost, _ in every])
+        run = every[best][1]
+        used = sorted(summary[run])
+        c = np.array([centres[run][lab] for lab in used])
+        numbers = _numbered([summary[run][lab][0] for lab in used], [summary[run][lab][1][0] for lab in used], label_order)
+        model[gid] = c, np.array(numbers, np.int32)
+        figures.append((gid, len(used), *costs))
+    schema = T.StructType([*pts.schema.fields, T.StructField("label", T.IntegerType())])
+    figures = spark.createDataFrame(figures, "_gid int, k int, within_ss double, first_ss double, worst_ss double")
+    return pts.mapInArrow(_labels(spark.sparkContext.broadcast(model)), schema).join(F.broadcast(figures), "_gid")
 
 
 def best_of_starts(points: DataFrame, ks: DataFrame, group: Sequence[str], starts: int = 20,
-                   seed: int = 42) -> DataFrame:
+                   seed: int = 42, local_max: int = LOCAL_MAX) -> DataFrame:
     """Cluster ``traj`` within each group from ``starts`` different starts; keep the tightest result.
 
     Takes ``points`` and ``ks`` as :func:`grouped_kmeans` does and adds ``label`` and ``k`` like it,
@@ -360,22 +483,7 @@ def best_of_starts(points: DataFrame, ks: DataFrame, group: Sequence[str], start
     own cluster means in the kept result, from the first start, and the largest of all starts.
     Of equal results the earliest start's is kept.  The first start is that of ``grouped_kmeans``.
     """
-    g = list(group)
-    spark = points.sparkSession
-    table = ks.filter(F.col("k") >= 1).select(*g, F.col("k").cast("int").alias("k")).orderBy(*g)
-    rows = [(*r, i) for i, r in enumerate(table.collect())]
-    groups = spark.createDataFrame(rows, T.StructType([*table.schema.fields, T.StructField("_gid", T.IntegerType())]))
-    pts = cut_lineage(points.join(F.broadcast(groups.drop("k")), g))
-    centres, summary, result = _settle(pts, groups.select("_gid", "k"), seed, max((r[-2] for r in rows), default=1), starts)
-    kept, figures = {}, []
-    for gid in sorted({run // starts for run in result}):
-        every = [(round(result[run][0], 9), result[run][1]) for run in range(gid * starts, (gid + 1) * starts)]
-        best = min(every)
-        kept[gid] = best[1]
-        figures.append((gid, best[0], every[0][0], max(every)[0]))
-    out = _labelled(pts, {gid: centres[run] for gid, run in kept.items()}, {gid: summary[run] for gid, run in kept.items()}, "size")
-    figures = spark.createDataFrame(figures, "_gid int, within_ss double, first_ss double, worst_ss double")
-    return out.join(F.broadcast(figures), "_gid").drop("_gid")
+    return _clustered(points, ks, group, seed, "size", starts, local_max)
 
 
 def cluster_means(labelled: DataFrame, group: Sequence[str], label: str = "label") -> DataFrame:

@@ -93,6 +93,20 @@ def test_lloyd_reaches_a_fixed_point():
     assert len(set(lab.tolist())) == 3
 
 
+def test_lloyd_compares_few_points_again(monkeypatch):
+    # Made-up points without clear clusters, which take many steps to settle.
+    from panelcast.learn import kmeans
+
+    x = np.random.default_rng(2).normal(size=(20_000, 4)).round(1)
+    compared, two_nearest = [], kmeans._two_nearest
+    monkeypatch.setattr(kmeans, "_two_nearest", lambda rows, c: compared.append(len(rows)) or two_nearest(rows, c))
+    lab = lloyd(x, np.unique(x[:40], axis=0)[:15])
+    means = np.array([x[lab == j].mean(axis=0) for j in range(15)])
+    d = ((x[:, None, :] - means) ** 2).sum(axis=2)
+    assert np.all(d[np.arange(len(x)), lab] <= d.min(axis=1) * (1 + 1e-9))
+    assert len(compared) > 50 and sum(compared) < len(x) * len(compared) / 5
+
+
 @pytest.mark.parametrize("local_max", [0, 100_000])
 def test_shape_clusters_assign_to_nearest_representative(spark, local_max):
     from panelcast.learn.shapes import frechet_tables, shape_kmeans
