@@ -93,6 +93,14 @@ def test_lloyd_reaches_a_fixed_point():
     assert len(set(lab.tolist())) == 3
 
 
+@pytest.mark.parametrize("local_max", [0, 100_000])
+def test_copies_of_a_few_points_leave_k_alone(spark, local_max):
+    # Made-up points: a thousand copies of one and a few others.
+    points = spark.range(1010).selectExpr("0 as g", "id", "array(if(id < 1000, 0.5D, double(id))) as traj")
+    out = grouped_kmeans(points, spark.createDataFrame([(0, 9)], "g int, k int"), ["g"], local_max=local_max)
+    assert {r.k for r in out.select("k").distinct().collect()} == {9} and out.select("label").distinct().count() == 9
+
+
 def test_lloyd_compares_few_points_again(monkeypatch):
     # Made-up points without clear clusters, which take many steps to settle.
     from panelcast.learn import kmeans
