@@ -2,8 +2,15 @@
 
 Cohorts, coarse clusters and career prefixes each need their own clustering.
 Fitting them one by one would start one MLlib model per group (and MLlib
-rejects k = 1); collecting a group into one task would not scale.  Instead
-every Lloyd step runs for all groups together, as one Spark job:
+rejects k = 1).  Instead members with equal trajectories are first counted as
+one weighted point: season values have one decimal, so a large group has far
+fewer points than members, and only points are shuffled.
+
+Groups of at most ``local_max`` points (checked) are fitted whole inside one
+task each, all such groups in one Spark job, each bounded in memory by the
+limit: a task gets a group's points as one array and follows those that a step
+can move, by bounds on their distances.  For larger groups every Lloyd step
+runs as one Spark job for all of them together:
 
 * **assign** (``mapInArrow``): every task reads the centres of all groups from
   a broadcast variable (groups x k vectors, a model-sized object), takes the
@@ -13,12 +20,8 @@ every Lloyd step runs for all groups together, as one Spark job:
   so a large group never sits in one task and the shuffle carries a few rows
   per partition.
 
-Groups of at most ``local_max`` members (checked from the group sizes) are
-instead fitted whole inside one task each, all such groups in one Spark job, each
-bounded in memory by the limit: a task gets a group's trajectories as one array
-and follows the points that a step can move, by bounds on their distances.  Only
-larger groups pay for the step-by-step loop, where only the centres reach the
-driver, once per step, and the points are read as packed blocks of numbers.
+Only centres reach the driver.  At the end every member gets the label of its
+nearest centre where it lies, without a shuffle.
 
 Start centres are the k
 distinct trajectories with the smallest seeded hash, so the same input and
@@ -38,7 +41,7 @@ earlier one's result; late steps are left to the few starts that still differ.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -50,11 +53,11 @@ from panelcast.operators.spread import spread_groups
 from panelcast.sources.storage import cut_lineage
 
 _DECIMALS = 12
-LOCAL_MAX = 3_000_000  # members; of four seasons each they take 100 MB
+LOCAL_MAX = 3_000_000  # different trajectories; of four seasons each they take 100 MB
 BLOCK = 1 << 16  # points in a packed block, and points compared with all centres at once
 
 _PARTIAL = ("_gid int, label int, _n long, _s array<double>, _far array<double>, _far_d double, _cost double")
-_RESULT = "label int, k int, within_ss double, first_ss double, worst_ss double"
+_FITTED = "_gid int, label int, centre array<double>, within_ss double, first_ss double, worst_ss double"
 _ARROW = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "binary": pa.binary(), "array<double>": pa.list_(pa.float64())}
 
 
@@ -110,7 +113,7 @@ def _by_group(gids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Points as blocks of numbers, each of one group."""
+    """Points as blocks of numbers, each of one group; the last number of a point is its weight."""
     held: dict[int, list[np.ndarray]] = {}
     rows = 0
 
@@ -123,7 +126,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for gid, at in _by_group(batch.column("_gid").to_numpy()):
-            held.setdefault(gid, []).append(_matrix(batch.column("traj").take(pa.array(at))))
+            x, weight = _matrix(batch.column("traj").take(pa.array(at))), batch.column("_w").to_numpy()[at]
+            held.setdefault(gid, []).append(np.column_stack([x, weight]))
         rows += batch.num_rows
         if rows >= BLOCK:
             yield from blocks()
@@ -138,6 +142,7 @@ def _partials(bc, starts: int) -> callable:
         for batch in batches:
             for gid, width, packed in zip(*[batch.column(c).to_pylist() for c in ("_gid", "width", "x")]):
                 x = np.frombuffer(packed).reshape(-1, width)
+                x, weight = x[:, :-1], x[:, -1]
                 for run in range(gid * starts, (gid + 1) * starts):
                     if run not in cents:
                         continue
@@ -145,8 +150,8 @@ def _partials(bc, starts: int) -> callable:
                     for j in np.unique(lab):
                         m = lab == j
                         key = (run, int(j) + 1)
-                        own, far = x[m], dist[m]
-                        part = (len(own), own.sum(axis=0), farthest(own, far), float(far.max()), float(far.sum()))
+                        own, far, times = x[m], dist[m], weight[m]
+                        part = (int(times.sum()), times @ own, farthest(own, far), float(far.max()), float(times @ far))
                         old = acc.get(key)
                         if old is None:
                             acc[key] = part
@@ -270,10 +275,11 @@ def _own_distance(x: np.ndarray, c: np.ndarray, lab: np.ndarray) -> np.ndarray:
     return d
 
 
-def lloyd(x: np.ndarray, init: np.ndarray) -> np.ndarray:
+def lloyd(x: np.ndarray, init: np.ndarray, weight: np.ndarray | None = None) -> np.ndarray:
     """Lloyd's algorithm on one group held in memory, with the same rules as the
     distributed steps: nearest centre (first on ties), rounded means, empty
     clusters re-seeded from the widest cluster's farthest member.  Returns labels 0..k-1.
+    A row of ``x`` counts ``weight`` times.
 
     A point keeps how far its own centre and the others may yet move, together, before another one
     can be nearer (after Hamerly, 2010); only points that have used this up are compared again."""
@@ -284,9 +290,10 @@ def lloyd(x: np.ndarray, init: np.ndarray) -> np.ndarray:
     room = beyond - near
 
     def sums(rows: np.ndarray | slice, labels: np.ndarray) -> np.ndarray:
-        return np.stack([np.bincount(labels, minlength=len(c)), *[np.bincount(labels, column[rows], len(c)) for column in columns]], axis=1)
+        return np.stack([np.bincount(labels, column[rows], len(c)) for column in columns], axis=1)
 
-    columns = list(np.ascontiguousarray(x.T))
+    weight = np.ones(len(x)) if weight is None else weight
+    columns = [weight, *(x.T * weight)]
     total = sums(slice(None), lab)
     while True:
         seen.add(c.tobytes())
@@ -338,28 +345,21 @@ def _best(costs: Sequence[float]) -> tuple[int, float, float, float]:
 
 def _fit_group(starts: int, label_order: str) -> callable:
     def fit(table: pa.Table) -> pa.Table:
-        x, hashes = _matrix(table.column("traj")), _matrix(table.column("_h"))
+        x, hashes, weight = _matrix(table.column("traj")), _matrix(table.column("_h")), table.column("_w").to_numpy().astype(float)
         k, order = table.column("k")[0].as_py(), np.argsort(hashes[:, 0], kind="stable")
-        x, hashes = x[order], hashes[order]  # sums don't depend on how rows arrive
+        x, hashes, weight = x[order], hashes[order], weight[order]  # sums don't depend on how rows arrive
         costs, kept = [], None
         for s in range(starts):
-            lab = lloyd(x, np.array(list(_drawn(hashes[:, s], x, k).values())))
-            counts = np.bincount(lab)
-            c = np.stack([np.bincount(lab, column) / np.maximum(counts, 1) for column in x.T], axis=1)
-            costs.append(float(_own_distance(x, c, lab).sum()))
+            lab = lloyd(x, np.array(list(_drawn(hashes[:, s], x, k).values())), weight)
+            counts = np.bincount(lab, weight)
+            c = np.stack([np.bincount(lab, column * weight) / np.maximum(counts, 1) for column in x.T], axis=1)
+            costs.append(float(weight @ _own_distance(x, c, lab)))
             if _best(costs)[0] == s:
-                kept = lab, counts, c
-        lab, counts, c = kept
+                kept = counts, np.round(c, _DECIMALS)
+        counts, c = kept
         used = np.flatnonzero(counts)
-        number = np.zeros(len(counts), np.int32)
-        number[used] = _numbered(counts[used], c[used, 0], label_order)
-        label = np.empty(len(x), np.int32)
-        label[order] = number[lab]
-        out = table.drop_columns(["_gid", "_h", "k"]).append_column("label", pa.array(label))
-        out = out.append_column("k", pa.array(np.full(len(x), len(used), np.int32)))
-        for name, value in zip(("within_ss", "first_ss", "worst_ss"), _best(costs)[1:]):
-            out = out.append_column(name, pa.array(np.full(len(x), value)))
-        return out
+        gid, figures = table.column("_gid")[0].as_py(), _best(costs)[1:]
+        return _table([(gid, number, c[j], *figures) for j, number in zip(used, _numbered(counts[used], c[used, 0], label_order))], _FITTED)
     return fit
 
 
@@ -374,49 +374,52 @@ def _labels(bc) -> callable:
     return run
 
 
-def _clustered(points: DataFrame, ks: DataFrame, group: Sequence[str], seed: int, label_order: str,
-               starts: int, local_max: int) -> DataFrame:
+def _clustered(points: DataFrame, ks: DataFrame | Callable[[Column], Column], group: Sequence[str], seed: int,
+               label_order: str, starts: int, local_max: int) -> DataFrame:
     """``points`` with ``label``, ``k`` and the sums of squares of :func:`best_of_starts`."""
     g = list(group)
     spark = points.sparkSession
-    points = cut_lineage(points)
-    ks = ks.filter(F.col("k") >= 1).select(*g, F.col("k").cast("int").alias("k"))
-    sizes = points.groupBy(*g).agg(F.count(F.lit(1)).alias("_size"))
+    members = cut_lineage(points)
+    points = cut_lineage(members.groupBy(*g, "traj").agg(F.count(F.lit(1)).alias("_w")))
+    sizes = points.groupBy(*g).agg(F.sum("_w").alias("_members"), F.count(F.lit(1)).alias("_size"))
+    sizes = sizes.withColumn("k", ks(F.col("_members"))) if callable(ks) else sizes.join(ks, g)
     # Dense group ids over the group table, which is model-sized (one row per group).
-    table = [(*r, i) for i, r in enumerate(ks.join(sizes, g).select(*g, "k", "_size").orderBy(*g).collect())]
+    sizes = sizes.filter(F.col("k") >= 1).select(*g, F.col("k").cast("int").alias("k"), "_size")
+    table = [(*r, i) for i, r in enumerate(sizes.orderBy(*g).collect())]
     groups = spark.createDataFrame(table, T.StructType([
-        *[ks.schema[c] for c in g], T.StructField("k", T.IntegerType()), T.StructField("_size", T.LongType()),
+        *[sizes.schema[c] for c in g], T.StructField("k", T.IntegerType()), T.StructField("_size", T.LongType()),
         T.StructField("_gid", T.IntegerType())]))
-    points = points.select(*g, *[c for c in points.columns if c not in g])
-    schema = T.StructType([*points.schema.fields, *T._parse_datatype_string(_RESULT).fields])
-
-    def members(chosen: Column) -> DataFrame:
-        return points.join(F.broadcast(groups.filter(chosen).drop("_size")), g)
-
-    parts = []
+    fitted = []
     if any(r[-2] <= local_max for r in table):
-        parts.append(members(F.col("_size") <= local_max).withColumn("_h", _hashes(seed, starts))
-                     .transform(lambda d: spread_groups(d, ["_gid"])).groupBy("_gid")
-                     .applyInArrow(_fit_group(starts, label_order), schema))
+        small = points.join(F.broadcast(groups.filter(F.col("_size") <= local_max)), g).select("_gid", "k", "traj", "_w", _hashes(seed, starts).alias("_h"))
+        fitted += spread_groups(small, ["_gid"]).groupBy("_gid").applyInArrow(_fit_group(starts, label_order), _FITTED).collect()
     if any(r[-2] > local_max for r in table):
-        large = F.col("_size") > local_max
-        parts.append(_distributed(members(large).drop("k"), groups.filter(large).select("_gid", "k"), seed, label_order,
-                                  max(r[-3] for r in table), starts).select(*schema.names))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-
-
-def grouped_kmeans(points: DataFrame, ks: DataFrame, group: Sequence[str], seed: int = 42,
+        large = groups.filter(F.col("_size") > local_max).select(*g, "_gid", "k")
+        fitted += _distributed(points.join(F.broadcast(large.drop("k")), g), large.select("_gid", "k"), seed, label_order,
+                               max(r[-3] for r in table), starts)
+    model: dict = {}
+    for gid, label, centre, *figures in fitted:
+        model.setdefault(gid, ([], [], figures))
+        model[gid][0].append(centre)
+        model[gid][1].append(label)
+    figures = spark.createDataFrame([(gid, len(labels), *own) for gid, (_, labels, own) in model.items()],
+                                    "_gid int, k int, within_ss double, first_ss double, worst_ss double")
+    centres = spark.sparkContext.broadcast({gid: (np.array(c), np.array(labels, np.int32)) for gid, (c, labels, _) in model.items()})
+    members = members.select(*g, *[c for c in members.columns if c not in g]).join(F.broadcast(groups.select(*g, "_gid")), g)
+    schema = T.StructType([*members.schema.fields, T.StructField("label", T.IntegerType())])
+    return members.mapInArrow(_labels(centres), schema).join(F.broadcast(figures), "_gid").drop("_gid")
+
+
+def grouped_kmeans(points: DataFrame, ks: DataFrame | Callable[[Column], Column], group: Sequence[str], seed: int = 42,
                    label_order: str = "size", local_max: int = LOCAL_MAX) -> DataFrame:
     """Cluster ``traj`` within each group with that group's ``k``.
 
     ``points``: ``(group..., <ids>, traj array<double>)``, equal lengths within a
-    group.  ``ks``: ``(group..., k)``; groups with k < 1 get no rows.  Returns
-    the points with ``label`` and the effective ``k``.  ``label_order='size'``
+    group.  ``ks``: ``(group..., k)``, or the rule that gives k for a group's size;
+    groups with k < 1 get no rows.  Returns the points with ``label`` and the effective ``k``.  ``label_order='size'``
     numbers labels 1..k by non-increasing size; ``'centre'`` numbers them 0..k-1
     by increasing first coordinate of the centre (for one-dimensional data).
-    Groups with at most ``local_max`` members are fitted in one task each.
+    Groups with at most ``local_max`` different trajectories are fitted in one task each.
     """
     return _clustered(points, ks, group, seed, label_order, 1, local_max).drop("within_ss", "first_ss", "worst_ss")
 
@@ -426,7 +429,6 @@ def _settle(pts: DataFrame, kt: DataFrame, seed: int, max_k: int, starts: int =
 
     Returns the centres and the last step's summary of the starts that went to the end, and
     every start's sum of squared distances with the start that reached it."""
-    pts = pts.select("_gid", "traj")
     centres = _initial_centres(pts, kt, seed, max_k, starts)
     width = max((len(v) for c in centres.values() for v in c.values()), default=0)
     blocks = cut_lineage(pts.mapInArrow(_pack, "_gid int, width int, x binary"))
@@ -455,26 +457,21 @@ def _settle(pts: DataFrame, kt: DataFrame, seed: int, max_k: int, starts: int =
     return centres, summary, result
 
 
-def _distributed(pts: DataFrame, kt: DataFrame, seed: int, label_order: str, max_k: int, starts: int) -> DataFrame:
-    """The step-by-step loop for groups too large for one task."""
-    spark = pts.sparkSession
+def _distributed(pts: DataFrame, kt: DataFrame, seed: int, label_order: str, max_k: int, starts: int) -> list[tuple]:
+    """The step-by-step loop for groups too large for one task; rows as :func:`_fit_group` gives them."""
     centres, summary, result = _settle(pts, kt, seed, max_k, starts)
-    model, figures = {}, []
+    fitted = []
     for gid in sorted({run // starts for run in result}):
         every = [result[run] for run in range(gid * starts, (gid + 1) * starts)]
         best, *costs = _best([cost for cost, _ in every])
         run = every[best][1]
         used = sorted(summary[run])
-        c = np.array([centres[run][lab] for lab in used])
         numbers = _numbered([summary[run][lab][0] for lab in used], [summary[run][lab][1][0] for lab in used], label_order)
-        model[gid] = c, np.array(numbers, np.int32)
-        figures.append((gid, len(used), *costs))
-    schema = T.StructType([*pts.schema.fields, T.StructField("label", T.IntegerType())])
-    figures = spark.createDataFrame(figures, "_gid int, k int, within_ss double, first_ss double, worst_ss double")
-    return pts.mapInArrow(_labels(spark.sparkContext.broadcast(model)), schema).join(F.broadcast(figures), "_gid")
+        fitted += [(gid, number, centres[run][lab], *costs) for lab, number in zip(used, numbers)]
+    return fitted
 
 
-def best_of_starts(points: DataFrame, ks: DataFrame, group: Sequence[str], starts: int = 20,
+def best_of_starts(points: DataFrame, ks: DataFrame | Callable[[Column], Column], group: Sequence[str], starts: int = 20,
                    seed: int = 42, local_max: int = LOCAL_MAX) -> DataFrame:
     """Cluster ``traj`` within each group from ``starts`` different starts; keep the tightest result.
 

@@ -9,9 +9,9 @@ cohorts or targets.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import FEATURES
@@ -29,9 +29,8 @@ from panelcast.sources.storage import cut_lineage
 WINDOW = ["target_season", "lo", "hi"]
 
 
-def _sizes_with_k(points: DataFrame, group: list[str], rule: str) -> DataFrame:
-    return (points.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
-            .withColumn("k", cluster_count(F.col("_size"), rule)).drop("_size"))
+def _by_size(rule: str) -> Callable[[Column], Column]:
+    return lambda n: cluster_count(n, rule)
 
 
 def cluster_by_value(panel: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
@@ -63,8 +62,7 @@ def cluster_by_features(panel: DataFrame, k: int = 3, seed: int = 42,
 
 def coarse_clusters(cohorts: DataFrame, seed: int = 42, rule: str = "coarse") -> DataFrame:
     """Cluster every window cohort with k from its size; keeps ``traj``."""
-    ks = _sizes_with_k(cohorts, WINDOW, rule)
-    out = grouped_kmeans(cohorts, ks, WINDOW, seed)
+    out = grouped_kmeans(cohorts, _by_size(rule), WINDOW, seed)
     return out.withColumnRenamed("label", "coarse")
 
 
@@ -78,17 +76,13 @@ def best_start_clusters(panel: DataFrame, target_season: int = 2015, length: int
                         seed: int = 42) -> DataFrame:
     """Every window cohort clustered from several starts, so that peer groups don't hang on one
     lucky or unlucky start; the tightest result is kept, beside the first's and the worst's figures."""
-    cohorts = cut_lineage(window_cohorts(panel, target_season, length))
-    out = best_of_starts(cohorts, _sizes_with_k(cohorts, WINDOW, "coarse"), WINDOW, starts, seed)
+    out = best_of_starts(window_cohorts(panel, target_season, length), _by_size("coarse"), WINDOW, starts, seed)
     return out.select(*WINDOW, "player_id", F.col("label").alias("coarse"), "k", "within_ss", "first_ss", "worst_ss")
 
 
 def fine_clusters(coarse: DataFrame, seed: int = 42, rule: str = "fine") -> DataFrame:
     """Split every coarse cluster again; ``fine`` is the label inside the coarse cluster."""
-    group = [*WINDOW, "coarse"]
-    pts = cut_lineage(coarse.drop("k"))  # read for the sizes and for the clustering
-    ks = _sizes_with_k(pts, group, rule)
-    out = grouped_kmeans(pts, ks, group, seed)
+    out = grouped_kmeans(coarse.drop("k"), _by_size(rule), [*WINDOW, "coarse"], seed)
     return out.withColumnRenamed("label", "fine").withColumnRenamed("k", "fine_k")
 
 
@@ -100,9 +94,7 @@ def two_level_clusters(panel: DataFrame, target_season: int = 2015, length: int
 
 def prefix_clusters_with_traj(panel: DataFrame, before_season: int | None = None,
                               seed: int = 42) -> DataFrame:
-    cohorts = tenure_prefix_cohorts(panel, before_season)
-    ks = _sizes_with_k(cohorts, ["n"], "coarse")
-    return grouped_kmeans(cohorts, ks, ["n"], seed)
+    return grouped_kmeans(tenure_prefix_cohorts(panel, before_season), _by_size("coarse"), ["n"], seed)
 
 
 def prefix_clusters(panel: DataFrame, before_season: int | None = None, seed: int = 42) -> DataFrame:
@@ -153,8 +145,7 @@ def reduced_trajectories(panel: DataFrame, senators: int = 64, times: int = 5, s
     trajectories (cluster means, weight = members), each at the up to ``times`` seasons that
     describe it best when joined by straight lines."""
     cohorts = tenure_prefix_cohorts(panel, before_season)
-    ks = cohorts.groupBy("n").agg(F.least(F.count(F.lit(1)), F.lit(senators)).cast("int").alias("k"))
-    labelled = grouped_kmeans(cohorts, ks, ["n"], seed)
+    labelled = grouped_kmeans(cohorts, lambda n: F.least(n, F.lit(senators)), ["n"], seed)
     means = cluster_means(labelled, ["n"])
     return (means.withColumn("times", kept_positions("centre", times))
             .select("n", F.col("label").alias("senator"), F.col("members").alias("weight"), "times",

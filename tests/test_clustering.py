@@ -198,3 +198,24 @@ def test_best_start_clusters_laws(spark, sf_dir):
     for _, own in both.rename(columns={"coarse": "label"}).groupby(["lo", "hi"]):
         best, first, worst = own[["within_ss", "first_ss", "worst_ss"]].iloc[0]
         assert np.isclose(within(own), best) and best <= first <= worst
+
+
+def test_equal_trajectories_are_fitted_as_one_point(spark, monkeypatch):
+    # Made-up points: many members, few different trajectories, read once for sizes and clusters.
+    from panelcast.learn import kmeans
+
+    def fail(*_):
+        raise AssertionError("eleven points need no distributed steps")
+
+    monkeypatch.setattr(kmeans, "_distributed", fail)
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    points = spark.range(1010).selectExpr("0 as g", "id", "array(if(id < 1000, 0.5D, double(id))) as traj")
+    out = grouped_kmeans(points.mapInArrow(seen, points.schema), lambda n: (n / 101).cast("int"), ["g"], local_max=100).toPandas()
+    check_laws(out, ["g"])
+    assert out["k"].unique().tolist() == [10] and read.value == 1010
