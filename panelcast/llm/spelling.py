@@ -146,7 +146,8 @@ def near_words(words: DataFrame) -> DataFrame:
     pivots = _sides(grams, "pivots", {0: [(0, 0), (1, 0), (-1, 0)], 1: [(0, 0), (1, 1), (-1, -1)]})
     index = _sides(grams, "prefix", {0: [(0, 0)], 1: [(0, 0)]}).select(
         "key", F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("last").alias("other_last"))
-    found = (pivots.join(index, "key").where("last <= other_last and word != other")
+    # Both sides have many rows for every word, by whose table Spark would judge them small enough to broadcast.
+    found = (pivots.hint("merge").join(index, "key").where("last <= other_last and word != other")
              .where(F.levenshtein("word", "other", EDITS) == EDITS)
              .select("word", "n", "other", "other_n"))
     return found.union(found.select("other", "other_n", "word", "n")).distinct()

@@ -145,3 +145,12 @@ def test_typos_are_made_by_document_and_word(spark):
     got = spelling.spellings(frame(spark, [(i, text) for i in range(200)] + [(None, None), (5000, None)]), 7, 31)
     assert {r["word"]: r["n"] for r in got.collect()} == dict(expected)
     assert spelling.variant_groups(spelling.spellings(frame(spark, []), 7)).count() == 0
+
+
+def test_lookup_keys_are_never_broadcast(spark):
+    """Each word has a dozen keys on either side, which the size of a stored table of words doesn't show."""
+    folder = run_dir(spark, "test")
+    spark.createDataFrame([("spelling", 20), ("speling", 1)], "word string, n long").write.parquet(folder)
+    near = spelling.near_words(spark.read.parquet(folder))
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+    assert near.count() == 2
