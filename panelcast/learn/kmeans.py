@@ -20,7 +20,11 @@ runs as one Spark job for all of them together:
   so a large group never sits in one task and the shuffle carries a few rows
   per partition.
 
-Only centres reach the driver.  At the end every member gets the label of its
+With its sums a step also brings the points closest to a border between two clusters, a
+bounded number.  As long as no centre moves farther than it takes for another point to
+change sides, further steps need only those and the sums, so most steps read no points.
+
+Only centres, sums and these points reach the driver.  At the end every member gets the label of its
 nearest centre where it lies, without a shuffle.
 
 Start centres are the k
@@ -54,9 +58,10 @@ from panelcast.sources.storage import cut_lineage
 
 _DECIMALS = 12
 LOCAL_MAX = 3_000_000  # different trajectories; of four seasons each they take 100 MB
+NEAR_BORDER = 1 << 17  # points that a step brings for further steps, of all groups together
 BLOCK = 1 << 16  # points in a packed block, and points compared with all centres at once
 
-_PARTIAL = ("_gid int, label int, _n long, _s array<double>, _far array<double>, _far_d double, _cost double")
+_PARTIAL = ("_gid int, label int, _n long, _s array<double>, _far array<double>, _far_d double, _cost double, _near binary, _reach double")
 _FITTED = "_gid int, label int, centre array<double>, within_ss double, first_ss double, worst_ss double"
 _ARROW = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "binary": pa.binary(), "array<double>": pa.list_(pa.float64())}
 
@@ -135,18 +140,45 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from blocks()
 
 
-def _partials(bc, starts: int) -> callable:
+class _Border:
+    """The ``most`` points that have the least to go until another centre is nearer, of all that are added."""
+
+    def __init__(self, most: int):
+        self.most, self.reach, self.parts, self.size = most, np.inf, [], 0
+
+    def add(self, room: np.ndarray, lab: np.ndarray, x: np.ndarray) -> None:
+        close = room < self.reach
+        self.parts.append((room[close], lab[close], x[close]))
+        self.size += int(close.sum())
+        if self.size > 2 * self.most:
+            self.cut()
+
+    def cut(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The points kept; every other one has at least ``reach`` to go."""
+        room, lab, x = (np.concatenate(c) for c in zip(*self.parts))
+        if len(room) > self.most:
+            self.reach = float(np.partition(room, self.most)[self.most])
+            close = room < self.reach
+            room, lab, x = room[close], lab[close], x[close]
+        self.parts, self.size = [(room, lab, x)], len(room)
+        return room, lab, x
+
+
+def _partials(bc, starts: int, most: int) -> callable:
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cents = bc.value
         acc: dict = {}
+        borders: dict = {}
         for batch in batches:
             for gid, width, packed in zip(*[batch.column(c).to_pylist() for c in ("_gid", "width", "x")]):
-                x = np.frombuffer(packed).reshape(-1, width)
-                x, weight = x[:, :-1], x[:, -1]
+                points = np.frombuffer(packed).reshape(-1, width)
+                x, weight = points[:, :-1], points[:, -1]
                 for run in range(gid * starts, (gid + 1) * starts):
                     if run not in cents:
                         continue
-                    lab, dist = nearest(x, cents[run])
+                    lab, near, other = _two_nearest(x, cents[run])
+                    dist = near ** 2
+                    borders.setdefault(run, _Border(most)).add(other - near, lab, points)
                     for j in np.unique(lab):
                         m = lab == j
                         key = (run, int(j) + 1)
@@ -158,7 +190,9 @@ def _partials(bc, starts: int) -> callable:
                         else:
                             better = max(part, old, key=lambda p: (p[3], p[2].tolist()))
                             acc[key] = (old[0] + part[0], old[1] + part[1], better[2], better[3], old[4] + part[4])
-        yield from _table([(*key, n, s, far, fd, cost) for key, (n, s, far, fd, cost) in acc.items()], _PARTIAL).to_batches()
+        kept = {run: border.cut() for run, border in borders.items()}
+        yield from _table([(run, label, *part, kept[run][2][kept[run][1] == label - 1].tobytes(), borders[run].reach)
+                           for (run, label), part in acc.items()], _PARTIAL).to_batches()
     return sums
 
 
@@ -205,32 +239,70 @@ def _initial_centres(points: DataFrame, ks: DataFrame, seed: int, max_k: int, st
     return centres
 
 
-def _step(blocks: DataFrame, centres: dict, active: set, width: int, starts: int) -> dict:
+def _step(blocks: DataFrame, centres: dict, active: set, width: int, starts: int, tasks: int) -> dict:
     """One Lloyd step over the active starts: per (start, label) size, mean, farthest member with its
-    squared distance, and the sum of squared distances."""
+    squared distance, the sum of squared distances, the sum of members, those near a border and how
+    far all others are from one."""
     spark = blocks.sparkSession
     model = {gid: np.array([centres[gid][lab] for lab in sorted(centres[gid])])
              for gid in active}
     bc = spark.sparkContext.broadcast(model)
+    most = NEAR_BORDER // (len(active) * tasks)
     try:
-        parts = blocks.filter(F.col("_gid").isin(sorted({run // starts for run in active}))).mapInArrow(_partials(bc, starts), _PARTIAL)
+        parts = blocks.filter(F.col("_gid").isin(sorted({run // starts for run in active}))).mapInArrow(_partials(bc, starts, most), _PARTIAL)
         sums = [F.sum(F.try_element_at("_s", F.lit(i))).alias(f"_s{i}") for i in range(1, width + 1)]
         rows = parts.groupBy("_gid", "label").agg(
             F.sum("_n").alias("_n"), F.max(F.size("_s")).alias("_len"), *sums,
             F.max_by("_far", F.struct("_far_d", "_far")).alias("_far"), F.max("_far_d").alias("_far_d"),
-            F.sum("_cost").alias("_cost"),
+            F.sum("_cost").alias("_cost"), F.collect_list("_near").alias("_near"), F.min("_reach").alias("_reach"),
         ).collect()
     finally:
         bc.unpersist()
     out: dict = {}
     for r in rows:
         n = int(r["_n"])
-        centre = [round(float(r[f"_s{i}"]) / n, _DECIMALS) for i in range(1, int(r["_len"]) + 1)]
+        total = [float(r[f"_s{i}"]) for i in range(1, int(r["_len"]) + 1)]
+        centre = [round(v / n, _DECIMALS) for v in total]
         out.setdefault(int(r["_gid"]), {})[int(r["label"])] = (
-            n, centre, [float(v) for v in r["_far"]], float(r["_far_d"]), float(r["_cost"]))
+            n, centre, [float(v) for v in r["_far"]], float(r["_far_d"]), float(r["_cost"]),
+            total, b"".join(sorted(r["_near"])), float(r["_reach"]))
     return out
 
 
+def _onward(centres: dict, step: dict) -> dict:
+    """The centres after as many further Lloyd steps as the points near a border and the sums of a step
+    from ``centres`` can tell: until the centres settle, a cluster empties, or another point could change sides."""
+    labels = sorted(centres)
+    start, c = (np.array([of[lab] for lab in labels]) for of in (centres, {lab: v[1] for lab, v in step.items()}))
+    total = np.array([[step[lab][0], *step[lab][5]] for lab in labels])
+    points = [np.frombuffer(step[lab][6]).reshape(-1, start.shape[1] + 1) for lab in labels]
+    points = np.concatenate(points)
+    lab, near, other = _two_nearest(points[:, :-1], start)
+    order = np.argsort(other - near, kind="stable")
+    room, lab, points = (other - near)[order], lab[order], points[order]
+    x, weight = points[:, :-1], points[:, -1]
+    columns = [weight, *(x.T * weight)]
+    reach, seen, before = min(v[7] for v in step.values()), {start.tobytes()}, 0
+    while c.tobytes() not in seen:
+        seen.add(c.tobytes())
+        # Wider than any rounding of the distances.
+        used_up = 2 * np.sqrt(((c - start) ** 2).sum(axis=1)).max() + 1e-9 * (1 + np.abs(c).max())
+        if used_up >= reach:
+            break
+        open_to = max(int(np.searchsorted(room, used_up, "right")), before)
+        after = lab.copy()
+        after[:open_to] = nearest(x[:open_to], c)[0]
+        before = open_to
+        rows = np.flatnonzero(after != lab)
+        total = total + np.stack([np.bincount(after[rows], v[rows], len(c)) - np.bincount(lab[rows], v[rows], len(c))
+                                  for v in columns], axis=1)
+        lab = after
+        if total[:, 0].min() < 0.5:
+            break
+        c = np.round(total[:, 1:] / total[:, :1], _DECIMALS)
+    return dict(zip(labels, c.tolist()))
+
+
 def _next_centres(centres: dict, summary: dict, active: set) -> tuple[dict, set]:
     """New centres of the active groups from a step summary, re-seeding empty clusters.
 
@@ -432,6 +504,7 @@ def _settle(pts: DataFrame, kt: DataFrame, seed: int, max_k: int, starts: int =
     centres = _initial_centres(pts, kt, seed, max_k, starts)
     width = max((len(v) for c in centres.values() for v in c.values()), default=0)
     blocks = cut_lineage(pts.mapInArrow(_pack, "_gid int, width int, x binary"))
+    tasks = max(1, blocks.rdd.getNumPartitions())
     active = set(centres)
     summary: dict = {}
     last = dict.fromkeys(active, np.inf)
@@ -445,11 +518,12 @@ def _settle(pts: DataFrame, kt: DataFrame, seed: int, max_k: int, starts: int =
             else:
                 reached[state] = run
         active -= set(same_as)
-        summary.update(_step(blocks, centres, active, width, starts))
+        summary.update(_step(blocks, centres, active, width, starts, tasks))
         cost = {run: sum(v[4] for v in summary[run].values()) for run in active}
         moved, changed = _next_centres(centres, summary, active)
         active = {run for run in changed if cost[run] < last[run]}
-        centres.update({run: moved[run] for run in active})
+        centres.update({run: _onward(centres[run], summary[run]) if len(summary[run]) == len(centres[run]) else moved[run]
+                        for run in active})
         last.update(cost)
     result = {}
     for run in sorted(centres):  # a start is only ever the same as an earlier one

@@ -115,6 +115,21 @@ def test_lloyd_compares_few_points_again(monkeypatch):
     assert len(compared) > 50 and sum(compared) < len(x) * len(compared) / 5
 
 
+def test_most_steps_read_no_points(spark, monkeypatch):
+    # Made-up points without clear clusters, which take many steps to settle.
+    from panelcast.learn import kmeans
+
+    x = np.random.default_rng(2).normal(size=(20_000, 3)).round(1)
+    points = spark.createDataFrame([(0, i, p) for i, p in enumerate(x.tolist())], "g int, id int, traj array<double>")
+    ks = spark.createDataFrame([(0, 8)], "g int, k int")
+    read, step = [], kmeans._step
+    monkeypatch.setattr(kmeans, "_step", lambda *args: read.append(1) or step(*args))
+    spread = grouped_kmeans(points, ks, ["g"], local_max=0).toPandas()
+    check_laws(spread, ["g"])
+    assert len(read) <= 25
+    assert spread.set_index("id").label.equals(grouped_kmeans(points, ks, ["g"]).toPandas().set_index("id").label.loc[spread.id])
+
+
 @pytest.mark.parametrize("local_max", [0, 100_000])
 def test_shape_clusters_assign_to_nearest_representative(spark, local_max):
     from panelcast.learn.shapes import frechet_tables, shape_kmeans
