@@ -234,3 +234,20 @@ def test_equal_trajectories_are_fitted_as_one_point(spark, monkeypatch):
     out = grouped_kmeans(points.mapInArrow(seen, points.schema), lambda n: (n / 101).cast("int"), ["g"], local_max=100).toPandas()
     check_laws(out, ["g"])
     assert out["k"].unique().tolist() == [10] and read.value == 1010
+
+
+VALUE_JOBS = [
+    "cluster_profiles",
+    "cluster_trajectories",
+    "cluster_transitions",
+]
+
+
+@pytest.mark.parametrize("job", VALUE_JOBS)
+def test_job_carries_ages_and_values_only(monkeypatch, job):
+    monkeypatch.setattr(jobs, "load_panel", lambda *_: "all columns")
+    monkeypatch.setattr(jobs, "load_values", lambda *_: "values")
+    for module, step in ((jobs.ch, "window_cohorts"), (jobs.cl, "coarse_clusters"), (jobs.cl, "cluster_trajectories"),
+                         (jobs.cl, "prefix_clusters"), (jobs.ch if hasattr(jobs.ch, job) else jobs.cl, job)):
+        monkeypatch.setattr(module, step, lambda rows, *_: rows)
+    assert getattr(jobs, job)(None, "") == "values"
