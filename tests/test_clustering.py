@@ -237,6 +237,7 @@ def test_equal_trajectories_are_fitted_as_one_point(spark, monkeypatch):
 
 
 VALUE_JOBS = [
+    "best_start_clusters",
     "two_level_clusters",
     "shape_clusters",
     "prefix_clusters",
