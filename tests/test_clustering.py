@@ -237,6 +237,7 @@ def test_equal_trajectories_are_fitted_as_one_point(spark, monkeypatch):
 
 
 VALUE_JOBS = [
+    "cluster_count_rule",
     "best_start_clusters",
     "two_level_clusters",
     "shape_clusters",
