@@ -429,6 +429,9 @@ def _fit_group(starts: int, label_order: str) -> callable:
             if _best(costs)[0] == s:
                 kept = counts, np.round(c, _DECIMALS)
         counts, c = kept
+        # Points that rounding alone tells apart can have a cluster each, but they share one centre.
+        _, first, same = np.unique(c, axis=0, return_index=True, return_inverse=True)
+        counts = np.bincount(first[same.ravel()], counts, len(c))
         used = np.flatnonzero(counts)
         gid, figures = table.column("_gid")[0].as_py(), _best(costs)[1:]
         return _table([(gid, number, c[j], *figures) for j, number in zip(used, _numbered(counts[used], c[used, 0], label_order))], _FITTED)
