@@ -3,12 +3,14 @@ same labels for the same input and seed."""
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.learn.kmeans import best_of_starts, grouped_kmeans, lloyd
+from panelcast.learn.kmeans import best_of_starts, distances, grouped_kmeans, lloyd
 from panelcast.operators.cohorts import window_cohorts
 from panelcast.plans import clustering as cl
 from panelcast.plans import jobs
@@ -257,3 +259,15 @@ def test_job_carries_ages_and_values_only(monkeypatch, job):
                          (jobs.cl, "prefix_clusters"), (jobs.ch if hasattr(jobs.ch, job) else jobs.cl, job)):
         monkeypatch.setattr(module, step, lambda rows, *_: rows)
     assert getattr(jobs, job)(None, "") == "values"
+
+
+def test_distances_of_long_trajectories_take_little_memory():
+    x, c = np.random.default_rng(3).normal(size=(4096, 15)), np.random.default_rng(4).normal(size=(64, 15))
+    tracemalloc.start()
+    try:
+        found = distances(x, c)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(found, ((x[:, None, :] - c) ** 2).sum(axis=2), rtol=1e-12)
+    assert peak < 8 * found.nbytes
